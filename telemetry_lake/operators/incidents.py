@@ -4,7 +4,7 @@ operators leave them out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.geo import grid_cell
@@ -12,18 +12,25 @@ from telemetry_lake.functions.positions import with_position
 from telemetry_lake.functions.timeparts import elapsed_seconds, utc_day_start
 from telemetry_lake.operators.dedupe import dedupe_by_id
 
-REAL_INCIDENT = F.col("type").isNotNull() & (F.col("type") != "None")
-ACTIVE = F.col("status") == "Active"
-RESOLVED = F.col("status") == "Resolved"
+def real_incident() -> Column:
+    return F.col("type").isNotNull() & (F.col("type") != "None")
+
+
+def active() -> Column:
+    return F.col("status") == "Active"
+
+
+def resolved() -> Column:
+    return F.col("status") == "Resolved"
 
 
 def incident_counts(emergency: DataFrame) -> DataFrame:
     """Per UTC day and incident type: reports, active, resolved, distinct incidents."""
-    e = dedupe_by_id(emergency).where(F.col("timestamp").isNotNull() & REAL_INCIDENT)
+    e = dedupe_by_id(emergency).where(F.col("timestamp").isNotNull() & real_incident())
     return (e.groupBy(utc_day_start(F.col("timestamp")).alias("window_start"), "type")
              .agg(F.count(F.lit(1)).alias("n_reports"),
-                  F.count_if(ACTIVE).alias("n_active"),
-                  F.count_if(RESOLVED).alias("n_resolved"),
+                  F.count_if(active()).alias("n_active"),
+                  F.count_if(resolved()).alias("n_resolved"),
                   F.countDistinct("incidentId").alias("n_incidents")))
 
 
@@ -35,13 +42,13 @@ def incident_duration(emergency: DataFrame) -> DataFrame:
     of a window over the incident's reports.
     """
     e = dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
-                                      & REAL_INCIDENT)
+                                      & real_incident())
     first = e.groupBy("incidentId").agg(
-        F.min(F.when(ACTIVE, F.col("timestamp"))).alias("first_active"),
+        F.min(F.when(active(), F.col("timestamp"))).alias("first_active"),
         F.count(F.lit(1)).alias("n_reports"))
     first = first.where(F.col("first_active").isNotNull())
-    resolved = e.where(RESOLVED).select("incidentId", F.col("timestamp").alias("_rt"))
-    res = (resolved.join(first.select("incidentId", "first_active"), "incidentId")
+    done = e.where(resolved()).select("incidentId", F.col("timestamp").alias("_rt"))
+    res = (done.join(first.select("incidentId", "first_active"), "incidentId")
                    .where(F.col("_rt") >= F.col("first_active"))
                    .groupBy("incidentId").agg(F.min("_rt").alias("first_resolved")))
     out = first.join(res, "incidentId", "left")
@@ -54,7 +61,7 @@ def incident_hotspots(emergency: DataFrame, top: int = 10, cells_per_degree: int
     """The ``top`` map cells with the most distinct incidents, ranked; ties go to the
     lower cell_lat, then cell_lon. ``orderBy().limit()`` is a per-task top-k, never a
     global sort."""
-    e = with_position(dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & REAL_INCIDENT))
+    e = with_position(dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & real_incident()))
     e = e.where(F.col("latitude").isNotNull())
     cells = (e.groupBy(grid_cell(F.col("latitude"), cells_per_degree).alias("cell_lat"),
                        grid_cell(F.col("longitude"), cells_per_degree).alias("cell_lon"))
@@ -69,7 +76,7 @@ def incident_hotspots(emergency: DataFrame, top: int = 10, cells_per_degree: int
 def active_alerts(emergency: DataFrame, routes: DataFrame) -> DataFrame:
     """Active real incident reports with position and the registered vehicle type.
     Works on a stream as well as a table (stream-static left join)."""
-    e = with_position(emergency.where(ACTIVE & REAL_INCIDENT))
+    e = with_position(emergency.where(active() & real_incident()))
     r = routes.select("deviceId", "vehicleType")
     return (e.join(r, "deviceId", "left")
              .select("id", "incidentId", "deviceId", "timestamp", "type", "latitude", "longitude", "vehicleType"))

@@ -6,14 +6,15 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_lake.functions.timeparts import utc_day_start
 from telemetry_lake.operators.ticks import assemble_ticks
 
-_ACTIVE = (F.col("status") == "Active") & F.col("type").isNotNull() & (F.col("type") != "None")
+def _active() -> Column:
+    return (F.col("status") == "Active") & F.col("type").isNotNull() & (F.col("type") != "None")
 
 
 def conditions_summary(vehicle: DataFrame, weather: DataFrame, emergency: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def conditions_summary(vehicle: DataFrame, weather: DataFrame, emergency: DataFr
     return ticks.groupBy("weatherCondition").agg(
         F.count(F.lit(1)).alias("n_ticks"),
         F.countDistinct("deviceId").alias("n_devices"),
-        F.count_if(_ACTIVE).alias("n_active"),
+        F.count_if(_active()).alias("n_active"),
         F.avg("speed").alias("avg_speed"))
 
 
@@ -63,7 +64,7 @@ def incident_weather_mix(emergency: DataFrame, weather: DataFrame) -> DataFrame:
         {"weather": weather, "emergency": emergency},
         columns={"weather": {"weatherCondition": "weatherCondition"},
                  "emergency": {"incidentId": "incidentId", "type": "type", "status": "status"}})
-    counts = (ticks.where(_ACTIVE).groupBy("type", "weatherCondition")
+    counts = (ticks.where(_active()).groupBy("type", "weatherCondition")
                    .agg(F.count(F.lit(1)).alias("n_reports"),
                         F.countDistinct("incidentId").alias("n_incidents")))
     # Type totals come from the (small) grouped counts, not from another pass.

@@ -7,7 +7,7 @@ over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.geo import arrived, bearing_deg, haversine_km
@@ -21,8 +21,13 @@ TRIP_GAP_S = 600.0
 # The producer sends a tick at most this long after the previous one (seconds).
 TICK_INTERVAL_S = 60.0
 
-_VALID = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-_KEYED = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
+
+def _valid() -> Column:
+    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+
+
+def _keyed() -> Column:
+    return F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
 
 
 def position_unpack(vehicle: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def latest_position(vehicle: DataFrame) -> DataFrame:
     ``max_by`` is a plain aggregate, so each task pre-aggregates its rows before the
     shuffle and a busy device costs one row per task.
     """
-    v = with_position(vehicle.where(_KEYED)).where(_VALID)
+    v = with_position(vehicle.where(_keyed())).where(_valid())
     best = F.max_by(F.struct("id", "timestamp", "latitude", "longitude", "speed"), F.struct("timestamp", "id"))
     return v.groupBy("deviceId").agg(best.alias("r")).select("deviceId", "r.*")
 
@@ -49,9 +54,9 @@ def step_deltas(vehicle: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     when no time elapsed and the bearing is NULL when the distance is 0. The first
     row of a device has all of them NULL.
     """
-    v = with_position(vehicle.where(_KEYED).select("id", "deviceId", "timestamp", "location", *extra))
+    v = with_position(vehicle.where(_keyed()).select("id", "deviceId", "timestamp", "location", *extra))
     v = with_previous(v, ["timestamp", "latitude", "longitude"], dedupe_id="id")
-    both = (_VALID & F.col("prev_latitude").isNotNull() & F.col("prev_longitude").isNotNull())
+    both = (_valid() & F.col("prev_latitude").isNotNull() & F.col("prev_longitude").isNotNull())
     elapsed = elapsed_seconds(F.col("prev_timestamp"), F.col("timestamp"))
     dist = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     out = (v.withColumn("elapsed_s", elapsed)
@@ -70,11 +75,11 @@ def step_deltas(vehicle: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def _valid_legs(vehicle: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split deduplicated keyed rows into valid-position rows, each with the distance
     from the device's previous valid-position row, and the other rows."""
-    v = with_position(vehicle.where(_KEYED))
-    legs = with_previous(v.where(_VALID), ["latitude", "longitude"], dedupe_id="id")
+    v = with_position(vehicle.where(_keyed()))
+    legs = with_previous(v.where(_valid()), ["latitude", "longitude"], dedupe_id="id")
     legs = drop_segments(legs).withColumn(
         "leg_km", haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")))
-    rest = dedupe_by_id(v.where(~_VALID)).withColumn("leg_km", F.lit(None).cast("double"))
+    rest = dedupe_by_id(v.where(~_valid())).withColumn("leg_km", F.lit(None).cast("double"))
     cols = ["id", "deviceId", "timestamp", "speed", "leg_km"]
     return legs.select(*cols), rest.select(*cols)
 
@@ -105,7 +110,7 @@ def device_daily_activity(vehicle: DataFrame) -> DataFrame:
 
 
 def _with_gap(vehicle: DataFrame) -> DataFrame:
-    v = vehicle.where(_KEYED).select("id", "deviceId", "timestamp")
+    v = vehicle.where(_keyed()).select("id", "deviceId", "timestamp")
     v = with_previous(v, ["timestamp"], dedupe_id="id")
     return v.withColumn("gap_s", elapsed_seconds(F.col("prev_timestamp"), F.col("timestamp")))
 
@@ -145,7 +150,7 @@ def reported_vs_implied_speed(vehicle: DataFrame) -> DataFrame:
 def arrival_flags(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     """Valid-position rows of registered devices, flagged when they have reached or
     passed the device's destination on both axes (copies kept)."""
-    v = with_position(vehicle.select("id", "deviceId", "timestamp", "location")).where(_VALID)
+    v = with_position(vehicle.select("id", "deviceId", "timestamp", "location")).where(_valid())
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
     flag = arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
                    F.col("dest_lat"), F.col("dest_lon"))
@@ -158,7 +163,7 @@ def _with_first_arrival(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     v = dedupe_by_id(vehicle.where(F.col("timestamp").isNotNull()))
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
     v = with_position(v.join(r, "deviceId"))
-    hit = _VALID & arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
+    hit = _valid() & arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
                            F.col("dest_lat"), F.col("dest_lon"))
     v = v.withColumn("_hit", F.coalesce(hit, F.lit(False)))
     # The first arrival is a per-device minimum: an aggregate, not a device-wide window.

@@ -20,7 +20,7 @@ AQI_HAZARD = 300.0
 def weather_exposure(weather: DataFrame) -> DataFrame:
     """Per device: readings under each known condition (trimmed, any case) and other."""
     w = dedupe_by_id(weather).where(F.col("deviceId").isNotNull())
-    norm = F.lower(F.trim(F.col("weatherCondition")))
+    norm = F.lower(F.regexp_replace(F.col("weatherCondition"), r"^\s+|\s+$", ""))
     counts = [F.count_if(norm == c.lower()).alias(f"n_{c.lower()}") for c in CONDITIONS]
     known = norm.isin(*[c.lower() for c in CONDITIONS])
     out = w.groupBy("deviceId").agg(F.count(F.lit(1)).alias("n_readings"), *counts,

@@ -26,18 +26,18 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a file stream with its declared schema.
+    def glob(self, name: str) -> str:
+        """The table as a one-name brace glob, which a file stream accepts for a
+        single file as well as for a folder of part files."""
+        return f"{self.root.rstrip('/')}/{{{name}{self.suffix}}}"
 
-        The path is given as a one-name brace glob, which a file stream accepts for a
-        single file as well as for a folder of part files.
-        """
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a file stream with its declared schema."""
         schema = _schema_of(name)
         reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        root = self.root.rstrip("/")
-        return reader.parquet(f"{root}/{{{name}{self.suffix}}}")
+        return reader.parquet(self.glob(name))
 
     # Named accessors for the tables jobs use.
     def vehicle(self) -> DataFrame:
