@@ -28,8 +28,14 @@ DAY = "1 day"
 
 
 def watermarked(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Set the event-time watermark, then drop heartbeat rows (NULL id)."""
-    return stream.withWatermark(EVENT_TIME, delay).where(F.col("id").isNotNull())
+    """Set the event-time watermark, then drop heartbeat rows (NULL id, timed).
+
+    The optimizer moves a filter below the watermark unless it mentions the event
+    time, and heartbeats must pass the watermark first; the predicate therefore names
+    the event time. (Rows without an id and without a time do not occur.)
+    """
+    not_heartbeat = F.col("id").isNotNull() | F.col(EVENT_TIME).isNull()
+    return stream.withWatermark(EVENT_TIME, delay).where(not_heartbeat)
 
 
 def dedupe_stream(stream: DataFrame) -> DataFrame:
