@@ -13,17 +13,23 @@ TICK_KEY = ("deviceId", "timestamp")
 
 
 def dedupe_by_id(df: DataFrame) -> DataFrame:
-    """One row per distinct ``id``; rows of different ids are never merged."""
-    return df.dropDuplicates(["id"])
+    """One row per distinct ``id``; rows of different ids are never merged.
+
+    Copies are equal in every column, so dropping whole-row duplicates is the same as
+    keeping one row per id, and it stays a hash aggregate with map-side combine
+    (keeping "the first" of each other column per id would force a sort-based
+    aggregate for text columns).
+    """
+    return df.distinct()
 
 
 def dedupe_on_tick_key(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Rows with a complete tick key, one per ``id``, hash-partitioned on the tick key.
 
-    Copies share their tick key, so deduplicating on (deviceId, timestamp, id) after
-    partitioning on (deviceId, timestamp) is the same as deduplicating on ``id``, and
-    a following join on the tick key reuses the partitioning: each table is shuffled
-    once. Partitioning on both key parts spreads a busy device over many tasks.
+    Copies share their tick key (they are equal in every column), so dropping whole-row
+    duplicates after partitioning on (deviceId, timestamp) is the same as keeping one
+    row per ``id_col``, and a following join on the tick key reuses the partitioning:
+    each table is shuffled once. Partitioning on both key parts spreads a busy device over many tasks.
     """
     keyed = df.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-    return keyed.repartition(*TICK_KEY).dropDuplicates([*TICK_KEY, id_col])
+    return keyed.repartition(*TICK_KEY).distinct()

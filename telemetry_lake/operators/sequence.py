@@ -58,20 +58,22 @@ def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
 
     Rows are ordered by ``order`` within ``key``; the key's first row gets NULLs.
     With ``dedupe_id`` the rows are also deduplicated on that id inside the same
-    shuffle (copies share key and timestamp, hence segment), which saves a shuffle.
+    shuffle (copies are whole-row equal, so they share key, time and segment), which
+    saves a shuffle.
+
+    The hand-over between segments (each segment's last row) is an aggregate over the
+    rows before the shuffle, pre-aggregated per task and limited to busy devices, so
+    the full data is shuffled once. Copies do not disturb it: they are equal.
     """
     seg = segment(df, key, order[0], rows_per_segment)
-    if dedupe_id:
-        seg = seg.repartition(key, SEG).dropDuplicates([key, SEG, *order[:1], dedupe_id])
+    rows = seg.repartition(key, SEG).distinct() if dedupe_id else seg
     w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
-    lagged = seg.select("*", F.row_number().over(w).alias("_rn"),
-                        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
-    # Last row of every segment of a busy device, and its successor segment.
+    lagged = rows.select("*", F.row_number().over(w).alias("_rn"),
+                         *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
     last = (seg.where(F.col(_SPLIT))
                .groupBy(key, SEG)
                .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
-    ws = Window.partitionBy(key).orderBy(SEG)
-    handover = last.select(key, SEG, F.lag("_last").over(ws).alias("_before"))
+    handover = last.select(key, SEG, F.lag("_last").over(Window.partitionBy(key).orderBy(SEG)).alias("_before"))
     out = lagged.join(handover, [key, SEG], "left")
     first = F.col("_rn") == 1
     for c in carry:
@@ -83,18 +85,23 @@ def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "devic
                        order: Sequence[str] = ("timestamp", "id"),
                        rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
     """Add ``out_col``: how many rows of the key up to and including this one have
-    ``flag`` true, in ``order``."""
+    ``flag`` true, in ``order``. Earlier segments contribute their totals, taken from
+    the same windowed rows (the flag may depend on window results). Adaptive
+    execution does not reuse the rows' shuffle for these totals, so a busy input is
+    shuffled twice here."""
     seg = segment(df, key, order[0], rows_per_segment)
     ones = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
-    w = (Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = seg.withColumn(out_col, F.sum(ones).over(w))
-    per_seg = seg.where(F.col(_SPLIT)).groupBy(key, SEG).agg(F.sum(ones).alias("_in_seg"))
-    ws = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_seg.select(key, SEG, F.sum("_in_seg").over(ws).alias("_offset"))
+    w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
+    counted = seg.select("*", F.row_number().over(w).alias("_rn"),
+                         F.sum(ones).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out_col),
+                         F.sum(ones).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+                          .alias("_in_seg"))
+    heads = counted.where((F.col("_rn") == 1) & F.col(_SPLIT)).select(key, SEG, "_in_seg")
+    before = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = heads.select(key, SEG, F.sum("_in_seg").over(before).alias("_offset"))
     return (counted.join(offsets, [key, SEG], "left")
                    .withColumn(out_col, F.col(out_col) + F.coalesce(F.col("_offset"), F.lit(0)))
-                   .drop("_offset"))
+                   .drop("_offset", "_rn", "_in_seg"))
 
 
 def drop_segments(df: DataFrame) -> DataFrame:
