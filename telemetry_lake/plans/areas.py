@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_lake.operators import incidents, traffic, weather
+from telemetry_lake.operators import clusters, incidents, traffic, weather
 from telemetry_lake.sources.tables import TableFolder
 
 
@@ -39,3 +39,9 @@ def air_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.hourly_weather_profile(TableFolder(spark, tables_dir).weather())
+
+
+def incident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring trouble spots: connected groups of 0.1-degree cells that each saw at
+    least three distinct incidents."""
+    return clusters.incident_clusters(TableFolder(spark, tables_dir).emergency())
