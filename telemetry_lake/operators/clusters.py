@@ -6,12 +6,12 @@ least ``min_incidents`` distinct incidents. A cluster is a connected group of de
 cells, cells touching at an edge or a corner. This is density clustering on a grid:
 its cost grows with the number of dense cells, not with pairs of reports.
 
-Connected components are found by label propagation: every dense cell starts with
-its own id as label and repeatedly takes the smallest label among itself and its
-dense neighbours, until no label changes. Each round is one join and one aggregate
-over the dense cells; the labels are checkpointed every round to cut the lineage.
-The loop runs until the labels are stable (at most as many rounds as the widest
-cluster has cells), never to a fixed cap.
+Connected components are found by label propagation with pointer jumping: every
+dense cell starts with its own id as label, and in each round takes the smallest
+label among itself and its dense neighbours, then the label of the cell that label
+names. Each round is a few joins and one aggregate over the dense cells only; the
+labels are checkpointed every round to cut the lineage. The loop runs until no label
+changes, never to a fixed cap.
 """
 
 from __future__ import annotations
@@ -55,9 +55,15 @@ def connected_cells(cells: DataFrame) -> DataFrame:
     while True:
         offered = (edges.join(labels.withColumnRenamed("node", "nbr").withColumnRenamed("label", "offer"), "nbr")
                         .groupBy("node").agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                         .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))).checkpoint()
+        hopped = (labels.join(offered, "node", "left")
+                        .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("step")))
+        # Pointer jumping: take the label of the node named by the new label. Labels
+        # only ever fall and stay inside the component, so this converges to the
+        # component minimum in about log(width) rounds instead of width rounds.
+        jumped = (hopped.join(labels.select(F.col("node").alias("step"), F.col("label").alias("far")), "step", "left")
+                        .select("node", F.least("step", F.coalesce("far", "step")).alias("new"), "label"))
+        updated = jumped.select("node", F.col("new").alias("label"),
+                                (F.col("new") < F.col("label")).alias("_changed")).checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if not changed:

@@ -38,20 +38,19 @@ def incident_duration(emergency: DataFrame) -> DataFrame:
     """Per incident with an active report: first active time, first resolution at or
     after it, minutes open, and all its reports.
 
-    Two aggregates per incident (first active; then first resolution after it) instead
-    of a window over the incident's reports.
+    A per-incident aggregate finds the first active time; one join brings it to the
+    incident's reports and a second aggregate finds the first resolution after it. Both
+    aggregates combine per task first, so a heavily reported incident is no hot spot.
     """
     e = dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
                                       & real_incident())
-    first = e.groupBy("incidentId").agg(
-        F.min(F.when(active(), F.col("timestamp"))).alias("first_active"),
-        F.count(F.lit(1)).alias("n_reports"))
-    first = first.where(F.col("first_active").isNotNull())
-    done = e.where(resolved()).select("incidentId", F.col("timestamp").alias("_rt"))
-    res = (done.join(first.select("incidentId", "first_active"), "incidentId")
-                   .where(F.col("_rt") >= F.col("first_active"))
-                   .groupBy("incidentId").agg(F.min("_rt").alias("first_resolved")))
-    out = first.join(res, "incidentId", "left")
+    first = (e.groupBy("incidentId").agg(F.min(F.when(active(), F.col("timestamp"))).alias("first_active"))
+              .where(F.col("first_active").isNotNull()))
+    after = F.when(resolved() & (F.col("timestamp") >= F.col("first_active")), F.col("timestamp"))
+    out = (e.join(first, "incidentId")
+            .groupBy("incidentId")
+            .agg(F.first("first_active").alias("first_active"), F.min(after).alias("first_resolved"),
+                 F.count(F.lit(1)).alias("n_reports")))
     return out.select("incidentId", "first_active", "first_resolved",
                       (elapsed_seconds(F.col("first_active"), F.col("first_resolved")) / 60.0).alias("minutes_open"),
                       "n_reports")

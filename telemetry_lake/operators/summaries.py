@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,11 +67,10 @@ def incident_weather_mix(emergency: DataFrame, weather: DataFrame) -> DataFrame:
     counts = (ticks.where(_active()).groupBy("type", "weatherCondition")
                    .agg(F.count(F.lit(1)).alias("n_reports"),
                         F.countDistinct("incidentId").alias("n_incidents")))
-    # Type totals come from the (small) grouped counts, not from another pass.
-    totals = counts.groupBy("type").agg(F.sum("n_reports").alias("_type_total"))
-    return (counts.join(totals, "type")
-                  .withColumn("share", F.col("n_reports") / F.col("_type_total"))
-                  .drop("_type_total"))
+    # Type totals come from the grouped counts (one row per type and condition) in the
+    # same pass, by a window over that small result.
+    total = F.sum("n_reports").over(Window.partitionBy("type"))
+    return counts.withColumn("share", F.col("n_reports") / total)
 
 
 def approx_speed_quantiles(vehicle: DataFrame, weather: DataFrame, accuracy: int = 10_000) -> DataFrame:

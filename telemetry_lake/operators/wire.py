@@ -218,7 +218,8 @@ def feed_audit(frames: DataFrame) -> DataFrame:
         aggs.append(F.count_if(present).alias(f"p_{name}"))
         aggs.append(F.count_if(present & typed.isNull() & F.lit(type_ != "string")).alias(f"m_{name}"))
     per_topic = m.groupBy("topic").agg(*aggs)
-    parts = []
+    # One row per topic: expand it into that topic's field rows in a single pass.
+    rows_of = None
     for f in FEEDS:
         rows = [F.struct(F.lit(fld.name).alias("field"), F.lit(True).alias("declared"),
                          F.col(f"p_{fld.name}").alias("n_present"),
@@ -227,8 +228,9 @@ def feed_audit(frames: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit("*").alias("field"), F.lit(True).alias("declared"),
                              F.col("_n_obj").alias("n_present"), F.col("_n_other").alias("n_missing"),
                              F.lit(0).cast("long").alias("n_mistyped")))
-        parts.append(per_topic.where(F.col("topic") == f.topic)
-                              .select("topic", F.explode(F.array(*rows)).alias("r")).select("topic", "r.*"))
+        cond = F.col("topic") == f.topic
+        rows_of = F.when(cond, F.array(*rows)) if rows_of is None else rows_of.when(cond, F.array(*rows))
+    declared_rows = per_topic.select("topic", F.explode(rows_of).alias("r")).select("topic", "r.*")
     # Undeclared keys: present when the value is not JSON null.
     keys = m.where("_obj").select("topic", "_t", F.explode(F.array_distinct(F.json_object_keys("_t"))).alias("field"))
     keys = keys.where(~F.array_contains(_declared_keys_by_topic()[F.col("topic")], F.col("field")))
@@ -237,7 +239,7 @@ def feed_audit(frames: DataFrame) -> DataFrame:
                  .agg(F.count_if(value.isNotNull()).alias("n_present"))
                  .select("topic", "field", F.lit(False).alias("declared"), "n_present",
                          F.lit(0).cast("long").alias("n_missing"), F.lit(0).cast("long").alias("n_mistyped")))
-    return reduce(lambda a, b: a.unionByName(b), [*parts, extra])
+    return declared_rows.unionByName(extra)
 
 
 def encode_records(df: DataFrame, feed: Feed) -> DataFrame:
