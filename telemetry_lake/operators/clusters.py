@@ -32,9 +32,9 @@ def _cell_id(lat: Column, lon: Column) -> Column:
     return lat.cast("long") * F.lit(1 << 32) + (lon.cast("long") + F.lit(1 << 31))
 
 
-def incident_reports(emergency: DataFrame, cells_per_degree: int = 10) -> DataFrame:
-    e = dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & F.col("type").isNotNull()
-                                      & (F.col("type") != "None"))
+def incident_reports(emergency: DataFrame, cells_per_degree: int = 10, dedupe: bool = True) -> DataFrame:
+    e = emergency.where(F.col("incidentId").isNotNull() & F.col("type").isNotNull() & (F.col("type") != "None"))
+    e = dedupe_by_id(e) if dedupe else e
     e = with_position(e).where(F.col("latitude").isNotNull())
     return e.select("incidentId", "timestamp", "latitude", "longitude",
                     grid_cell(F.col("latitude"), cells_per_degree).alias("cell_lat"),
@@ -75,7 +75,8 @@ def incident_clusters(emergency: DataFrame, cells_per_degree: int = 10, min_inci
     """Clusters of dense cells with their incidents, reports, centre, extent and time
     span. The centre is the mean position of the cluster's reports."""
     reports = incident_reports(emergency, cells_per_degree)
-    dense = (reports.groupBy("cell_lat", "cell_lon")
+    # Distinct incidents per cell do not depend on copies: counted from the raw rows.
+    dense = (incident_reports(emergency, cells_per_degree, dedupe=False).groupBy("cell_lat", "cell_lon")
                     .agg(F.countDistinct("incidentId").alias("n"))
                     .where(F.col("n") >= min_incidents))
     cluster_of = connected_cells(dense)

@@ -42,10 +42,12 @@ def incident_duration(emergency: DataFrame) -> DataFrame:
     incident's reports and a second aggregate finds the first resolution after it. Both
     aggregates combine per task first, so a heavily reported incident is no hot spot.
     """
-    e = dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
-                                      & real_incident())
-    first = (e.groupBy("incidentId").agg(F.min(F.when(active(), F.col("timestamp"))).alias("first_active"))
-              .where(F.col("first_active").isNotNull()))
+    keep = F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & real_incident()
+    # The first active time is a minimum, which copies cannot change: it is taken from
+    # the raw rows, so only the reports themselves are deduplicated (one shuffle).
+    first = (emergency.where(keep & active()).groupBy("incidentId")
+                      .agg(F.min("timestamp").alias("first_active")))
+    e = dedupe_by_id(emergency).where(keep)
     after = F.when(resolved() & (F.col("timestamp") >= F.col("first_active")), F.col("timestamp"))
     out = (e.join(first, "incidentId")
             .groupBy("incidentId")

@@ -30,6 +30,8 @@ def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
     Segments are contiguous time ranges, so segment order is time order and rows
     with equal timestamps share a segment. Only busy devices appear in the
     statistics that are joined back, which adaptive execution broadcasts when small.
+    The statistics (one row per busy device) are checkpointed: every branch that
+    uses the segments reads them instead of scanning the input again.
     """
     if SEG in df.columns:
         return df
@@ -38,7 +40,8 @@ def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
               .groupBy(key)
               .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
               .where(F.col("_n") > rows_per_segment)
-              .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_k"), "_lo", "_hi"))
+              .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_k"), "_lo", "_hi")
+              .checkpoint())
     pos = (micros - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + 1).cast("double")
     seg = F.least(F.floor(pos * F.col("_k")), F.col("_k") - 1)
     return (df.join(busy, key, "left")
@@ -88,7 +91,8 @@ def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "devic
     ``flag`` true, in ``order``. Earlier segments contribute their totals, taken from
     the same windowed rows (the flag may depend on window results). Adaptive
     execution does not reuse the rows' shuffle for these totals, so a busy input is
-    shuffled twice here."""
+    shuffled twice here: use it on reduced tables (such as partial trips), not on
+    raw records."""
     seg = segment(df, key, order[0], rows_per_segment)
     ones = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
     w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))

@@ -7,14 +7,14 @@ over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.geo import arrived, bearing_deg, haversine_km
 from telemetry_lake.functions.positions import with_position
 from telemetry_lake.functions.timeparts import elapsed_seconds, utc_date
 from telemetry_lake.operators.dedupe import dedupe_by_id
-from telemetry_lake.operators.sequence import drop_segments, with_previous, with_running_count
+from telemetry_lake.operators.sequence import SEG, drop_segments, with_previous, with_running_count
 
 # A device silent for longer than this starts a new trip (seconds).
 TRIP_GAP_S = 600.0
@@ -116,14 +116,30 @@ def _with_gap(vehicle: DataFrame) -> DataFrame:
 
 
 def trip_sessions(vehicle: DataFrame, gap_s: float = TRIP_GAP_S) -> DataFrame:
-    """Cut each device's records into trips at silences longer than ``gap_s``."""
+    """Cut each device's records into trips at silences longer than ``gap_s``.
+
+    Rows are shuffled once, by (device, time segment). Within a segment, trip starts
+    are numbered locally and rows are combined into partial trips on the same
+    partitioning; rows before a segment's first start continue the previous
+    segment's last trip. The partial trips (one per trip and segment) are
+    checkpointed, then numbered per device in time order and merged into trips.
+    """
     v = _with_gap(vehicle)
-    v = v.withColumn("_starts", F.col("prev_timestamp").isNull() | (F.col("gap_s") > gap_s))
-    v = drop_segments(with_running_count(v, "_starts", "trip_no"))
-    return (v.groupBy("deviceId", F.col("trip_no").cast("int").alias("trip_no"))
-             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
-                  F.count(F.lit(1)).alias("n_ticks"))
-             .withColumn("duration_s", elapsed_seconds(F.col("start_ts"), F.col("end_ts"))))
+    starts = F.col("prev_timestamp").isNull() | (F.col("gap_s") > gap_s)
+    w = (Window.partitionBy("deviceId", SEG).orderBy("timestamp", "id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    v = v.withColumn("_local", F.sum(F.when(starts, 1).otherwise(0)).over(w))
+    partials = (v.groupBy("deviceId", F.col(SEG).alias("_part"), "_local")
+                 .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
+                      F.count(F.lit(1)).alias("n"))
+                 .withColumn("_opens", F.col("_local") >= 1)
+                 .checkpoint())
+    # Partials of a device cover disjoint time ranges, so their start times order them.
+    numbered = drop_segments(with_running_count(partials, "_opens", "trip_no", order=("start_ts", "_part", "_local")))
+    return (numbered.groupBy("deviceId", F.col("trip_no").cast("int").alias("trip_no"))
+                    .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                         F.sum("n").alias("n_ticks"))
+                    .withColumn("duration_s", elapsed_seconds(F.col("start_ts"), F.col("end_ts"))))
 
 
 def tick_gaps(vehicle: DataFrame, min_s: float = TICK_INTERVAL_S, max_s: float = TRIP_GAP_S) -> DataFrame:
@@ -159,17 +175,22 @@ def arrival_flags(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _with_first_arrival(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     """Deduplicated, timed rows of registered devices, each with ``_before``: true when
-    it comes strictly before the device's first arriving row (or none arrives)."""
-    v = dedupe_by_id(vehicle.where(F.col("timestamp").isNotNull()))
+    it comes strictly before the device's first arriving row (or none arrives).
+
+    The first arrival is a per-device minimum over the raw rows (copies cannot change
+    a minimum): an aggregate combined per task, not a device-wide window, and it does
+    not need the deduplicated rows, which are shuffled once.
+    """
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
-    v = with_position(v.join(r, "deviceId"))
+
+    def registered(df: DataFrame) -> DataFrame:
+        return with_position(df.where(F.col("timestamp").isNotNull()).join(r, "deviceId"))
+
     hit = _valid() & arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
-                           F.col("dest_lat"), F.col("dest_lon"))
-    v = v.withColumn("_hit", F.coalesce(hit, F.lit(False)))
-    # The first arrival is a per-device minimum: an aggregate, not a device-wide window.
-    first = (v.where("_hit").groupBy("deviceId")
-              .agg(F.min(F.struct("timestamp", "id")).alias("_first")))
-    v = v.join(first, "deviceId", "left")
+                             F.col("dest_lat"), F.col("dest_lon"))
+    first = (registered(vehicle.select("id", "deviceId", "timestamp", "location")).where(hit)
+             .groupBy("deviceId").agg(F.min(F.struct("timestamp", "id")).alias("_first")))
+    v = registered(dedupe_by_id(vehicle)).join(first, "deviceId", "left")
     before = F.col("_first").isNull() | (F.struct("timestamp", "id") < F.col("_first"))
     return v.withColumn("_before", before)
 

@@ -110,3 +110,15 @@ def test_latest_position_ties_go_to_greater_id(spark):
     v = vehicle_rows(spark, [("a", "d", 60, "[1.0,2.0]"), ("b", "d", 60, "[3.0,4.0]"), ("c", "d", 120, "[5.0]")])
     r = tracks.latest_position(v).first()
     assert (r.id, r.latitude, r.longitude) == ("b", 3.0, 4.0)
+
+
+@pytest.mark.parametrize("rows_per_segment", [1, 4, 25])
+def test_trips_do_not_depend_on_segments(spark, monkeypatch, rows_per_segment):
+    v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet")
+    base = spark_rows(tracks.trip_sessions(v))
+    monkeypatch.setattr(sequence, "ROWS_PER_SEGMENT", rows_per_segment)
+    monkeypatch.setattr(sequence.segment, "__defaults__", ("deviceId", "timestamp", rows_per_segment))
+    monkeypatch.setattr(sequence.with_previous, "__defaults__", ("deviceId", ("timestamp", "id"), None, rows_per_segment))
+    monkeypatch.setattr(sequence.with_running_count, "__defaults__", ("deviceId", ("timestamp", "id"), rows_per_segment))
+    cols = ["deviceId", "trip_no", "start_ts", "end_ts", "n_ticks", "duration_s"]
+    assert_same_rows(spark_rows(tracks.trip_sessions(v)), base, cols)
