@@ -46,3 +46,23 @@ def arrived(lat: Column, lon: Column, origin_lat: Column, origin_lon: Column,
     on_lat = (lat - dest_lat) * F.signum(dest_lat - origin_lat) >= 0
     on_lon = (lon - dest_lon) * F.signum(dest_lon - origin_lon) >= 0
     return on_lat & on_lon
+
+
+# Kilometres per degree of latitude on the sphere used for distances.
+KM_PER_DEGREE = EARTH_RADIUS_KM * 3.141592653589793 / 180.0
+
+
+def route_offset(lat: Column, lon: Column, origin_lat: Column, origin_lon: Column,
+                 dest_lat: Column, dest_lon: Column) -> Column:
+    """Struct (off_route_km, progress) of a position against the straight route from
+    origin to destination, in a local plane (equirectangular at the route's mean
+    latitude): the distance to the nearest point of the route segment, and how far
+    along the route that point lies (0 at the origin, 1 at the destination)."""
+    scale = F.cos(F.radians((origin_lat + dest_lat) / 2)) * KM_PER_DEGREE
+    px, py = (lon - origin_lon) * scale, (lat - origin_lat) * KM_PER_DEGREE
+    dx, dy = (dest_lon - origin_lon) * scale, (dest_lat - origin_lat) * KM_PER_DEGREE
+    length2 = dx * dx + dy * dy
+    t = F.when(length2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / length2))) \
+         .otherwise(F.lit(0.0))
+    ex, ey = px - t * dx, py - t * dy
+    return F.struct(F.sqrt(ex * ex + ey * ey).alias("off_route_km"), t.alias("progress"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_lake.functions.geo import arrived, bearing_deg, haversine_km
+from telemetry_lake.functions.geo import arrived, bearing_deg, haversine_km, route_offset
 from telemetry_lake.functions.positions import with_position
 from telemetry_lake.functions.timeparts import elapsed_seconds, utc_date
 from telemetry_lake.operators.dedupe import dedupe_by_id
@@ -217,3 +217,23 @@ def journey_completion(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
         arrival.alias("arrival_ts"),
         "ticks_before_arrival",
         (elapsed_seconds(F.col("first_ts"), arrival) / 60.0).alias("minutes_to_arrival"))
+
+
+# A position this far from the straight route counts as a detour (kilometres).
+DETOUR_KM = 5.0
+
+
+def route_deviation(vehicle: DataFrame, routes: DataFrame, detour_km: float = DETOUR_KM) -> DataFrame:
+    """Per registered device: how far its valid positions stray from the straight
+    route between registered origin and destination, and the furthest progress
+    along it."""
+    r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    v = with_position(dedupe_by_id(vehicle.where(F.col("timestamp").isNotNull())).join(r, "deviceId"))
+    v = v.where(_valid()).withColumn("_o", route_offset(F.col("latitude"), F.col("longitude"), F.col("origin_lat"),
+                                                          F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon")))
+    return v.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.avg("_o.off_route_km").alias("mean_off_route_km"),
+        F.max("_o.off_route_km").alias("max_off_route_km"),
+        F.count_if(F.col("_o.off_route_km") > detour_km).alias("n_detour"),
+        F.max("_o.progress").alias("max_progress"))

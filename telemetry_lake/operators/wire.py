@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from telemetry_lake.feeds import FEEDS, TOPICS, Feed
 from telemetry_lake.functions.positions import parse_position
-from telemetry_lake.functions.timeparts import elapsed_seconds, utc_hour_start
+from telemetry_lake.functions.timeparts import elapsed_seconds, utc_date, utc_hour_start
 
 # Event-time layout on the wire: ISO-8601 date and time, optional 1-6 fraction
 # digits, no offset. A literal 'Z' is appended before parsing so the text is read as
@@ -260,3 +260,58 @@ def encode_records(df: DataFrame, feed: Feed) -> DataFrame:
     options = {"ignoreNullFields": "false", "timestampFormat": EVENT_TIME_OUT, "timeZone": "UTC"}
     return df.select(F.lit(feed.topic).alias("topic"), F.col("id").cast("binary").alias("key"),
                      F.to_json(F.struct(*members), options).cast("binary").alias("value"))
+
+
+def fan_out(readings: DataFrame, columns: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Split wide readings (one row per tick, as tick assembly builds them) into one
+    keyed JSON message per feed record, tagged with its topic, in a single scan.
+
+    ``columns`` maps feed label -> {feed field: readings column}; by default the tick
+    assembly's names. A feed's message is emitted when its id column is not NULL;
+    feed fields missing from the readings are sent as JSON null, and the position
+    (``latitude``/``longitude``) is sent as a ``[lat, lon]`` array.
+    """
+    from telemetry_lake.operators.ticks import TICK_COLUMNS
+    mapping = columns or {lbl: {src: dst for src, dst in cols.items()} for lbl, cols in TICK_COLUMNS.items()}
+    options = {"ignoreNullFields": "false", "timestampFormat": EVENT_TIME_OUT, "timeZone": "UTC"}
+    available = set(readings.columns)
+    records = []
+    for f in FEEDS:
+        cols = mapping.get(f.label)
+        if not cols:
+            continue
+        members = []
+        for fld in f.fields:
+            if fld.name in ("deviceId", "timestamp"):
+                members.append(F.col(fld.name))
+            elif fld.name == "location" and {"latitude", "longitude"} <= available and "latitude" in cols:
+                lat, lon = F.col(cols["latitude"]), F.col(cols["longitude"])
+                members.append(F.when(lat.isNotNull() & lon.isNotNull(), F.array(lat, lon)).alias("location"))
+            elif fld.name in cols and cols[fld.name] in available:
+                members.append(F.col(cols[fld.name]).alias(fld.name))
+            else:
+                members.append(F.lit(None).cast(fld.type).alias(fld.name))
+        id_col = F.col(cols["id"])
+        records.append(F.struct(F.lit(f.topic).alias("topic"), id_col.cast("binary").alias("key"),
+                                F.when(id_col.isNotNull(), F.to_json(F.struct(*members), options).cast("binary"))
+                                 .alias("value")))
+    out = readings.select(F.inline(F.array(*records)))
+    return out.where(F.col("value").isNotNull())
+
+
+def latency_quantiles(frames: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per topic and UTC day of broker time: messages with an event time, and the
+    approximate median and 99th percentile of broker time minus event time (seconds).
+    The sketches merge across tasks, so a busy topic costs no more per task."""
+    schema = T.StructType([T.StructField("timestamp", T.StringType())])
+    m = frames.where(F.col("topic").isin(*TOPICS)).select(
+        "topic", F.col("timestamp").alias("broker_time"),
+        parse_event_time(F.from_json(payload_text(F.col("value")), schema, JSON_OPTIONS)
+                         .getField("timestamp")).alias("event_time"))
+    m = m.where(F.col("event_time").isNotNull() & F.col("broker_time").isNotNull())
+    lag = elapsed_seconds(F.col("event_time"), F.col("broker_time"))
+    q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
+    return (m.groupBy("topic", utc_date(F.col("broker_time")).alias("broker_date"))
+             .agg(F.count(F.lit(1)).alias("n_timed"), q.alias("_q"))
+             .select("topic", "broker_date", "n_timed", F.col("_q")[0].alias("p50_delay_s"),
+                     F.col("_q")[1].alias("p99_delay_s")))

@@ -53,3 +53,9 @@ def cut_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journey_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
     return tracks.journey_completion(t.vehicle(), t.routes())
+
+
+def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each registered device strays from its straight origin-destination route."""
+    t = TableFolder(spark, tables_dir)
+    return tracks.route_deviation(t.vehicle(), t.routes())

@@ -105,3 +105,27 @@ def test_preview_repeats(spark):
     first = quality.table_preview(spark, d).collect()
     assert [r.row_no for r in first] == list(range(1, 21))
     assert first == quality.table_preview(spark, d).collect()
+
+
+def test_latency_quantiles_within_rank_error(spark):
+    from telemetry_lake.operators import wire
+    from telemetry_lake.feeds import TOPICS
+    d = tables_dir("sf0.01")
+    frames = spark.read.parquet(f"{d}/feed_messages.parquet")
+    got = {(r.topic, r.broker_date): r for r in wire.latency_quantiles(frames).collect()}
+    schema = "timestamp string"
+    m = (frames.where(F.col("topic").isin(*TOPICS))
+               .select("topic", F.col("timestamp").alias("b"),
+                       wire.parse_event_time(F.from_json(wire.payload_text(F.col("value")), schema).getField("timestamp")).alias("e"))
+               .where("e is not null and b is not null"))
+    exact = {}
+    for r in m.collect():
+        exact.setdefault((r.topic, r.b.date()), []).append((r.b - r.e).total_seconds())
+    assert got.keys() == exact.keys()
+    for k, values in exact.items():
+        values.sort()
+        n = len(values)
+        assert got[k].n_timed == n
+        for q, v in ((0.5, got[k].p50_delay_s), (0.99, got[k].p99_delay_s)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(j - math.ceil(q * n)) for j in ranks) <= max(1, 0.01 * n)

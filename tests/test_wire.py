@@ -151,3 +151,25 @@ def test_encode_writes_six_fraction_digits_and_nulls(spark):
     value = wire.encode_records(t, f).first().value.decode()
     assert '"timestamp":"2024-01-01T00:00:07.000000"' in value
     assert '"speed":null' in value and "Nördlich" in value
+
+
+def test_fan_out_of_ticks_lands_back_as_the_feeds(spark):
+    from telemetry_lake.operators.ticks import assemble_ticks
+    d = tables_dir("sf0.01")
+    t = {f.label: spark.read.parquet(f"{d}/{f.topic}.parquet") for f in FEEDS}
+    ticks = assemble_ticks(t, how="inner")
+    msgs = wire.fan_out(ticks)
+    assert msgs.count() == 5 * ticks.count()
+    for f in FEEDS:
+        back = wire.decode_records(msgs.where(F.col("topic") == f.topic), f)
+        ids = ticks.select(F.col(f"{f.label}_id").alias("id")).distinct()
+        want = t[f.label].distinct().join(ids, "id")
+        shared = [c for c in f.columns if c not in ("location", "make", "model", "year", "fuelType", "snapshot",
+                                                    "description", "humidity")]
+        if f.label == "gps":
+            shared = ["id", "deviceId", "timestamp", "speed", "vehicleType"]
+        if f.label == "vehicle":
+            shared = ["id", "deviceId", "timestamp", "speed", "direction"]
+        got = back.select(*shared)
+        assert got.exceptAll(want.select(*shared)).count() == 0
+        assert want.select(*shared).exceptAll(got).count() == 0
