@@ -11,7 +11,7 @@ from telemetry_lake.functions.timeparts import utc_date
 from telemetry_lake.operators import summaries
 from telemetry_lake.session import new_work_dir
 from telemetry_lake.sources.lake import register_tables
-from telemetry_lake.sources.reports import export_csv, read_csv_report
+from telemetry_lake.sources.reports import export_report, latest_report, read_csv_report
 from telemetry_lake.sources.tables import TableFolder
 
 # Example question for ad-hoc SQL: per device, ticks with weather and the worst air.
@@ -28,13 +28,14 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = EXAMPLE_SQL) -> D
     return spark.sql(sql)
 
 
-def export_conditions_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the weather-conditions summary as a CSV report and return it as read back."""
+def export_conditions_report(spark: SparkSession, tables_dir: str, reports_root: str | None = None) -> DataFrame:
+    """Write the weather-conditions summary as a new edition of the CSV report
+    ``conditions_summary`` (superseding earlier editions) and return it as read back."""
     t = TableFolder(spark, tables_dir)
     summary = summaries.conditions_summary(t.vehicle(), t.weather(), t.emergency())
-    path = path or f"{new_work_dir(spark, 'reports')}/conditions_summary"
-    export_csv(summary, path)
-    return read_csv_report(spark, path, summary.schema)
+    root = reports_root or new_work_dir(spark, "reports")
+    export_report(summary, root, "conditions_summary")
+    return read_csv_report(spark, latest_report(spark, root, "conditions_summary"), summary.schema)
 
 
 def partition_by_event_date(df: DataFrame, path: str) -> None:

@@ -67,10 +67,11 @@ def register_tables(spark: SparkSession, tables: TableFolder, names: list[str])
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write a result as a Parquet table, register it as a view and return it as read
-    back. Without ``root`` the table goes to a fresh folder under the work root."""
+    """Write a result as a new Parquet table, register it as a view and return it as
+    read back. Without ``root`` the table goes to a fresh folder under the work root;
+    an existing table folder is never replaced."""
     path = f"{root.rstrip('/')}/{name}" if root else f"{new_work_dir(spark, 'published')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out

@@ -8,9 +8,14 @@ written in their shortest exact form (at least 15 significant digits).
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from telemetry_lake import fs
+
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 # On reading, only an unquoted empty field is NULL; a quoted "" stays empty text.
@@ -18,13 +23,32 @@ _READ_NULL = "\u0000"
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as one CSV report folder, replacing an earlier report at ``path``.
+    """Write ``df`` as one CSV report folder at ``path``, which must not exist yet.
 
     ``single_file`` writes one part file; use it for summaries, whose size is bounded
     by their grouping keys, not by the data.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def export_report(df: DataFrame, root: str, name: str) -> str:
+    """Write a new edition of report ``name`` under ``root`` and return its folder.
+
+    Editions are ``<root>/<name>/edition=<UTC time>-<run id>``; the newest supersedes
+    the earlier ones (``latest_report``), so publishing a report never deletes one.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    folder = f"{root.rstrip('/')}/{name}/edition={stamp}-{uuid.uuid4().hex[:8]}"
+    export_csv(df, folder)
+    return folder
+
+
+def latest_report(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest complete edition of report ``name``, if any."""
+    editions = [p for n, p in fs.list_dirs(spark, f"{root.rstrip('/')}/{name}")
+                if n.startswith("edition=") and fs.exists(spark, f"{p}/_SUCCESS")]
+    return max(editions) if editions else None
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

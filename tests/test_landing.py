@@ -22,6 +22,7 @@ T0 = dt.datetime(2026, 3, 1, 10, 0)
 
 
 def write_frames(spark, folder, topic, stamps):
+    """Write made-up message frames (one record per event-time offset in minutes)."""
     rows = [(f"k{i}".encode(), f'{{"id":"r{i}-{s}","deviceId":"d","timestamp":"{(T0 + dt.timedelta(minutes=s)).isoformat()}"}}'.encode(),
              topic, 0, i, T0, 0) for i, s in enumerate(stamps)]
     spark.createDataFrame(rows, FRAME_SCHEMA).write.mode("append").parquet(folder)

@@ -13,6 +13,7 @@ from telemetry_lake.plans.streams import run_to_table
 from telemetry_lake.streaming import continuous as cont
 from telemetry_lake.streaming.landing import ONE_SHOT
 
+# Every row written by these tests is made up for the test.
 T0 = dt.datetime(2026, 3, 1, 8, 0)
 
 

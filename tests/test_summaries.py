@@ -73,6 +73,7 @@ def test_regression_on_singular_design_is_null(spark):
     schema_w = "id string, deviceId string, location string, timestamp timestamp, temperature double, " \
                "weatherCondition string, precipitation double, windSpeed double, humidity int, airQualityIndex double"
     import datetime as dt
+    # Made-up ticks for the test.
     t = [dt.datetime(2026, 3, 1, 0, i) for i in range(8)]
     v = spark.createDataFrame([(f"v{i}", "d", t[i], None, 10.0 + i, None, None, None, None, None) for i in range(8)], schema_v)
     # windSpeed is twice the temperature in every row: the design has rank 4.

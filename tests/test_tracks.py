@@ -20,7 +20,7 @@ T0 = dt.datetime(2026, 3, 1)
 
 
 def vehicle_rows(spark, rows):
-    """rows: (id, device, seconds after T0 or None, location text)."""
+    """Made-up vehicle rows: (id, device, seconds after T0 or None, location text)."""
     data = [(i, d, None if s is None else T0 + dt.timedelta(seconds=s), loc, 20.0, "North-East", "M", "X", 2020, "E")
             for i, d, s, loc in rows]
     return spark.createDataFrame(data, feed("vehicle").landed_schema())

@@ -17,6 +17,8 @@ UTC = dt.timezone.utc
 
 
 def frames(spark, topic, payloads):
+    """Message frames around the given payloads; every payload in this module is made
+    up for the test, broken ones on purpose."""
     rows = [(None if p is None else (p.encode() if isinstance(p, str) else p), None, topic, 0, i, None, 0)
             for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, "value binary, key binary, topic string, partition int, offset bigint, "
