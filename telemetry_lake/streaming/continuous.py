@@ -59,24 +59,31 @@ def tick_assembly_stream(streams: Mapping[str, DataFrame],
 
     Joins are inner stream-stream joins on (deviceId, timestamp). Because the event
     time is part of the join key, each side's state is dropped once the watermark
-    passes it.
+    passes it. Redelivered copies are equal in every column, so they can only repeat
+    a joined row: one deduplication of the joined rows on their ids (within the
+    watermark) replaces one per input and keeps the number of stateful operators low.
     """
     labels = [lbl for lbl in FEED_ORDER if lbl in streams]
     sides = []
     for lbl in labels:
         cols = columns[lbl]
-        s = dedupe_stream(streams[lbl]).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+        s = watermarked(streams[lbl]).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
         sides.append(s.select(*TICK_KEY, *[F.col(src).alias(dst) for src, dst in cols.items()]))
     out = sides[0]
     for side in sides[1:]:
         out = out.join(side, list(TICK_KEY), "inner")
-    return out.select(*TICK_KEY, *[dst for lbl in labels for dst in columns[lbl].values() if dst.endswith("_id")],
-                      *[dst for lbl in labels for dst in columns[lbl].values() if not dst.endswith("_id")])
+    ids = [dst for lbl in labels for dst in columns[lbl].values() if dst.endswith("_id")]
+    rest = [dst for lbl in labels for dst in columns[lbl].values() if not dst.endswith("_id")]
+    return out.dropDuplicatesWithinWatermark(ids).select(*TICK_KEY, *ids, *rest)
 
 
 def traffic_summary_stream(traffic: DataFrame, vehicle: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day window and camera: exact sightings and mean speed, and a HyperLogLog
-    estimate of distinct devices (exact distinct counts are not incremental)."""
+    estimate of distinct devices (exact distinct counts are not incremental).
+
+    Each input is deduplicated before the join: with the deduplication between the
+    join and the window aggregation, the last open window closes one micro-batch
+    later than the watermark allows."""
     t = dedupe_stream(traffic).select(*TICK_KEY, "cameraId")
     v = dedupe_stream(vehicle).select(*TICK_KEY, "speed")
     joined = t.join(v, list(TICK_KEY), "inner").where(F.col("cameraId").isNotNull())
