@@ -9,7 +9,7 @@ keys up to a 128-bit hash collision.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,9 @@ def record_key(feed: Column, device_id: Column, ts: Column) -> Column:
     parts = [F.substring(h, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     key = F.concat_ws("-", *parts)
     return F.when(device_id.isNotNull() & ts.isNotNull(), key)
+
+
+def with_record_ids(df: DataFrame, feed: str) -> DataFrame:
+    """Give rows without an ``id`` the record key of (feed, device, event time), so a
+    retried record gets the same id; rows that have an id keep it."""
+    return df.withColumn("id", F.coalesce(F.col("id"), record_key(F.lit(feed), F.col("deviceId"), F.col("timestamp"))))

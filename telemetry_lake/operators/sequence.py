@@ -3,8 +3,8 @@
 Step, trip and gap operators compare each record with the device's previous record
 in (timestamp, id) order. A plain ``Window.partitionBy('deviceId')`` sends a whole
 device to one task, and one busy device may hold a third of all rows. Here a device
-with more than ``rows_per_segment`` rows is cut into that many time segments of
-equal length, the window runs per (device, segment), and each segment's first row
+with more than ``rows_per_segment`` rows (default two million, or the session setting
+``telemetry_lake.rowsPerSegment``) is cut into time segments of equal length, the window runs per (device, segment), and each segment's first row
 takes its predecessor from a small per-segment summary (one row per segment).
 
 At modest sizes every device is a single segment and the plan is an ordinary
@@ -19,12 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SEGMENT = 2_000_000
+# Session setting that overrides ROWS_PER_SEGMENT for every sequence operator.
+ROWS_PER_SEGMENT_CONF = "telemetry_lake.rowsPerSegment"
 SEG = "_seg"
 _SPLIT = "_segmented"
 
 
+def rows_per_segment_of(df: DataFrame, given: int | None = None) -> int:
+    """The segment size: ``given``, else the session setting, else the default."""
+    if given:
+        return int(given)
+    return int(df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(ROWS_PER_SEGMENT)))
+
+
 def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
-            rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+            rows_per_segment: int | None = None) -> DataFrame:
     """Add the segment number ``_seg`` (0 for devices that fit one segment).
 
     Segments are contiguous time ranges, so segment order is time order and rows
@@ -35,6 +44,7 @@ def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
     """
     if SEG in df.columns:
         return df
+    rows_per_segment = rows_per_segment_of(df, rows_per_segment)
     micros = F.unix_micros(F.col(ts))
     busy = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
               .groupBy(key)
@@ -56,7 +66,7 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
                   order: Sequence[str] = ("timestamp", "id"), dedupe_id: str | None = None,
-                  rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+                  rows_per_segment: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the key's previous row.
 
     Rows are ordered by ``order`` within ``key``; the key's first row gets NULLs.
@@ -86,7 +96,7 @@ def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
 
 def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "deviceId",
                        order: Sequence[str] = ("timestamp", "id"),
-                       rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+                       rows_per_segment: int | None = None) -> DataFrame:
     """Add ``out_col``: how many rows of the key up to and including this one have
     ``flag`` true, in ``order``. Earlier segments contribute their totals, taken from
     the same windowed rows (the flag may depend on window results). Adaptive

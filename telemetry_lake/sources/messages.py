@@ -74,3 +74,21 @@ def write_messages(messages: DataFrame, path: str | None = None, brokers: str |
     if not path:
         raise ValueError("give a broker list or a path for the messages")
     messages.write.mode("errorifexists").parquet(path)
+
+
+def stream_messages(messages: DataFrame, checkpoint: str, path: str | None = None, brokers: str | None = None,
+                    trigger: dict | None = None):
+    """Publish a stream of (topic, key, value) messages continuously: to the broker
+    when one is given, else appended as Parquet frame files at ``path``. Returns the
+    started StreamingQuery; its checkpoint makes a restart resume without repeats
+    (the file sink) or with at-least-once delivery (a broker)."""
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    if brokers:
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", brokers)
+    elif path:
+        writer = writer.format("parquet").option("path", path).outputMode("append")
+    else:
+        raise ValueError("give a broker list or a path for the messages")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

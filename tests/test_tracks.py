@@ -113,12 +113,15 @@ def test_latest_position_ties_go_to_greater_id(spark):
 
 
 @pytest.mark.parametrize("rows_per_segment", [1, 4, 25])
-def test_trips_do_not_depend_on_segments(spark, monkeypatch, rows_per_segment):
+def test_track_jobs_do_not_depend_on_segments(spark, rows_per_segment):
     v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet")
-    base = spark_rows(tracks.trip_sessions(v))
-    monkeypatch.setattr(sequence, "ROWS_PER_SEGMENT", rows_per_segment)
-    monkeypatch.setattr(sequence.segment, "__defaults__", ("deviceId", "timestamp", rows_per_segment))
-    monkeypatch.setattr(sequence.with_previous, "__defaults__", ("deviceId", ("timestamp", "id"), None, rows_per_segment))
-    monkeypatch.setattr(sequence.with_running_count, "__defaults__", ("deviceId", ("timestamp", "id"), rows_per_segment))
-    cols = ["deviceId", "trip_no", "start_ts", "end_ts", "n_ticks", "duration_s"]
-    assert_same_rows(spark_rows(tracks.trip_sessions(v)), base, cols)
+    jobs = {"trips": tracks.trip_sessions, "summary": tracks.trip_summary, "daily": tracks.device_daily_activity,
+            "gaps": tracks.tick_gaps, "implied": tracks.reported_vs_implied_speed}
+    base = {name: (job(v).columns, spark_rows(job(v))) for name, job in jobs.items()}
+    spark.conf.set(sequence.ROWS_PER_SEGMENT_CONF, str(rows_per_segment))
+    try:
+        for name, job in jobs.items():
+            cols, want = base[name]
+            assert_same_rows(spark_rows(job(v)), want, cols)
+    finally:
+        spark.conf.unset(sequence.ROWS_PER_SEGMENT_CONF)

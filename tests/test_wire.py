@@ -175,3 +175,31 @@ def test_fan_out_of_ticks_lands_back_as_the_feeds(spark):
         got = back.select(*shared)
         assert got.exceptAll(want.select(*shared)).count() == 0
         assert want.select(*shared).exceptAll(got).count() == 0
+
+
+def test_streamed_messages_land_back(spark, scratch):
+    from telemetry_lake.sources.messages import MessageSource, stream_messages
+    from telemetry_lake.sources.lake import LakeLayout
+    from telemetry_lake.streaming.landing import ONE_SHOT, drain, land_feed, read_landed
+    d = tables_dir("sf0.001")
+    spark.read.parquet(f"{d}/gps_data.parquet").write.parquet(f"{scratch}/gps")
+    rows = spark.readStream.schema(feed("gps").landed_schema()).parquet(f"{scratch}/gps")
+    msgs = wire.encode_records(rows, feed("gps")).select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    stream_messages(msgs, f"{scratch}/ck", path=f"{scratch}/outbox", trigger=ONE_SHOT).awaitTermination()
+    lake = LakeLayout(f"{scratch}/lake")
+    drain({"g": land_feed(spark, MessageSource(path=f"{scratch}/outbox"), feed("gps"), lake, ONE_SHOT)})
+    back = read_landed(spark, lake, feed("gps"))
+    want = spark.read.parquet(f"{d}/gps_data.parquet")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_missing_ids_get_stable_record_keys(spark):
+    from telemetry_lake.functions.keys import with_record_ids
+    # Made-up rows: one with an id, two retries of one record without.
+    rows = [("keep", "d", dt.datetime(2024, 1, 1)), (None, "d", dt.datetime(2024, 1, 2)),
+            (None, "d", dt.datetime(2024, 1, 2)), (None, None, dt.datetime(2024, 1, 3))]
+    df = with_record_ids(spark.createDataFrame(rows, "id string, deviceId string, timestamp timestamp"), "gps_data")
+    ids = [r.id for r in df.collect()]
+    assert ids[0] == "keep" and ids[1] == ids[2] and len(ids[1]) == 36 and ids[3] is None
