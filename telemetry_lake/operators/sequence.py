@@ -38,7 +38,9 @@ def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
 
     Segments are contiguous time ranges, so segment order is time order and rows
     with equal timestamps share a segment. Only busy devices appear in the
-    statistics that are joined back, which adaptive execution broadcasts when small.
+    statistics that are joined back: each has more than ``rows_per_segment`` rows, so
+    the table has at most (input rows / rows_per_segment) entries, small enough to
+    broadcast; the planner broadcasts it on its size estimate.
     The statistics (one row per busy device) are checkpointed: every branch that
     uses the segments reads them instead of scanning the input again.
     """
