@@ -81,3 +81,16 @@ def active_alerts(emergency: DataFrame, routes: DataFrame) -> DataFrame:
     r = routes.select("deviceId", "vehicleType")
     return (e.join(r, "deviceId", "left")
              .select("id", "incidentId", "deviceId", "timestamp", "type", "latitude", "longitude", "vehicleType"))
+
+
+def incidents_by_vehicle_type(emergency: DataFrame, routes: DataFrame) -> DataFrame:
+    """Active real incident reports per UTC day, registered vehicle type (NULL when the
+    device is unregistered or has none) and incident type, with distinct incidents.
+    The registry side is one row per device; adaptive execution broadcasts it when
+    small."""
+    e = dedupe_by_id(emergency).where(active() & real_incident() & F.col("timestamp").isNotNull())
+    r = routes.select("deviceId", "vehicleType")
+    return (e.join(r, "deviceId", "left")
+             .groupBy(utc_day_start(F.col("timestamp")).alias("window_start"), "vehicleType", "type")
+             .agg(F.count(F.lit(1)).alias("n_reports"), F.countDistinct("incidentId").alias("n_incidents"),
+                  F.countDistinct("deviceId").alias("n_devices")))

@@ -45,3 +45,9 @@ def incident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     """Recurring trouble spots: connected groups of 0.1-degree cells that each saw at
     least three distinct incidents."""
     return clusters.incident_clusters(TableFolder(spark, tables_dir).emergency())
+
+
+def incidents_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of registered vehicle report which active incidents, per day."""
+    t = TableFolder(spark, tables_dir)
+    return incidents.incidents_by_vehicle_type(t.emergency(), t.routes())
