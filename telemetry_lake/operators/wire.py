@@ -38,6 +38,8 @@ EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 EVENT_TIME_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Standard JSON only: unquoted or quoted NaN and Infinity are not numbers.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+# Name of the column that keeps the text of a payload that is not one JSON object.
+_CORRUPT = "_corrupt_payload_"
 # Lateness beyond which a message missed the landing watermark (seconds).
 LATE_AFTER_S = 120.0
 
@@ -201,14 +203,18 @@ def feed_audit(frames: DataFrame) -> DataFrame:
     for f in FEEDS:
         for fld in f.fields:
             declared.setdefault(fld.name, fld.declared)
-    as_text = T.StructType([T.StructField(k, T.StringType()) for k in declared])
+    # Every field as text, plus the corrupt-record column: with text fields nothing is
+    # mistyped, so the payload is one JSON object exactly when the struct is not NULL
+    # and no corrupt text was kept. That spares a separate parse for the object test.
+    as_text = T.StructType([T.StructField(k, T.StringType()) for k in declared]
+                           + [T.StructField(_CORRUPT, T.StringType())])
     as_typed = _json_schema(declared.items())
     text = payload_text(F.col("value"))
     m = frames.select("topic", text.alias("_t"))
-    m = m.select("topic", "_t",
-                 F.json_object_keys("_t").isNotNull().alias("_obj"),
-                 F.from_json("_t", as_text, JSON_OPTIONS).alias("_s"),
+    m = m.select("topic",
+                 F.from_json("_t", as_text, {**JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}).alias("_s"),
                  F.from_json("_t", as_typed, JSON_OPTIONS).alias("_v"))
+    m = m.withColumn("_obj", F.col("_s").isNotNull() & F.col("_s").getField(_CORRUPT).isNull())
     aggs = [F.count_if(F.col("_obj")).alias("_n_obj"), F.count_if(~F.col("_obj")).alias("_n_other")]
     for name, type_ in declared.items():
         present = F.col("_obj") & F.col("_s").getField(name).isNotNull()
@@ -231,8 +237,9 @@ def feed_audit(frames: DataFrame) -> DataFrame:
         cond = F.col("topic") == f.topic
         rows_of = F.when(cond, F.array(*rows)) if rows_of is None else rows_of.when(cond, F.array(*rows))
     declared_rows = per_topic.select("topic", F.explode(rows_of).alias("r")).select("topic", "r.*")
-    # Undeclared keys: present when the value is not JSON null.
-    keys = m.where("_obj").select("topic", "_t", F.explode(F.array_distinct(F.json_object_keys("_t"))).alias("field"))
+    # Undeclared keys (one more parse, for the key names): present when not JSON null.
+    keys = frames.select("topic", text.alias("_t")).select(
+        "topic", "_t", F.explode(F.array_distinct(F.json_object_keys("_t"))).alias("field"))
     keys = keys.where(~F.array_contains(_declared_keys_by_topic()[F.col("topic")], F.col("field")))
     value = F.expr("get_json_object(_t, concat('$[\\'', field, '\\']'))")
     extra = (keys.groupBy("topic", "field")
