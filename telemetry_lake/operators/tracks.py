@@ -115,31 +115,71 @@ def _with_gap(vehicle: DataFrame) -> DataFrame:
     return v.withColumn("gap_s", elapsed_seconds(F.col("prev_timestamp"), F.col("timestamp")))
 
 
-def trip_sessions(vehicle: DataFrame, gap_s: float = TRIP_GAP_S) -> DataFrame:
-    """Cut each device's records into trips at silences longer than ``gap_s``.
-
-    Rows are shuffled once, by (device, time segment). Within a segment, trip starts
-    are numbered locally and rows are combined into partial trips on the same
-    partitioning; rows before a segment's first start continue the previous
-    segment's last trip. The partial trips (one per trip and segment) are
-    checkpointed, then numbered per device in time order and merged into trips.
+def _runs(v: DataFrame, starts: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Group each device's rows (already windowed by ``with_previous``) into runs that
+    begin where ``starts`` holds, and number the runs per device in time order.
+
+    Rows stay on their (device, segment) partitioning: runs are first combined per
+    segment (rows before a segment's first start continue the previous segment's last
+    run), then the partial runs, one per run and segment, are checkpointed, numbered
+    and merged. Returns deviceId, run_no, start_ts, end_ts, n and, for each carried
+    column, its value on the run's first row.
     """
-    v = _with_gap(vehicle)
-    starts = F.col("prev_timestamp").isNull() | (F.col("gap_s") > gap_s)
     w = (Window.partitionBy("deviceId", SEG).orderBy("timestamp", "id")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     v = v.withColumn("_local", F.sum(F.when(starts, 1).otherwise(0)).over(w))
+    first = [F.min_by(F.struct(*carry), F.struct("timestamp", "id")).alias("_first")] if carry else []
     partials = (v.groupBy("deviceId", F.col(SEG).alias("_part"), "_local")
                  .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
-                      F.count(F.lit(1)).alias("n"))
+                      F.count(F.lit(1)).alias("n"), *first)
                  .withColumn("_opens", F.col("_local") >= 1)
                  .checkpoint())
     # Partials of a device cover disjoint time ranges, so their start times order them.
-    numbered = drop_segments(with_running_count(partials, "_opens", "trip_no", order=("start_ts", "_part", "_local")))
-    return (numbered.groupBy("deviceId", F.col("trip_no").cast("int").alias("trip_no"))
+    numbered = drop_segments(with_running_count(partials, "_opens", "run_no", order=("start_ts", "_part", "_local")))
+    firsts = [F.min_by(F.col("_first"), F.col("start_ts")).alias("_first")] if carry else []
+    runs = (numbered.groupBy("deviceId", F.col("run_no").cast("int").alias("run_no"))
                     .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-                         F.sum("n").alias("n_ticks"))
-                    .withColumn("duration_s", elapsed_seconds(F.col("start_ts"), F.col("end_ts"))))
+                         F.sum("n").alias("n"), *firsts))
+    return runs.select("deviceId", "run_no", "start_ts", "end_ts", "n", *[F.col(f"_first.{c}").alias(c) for c in carry])
+
+
+def trip_sessions(vehicle: DataFrame, gap_s: float = TRIP_GAP_S) -> DataFrame:
+    """Cut each device's records into trips at silences longer than ``gap_s``.
+
+    Rows are shuffled once, by (device, time segment); trips are runs that start at a
+    device's first record and after every silence (see ``_runs``).
+    """
+    v = _with_gap(vehicle)
+    trips = _runs(v, F.col("prev_timestamp").isNull() | (F.col("gap_s") > gap_s))
+    return trips.select("deviceId", F.col("run_no").alias("trip_no"), "start_ts", "end_ts",
+                        F.col("n").alias("n_ticks"),
+                        elapsed_seconds(F.col("start_ts"), F.col("end_ts")).alias("duration_s"))
+
+
+# A vehicle that moves less than this between records stands still (kilometres).
+STILL_KM = 0.05
+# A stop lasts longer than this (seconds).
+STOP_S = 600.0
+
+
+def stationary_periods(vehicle: DataFrame, still_km: float = STILL_KM, min_s: float = STOP_S) -> DataFrame:
+    """Stops: stretches longer than ``min_s`` in which consecutive valid positions of a
+    device stay within ``still_km`` of each other.
+
+    Among a device's valid-position records, a new group starts at its first record
+    and at every record that moved more than ``still_km``; each group is an arrival
+    followed by records that stayed put, and groups lasting longer than ``min_s`` are
+    the stops, with the position where the device arrived.
+    """
+    v = with_position(vehicle.where(_keyed())).where(_valid())
+    v = with_previous(v.select("id", "deviceId", "timestamp", "latitude", "longitude"),
+                      ["latitude", "longitude"], dedupe_id="id")
+    moved = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    groups = _runs(v, F.col("prev_latitude").isNull() | (moved > still_km), carry=("latitude", "longitude"))
+    duration = elapsed_seconds(F.col("start_ts"), F.col("end_ts"))
+    return (groups.where(duration > min_s)
+                  .select("deviceId", "start_ts", "end_ts", duration.alias("duration_s"),
+                          F.col("n").alias("n_records"), "latitude", "longitude"))
 
 
 def tick_gaps(vehicle: DataFrame, min_s: float = TICK_INTERVAL_S, max_s: float = TRIP_GAP_S) -> DataFrame:

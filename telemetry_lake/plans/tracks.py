@@ -59,3 +59,8 @@ def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each registered device strays from its straight origin-destination route."""
     t = TableFolder(spark, tables_dir)
     return tracks.route_deviation(t.vehicle(), t.routes())
+
+
+def stationary_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops longer than ten minutes within 50 m, from the vehicle feed."""
+    return tracks.stationary_periods(TableFolder(spark, tables_dir).vehicle())

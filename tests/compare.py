@@ -19,7 +19,8 @@ def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).fetchdf()
 
 

@@ -116,7 +116,8 @@ def test_latest_position_ties_go_to_greater_id(spark):
 def test_track_jobs_do_not_depend_on_segments(spark, rows_per_segment):
     v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet")
     jobs = {"trips": tracks.trip_sessions, "summary": tracks.trip_summary, "daily": tracks.device_daily_activity,
-            "gaps": tracks.tick_gaps, "implied": tracks.reported_vs_implied_speed}
+            "gaps": tracks.tick_gaps, "implied": tracks.reported_vs_implied_speed,
+            "stops": tracks.stationary_periods}
     base = {name: (job(v).columns, spark_rows(job(v))) for name, job in jobs.items()}
     spark.conf.set(sequence.ROWS_PER_SEGMENT_CONF, str(rows_per_segment))
     try:
@@ -125,3 +126,34 @@ def test_track_jobs_do_not_depend_on_segments(spark, rows_per_segment):
             assert_same_rows(spark_rows(job(v)), want, cols)
     finally:
         spark.conf.unset(sequence.ROWS_PER_SEGMENT_CONF)
+
+
+def test_stationary_periods_on_made_up_stops(spark):
+    # Made-up track: drive, stop 15 minutes (jitter under 50 m), drive, short 5-minute
+    # halt, an invalid position during the stop, then a second device parked all along.
+    rows = [("a", "d1", 0, "[34.0000,-118.0000]"), ("b", "d1", 60, "[34.0100,-118.0000]"),
+            ("c", "d1", 120, "[34.0200,-118.0000]"), ("d", "d1", 420, "[34.0201,-118.0001]"),
+            ("e", "d1", 600, "[34.0]"), ("f", "d1", 1020, "[34.0202,-118.0000]"),
+            ("g", "d1", 1080, "[34.0300,-118.0000]"), ("h", "d1", 1380, "[34.0301,-118.0000]"),
+            ("i", "d1", 1440, "[34.0400,-118.0000]"),
+            ("p1", "d2", 0, "[35.0,-117.0]"), ("p2", "d2", 900, "[35.0,-117.0]"), ("p3", "d2", 1800, "[35.0,-117.0]")]
+    stops = sorted((r.deviceId, r.duration_s, r.n_records, r.latitude) for r in
+                   tracks.stationary_periods(vehicle_rows(spark, rows)).collect())
+    assert stops == [("d1", 900.0, 3, 34.02), ("d2", 1800.0, 3, 35.0)]
+
+
+def test_stationary_periods_match_sql_on_made_up_track(spark, scratch):
+    from telemetry_lake.plans import result_sql
+    from telemetry_lake.plans import tracks as track_jobs
+
+    from .compare import duckdb_rows, pandas_rows
+    # Made-up track with two stops and a parked device, written as a table folder.
+    rows = [("a", "d1", 0, "[34.0000,-118.0000]"), ("b", "d1", 60, "[34.0200,-118.0000]"),
+            ("c", "d1", 420, "[34.0201,-118.0001]"), ("d", "d1", 1020, "[34.0202,-118.0000]"),
+            ("e", "d1", 1080, "[34.0300,-118.0000]"), ("f", "d1", 1900, "[34.0300,-118.0002]"),
+            ("p1", "d2", 0, "[35.0,-117.0]"), ("p2", "d2", 900, "[35.0,-117.0]")]
+    vehicle_rows(spark, rows).write.parquet(f"{scratch}/vehicle_data.parquet")
+    got = track_jobs.stationary_periods(spark, scratch)
+    want = duckdb_rows(result_sql("stationary_periods"), scratch)
+    assert got.count() == 3
+    assert_same_rows(spark_rows(got), pandas_rows(want, got.columns), got.columns)
