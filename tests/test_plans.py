@@ -78,3 +78,12 @@ def test_tick_join_shuffles_each_feed_once(plans):
     # The joins reuse the feeds' partitioning: no other hash exchange on the tick key.
     assert len(re.findall(r"Exchange hashpartitioning\(deviceId#\d+, timestamp#\d+, \d+\), ENSURE_REQUIREMENTS",
                           plan)) == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, scratch):
+    from telemetry_lake.__main__ import main
+    assert main(["jobs"]) == 0
+    names = capsys.readouterr().out.split()
+    assert {"conditions_summary", "trip_sessions", "feed_audit", "land_vehicle_feed"} <= set(names)
+    assert main(["job", "camera_coverage", tables_dir("sf0.001"), "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
