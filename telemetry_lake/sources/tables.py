@@ -1,8 +1,10 @@
 """Landed tables in a folder.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet`` (a
-file or a folder). ``TableFolder`` reads them as batch or streaming DataFrames with
-their declared schemas, so every job names tables, never paths.
+file or a folder) or, as in a lake's ``data`` folder, just ``<table>``. ``TableFolder``
+reads them as batch or streaming DataFrames with their declared schemas, so every job
+names tables, never paths. A folder written by a streaming sink is read as a folder,
+through the sink's commit log.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetry_lake import fs
 from telemetry_lake.feeds import FRAME_SCHEMA, ROUTES_SCHEMA, feed
 
 
@@ -21,7 +24,11 @@ class TableFolder:
     suffix: str = ".parquet"
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}{self.suffix}"
+        root = self.root.rstrip("/")
+        named = f"{root}/{name}{self.suffix}"
+        if self.suffix and not fs.exists(self.spark, named) and fs.exists(self.spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+        return named
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -29,7 +36,8 @@ class TableFolder:
     def glob(self, name: str) -> str:
         """The table as a one-name brace glob, which a file stream accepts for a
         single file as well as for a folder of part files."""
-        return f"{self.root.rstrip('/')}/{{{name}{self.suffix}}}"
+        root, _, leaf = self.path(name).rpartition("/")
+        return f"{root}/{{{leaf}}}"
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a file stream with its declared schema."""

@@ -107,3 +107,17 @@ def test_register_lake_ignores_copies_and_logs(spark, scratch):
     again = {r.table_name: (r.n_rows, r.n_columns) for r in register_lake(spark, lake.root).collect()}
     assert first == again == {"vehicle_data": (3, 10), "gps_data": (3, 6)}
     assert spark.table("vehicle_data").count() == 3
+
+
+def test_jobs_run_over_a_landed_lake(spark, scratch):
+    from telemetry_lake.plans import analytics, quality
+    from .conftest import tables_dir
+    d = tables_dir("sf0.001")
+    lake = LakeLayout(f"{scratch}/lake")
+    ingest_once(spark, MessageSource(path=f"{d}/{{feed_messages.parquet}}"), lake, FEEDS)
+    # The lake's data folder is a table folder: every job runs over it unchanged.
+    fresh = {r.table_name: r.n_rows for r in quality.lake_freshness(spark, f"{lake.root}/data").collect()}
+    frames = spark.read.parquet(f"{d}/feed_messages.parquet")
+    want = {r.topic: r["count"] for r in frames.groupBy("topic").count().collect()}
+    assert fresh == want
+    assert analytics.conditions_summary(spark, f"{lake.root}/data").count() >= 0
