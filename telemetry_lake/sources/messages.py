@@ -65,15 +65,26 @@ def _topic_filter(topics: list[str]):
     return F.col("topic").isin(*topics)
 
 
+def as_frames(messages: DataFrame) -> DataFrame:
+    """Messages padded to the message-frame columns, in frame order. Columns a broker
+    assigns (partition, offset, broker time) are NULL until one does."""
+    cols = []
+    for f in FRAME_SCHEMA.fields:
+        cols.append(F.col(f.name).cast(f.dataType) if f.name in messages.columns
+                    else F.lit(None).cast(f.dataType).alias(f.name))
+    return messages.select(*cols)
+
+
 def write_messages(messages: DataFrame, path: str | None = None, brokers: str | None = None) -> None:
     """Publish (topic, key, value) messages: to the broker when one is given, else as
-    Parquet frame files at ``path``."""
+    Parquet files with the message-frame columns at ``path``."""
     if brokers:
-        messages.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+        messages.select("topic", "key", "value").write.format("kafka") \
+                .option("kafka.bootstrap.servers", brokers).save()
         return
     if not path:
         raise ValueError("give a broker list or a path for the messages")
-    messages.write.mode("errorifexists").parquet(path)
+    as_frames(messages).write.mode("errorifexists").parquet(path)
 
 
 def stream_messages(messages: DataFrame, checkpoint: str, path: str | None = None, brokers: str | None = None,
@@ -82,11 +93,12 @@ def stream_messages(messages: DataFrame, checkpoint: str, path: str | None = Non
     when one is given, else appended as Parquet frame files at ``path``. Returns the
     started StreamingQuery; its checkpoint makes a restart resume without repeats
     (the file sink) or with at-least-once delivery (a broker)."""
-    writer = messages.writeStream.option("checkpointLocation", checkpoint)
     if brokers:
-        writer = writer.format("kafka").option("kafka.bootstrap.servers", brokers)
+        writer = (messages.select("topic", "key", "value").writeStream.option("checkpointLocation", checkpoint)
+                          .format("kafka").option("kafka.bootstrap.servers", brokers))
     elif path:
-        writer = writer.format("parquet").option("path", path).outputMode("append")
+        writer = (as_frames(messages).writeStream.option("checkpointLocation", checkpoint)
+                                     .format("parquet").option("path", path).outputMode("append"))
     else:
         raise ValueError("give a broker list or a path for the messages")
     if trigger:

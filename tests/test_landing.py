@@ -121,3 +121,27 @@ def test_jobs_run_over_a_landed_lake(spark, scratch):
     want = {r.topic: r["count"] for r in frames.groupBy("topic").count().collect()}
     assert fresh == want
     assert analytics.conditions_summary(spark, f"{lake.root}/data").count() >= 0
+
+
+def test_published_messages_land_back_as_rows(spark, scratch):
+    from functools import reduce
+
+    from telemetry_lake.functions.positions import parse_position
+    from telemetry_lake.operators.wire import encode_records
+    from telemetry_lake.sources.messages import write_messages
+
+    from .conftest import tables_dir
+    d = tables_dir("odd")
+    msgs = reduce(lambda a, b: a.unionByName(b),
+                  [encode_records(spark.read.parquet(f"{d}/{f.topic}.parquet"), f) for f in FEEDS])
+    write_messages(msgs, f"{scratch}/outbox")
+    lake = LakeLayout(f"{scratch}/lake")
+    ingest_once(spark, MessageSource(path=f"{scratch}/outbox"), lake, FEEDS)
+    for f in FEEDS:
+        want = spark.read.parquet(f"{d}/{f.topic}.parquet")
+        back = read_landed(spark, lake, f)
+        if "location" in f.columns:
+            pos = parse_position(F.col("location"))
+            norm = F.when(pos.latitude.isNotNull(), F.to_json(F.array(pos.latitude, pos.longitude)))
+            want, back = want.withColumn("location", norm), back.withColumn("location", norm)
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, f.topic
