@@ -45,13 +45,22 @@ def discover_tables(spark: SparkSession, root: str) -> list[tuple[str, str]]:
             if not name.startswith(("_", "."))]
 
 
-def register_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Register each data sub-folder as a temporary view named after it and report
-    (table_name, n_rows, n_columns). Re-running replaces the views, never doubles them."""
+def register_lake(spark: SparkSession, root: str, as_tables: bool = False, database: str | None = None) -> DataFrame:
+    """Register each data sub-folder under its name and report (table_name, n_rows,
+    n_columns). By default the names are temporary views; with ``as_tables`` they are
+    external catalog tables over the folders (``CREATE TABLE IF NOT EXISTS ... USING
+    parquet LOCATION``), optionally in ``database``. Re-running registers nothing twice.
+    Either way the folders are read through the sink's commit log."""
     parts = []
     for name, path in discover_tables(spark, root):
-        df = spark.read.parquet(path)
-        df.createOrReplaceTempView(name)
+        if as_tables:
+            qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+            location = path.replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+            df = spark.table(qualified)
+        else:
+            df = spark.read.parquet(path)
+            df.createOrReplaceTempView(name)
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"))
                        .select(F.lit(name).alias("table_name"), "n_rows",
                                F.lit(len(df.columns)).cast("int").alias("n_columns")))

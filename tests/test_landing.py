@@ -145,3 +145,15 @@ def test_published_messages_land_back_as_rows(spark, scratch):
             norm = F.when(pos.latitude.isNotNull(), F.to_json(F.array(pos.latitude, pos.longitude)))
             want, back = want.withColumn("location", norm), back.withColumn("location", norm)
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, f.topic
+
+
+def test_register_lake_as_catalog_tables(spark, scratch):
+    inbox, lake = f"{scratch}/inbox", LakeLayout(f"{scratch}/lake")
+    write_frames(spark, f"{inbox}/w", "weather_data", [0, 1])
+    ingest_once(spark, MessageSource(path=f"{inbox}/*"), lake, [feed("weather")])
+    db = "lake_" + os.path.basename(scratch).replace("-", "_").lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    first = register_lake(spark, lake.root, as_tables=True, database=db).collect()
+    again = register_lake(spark, lake.root, as_tables=True, database=db).collect()
+    assert [(r.table_name, r.n_rows) for r in first] == [(r.table_name, r.n_rows) for r in again] == [("weather_data", 2)]
+    assert spark.table(f"{db}.weather_data").count() == 2
