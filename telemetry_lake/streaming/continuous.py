@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetry_lake.feeds import EVENT_TIME, WATERMARK_DELAY
 from telemetry_lake.operators.dedupe import TICK_KEY
 from telemetry_lake.operators.incidents import active_alerts
-from telemetry_lake.operators.state import DeviceStateTable, POSITIONS, latest_positions
+from telemetry_lake.operators.state import POSITIONS, DeviceStateTable, IncidentTable, latest_positions
 from telemetry_lake.operators.ticks import FEED_ORDER
 
 DAY = "1 day"
@@ -150,3 +150,45 @@ def update_device_positions(spark: SparkSession, vehicle: DataFrame, state_root:
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def update_incident_table(spark: SparkSession, emergency: DataFrame, table_root: str, checkpoint: str,
+                          name: str = "incident_table", trigger: Mapping | None = None) -> StreamingQuery:
+    """Merge each micro-batch of emergency reports into the incident table. Merges are
+    idempotent, so a micro-batch replayed after a failure changes nothing."""
+    table = IncidentTable(spark, table_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            table.merge(batch)
+
+    writer = (watermarked(emergency).writeStream.queryName(name).option("checkpointLocation", checkpoint)
+                                    .foreachBatch(merge))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def update_device_state(spark: SparkSession, vehicle: DataFrame, weather: DataFrame, table_root: str,
+                        checkpoint: str, name: str = "device_state", trigger: Mapping | None = None) -> StreamingQuery:
+    """Merge vehicle and weather micro-batches into the device-state table. Both feeds
+    travel in one query (a tagged union), so every batch is one merge and the table
+    has a single writer."""
+    table = DeviceStateTable(spark, table_root)
+    v = watermarked(vehicle).select(F.lit("vehicle").alias("_feed"), "id", "deviceId", "timestamp", "location",
+                                    "speed", F.lit(None).cast("string").alias("weatherCondition"),
+                                    F.lit(None).cast("double").alias("temperature"))
+    w = watermarked(weather).select(F.lit("weather").alias("_feed"), "id", "deviceId", "timestamp",
+                                    F.lit(None).cast("string").alias("location"), F.lit(None).cast("double").alias("speed"),
+                                    "weatherCondition", "temperature")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            table.merge(vehicle=batch.where(F.col("_feed") == "vehicle"),
+                        weather=batch.where(F.col("_feed") == "weather"))
+
+    writer = (v.unionByName(w).writeStream.queryName(name).option("checkpointLocation", checkpoint)
+                               .foreachBatch(merge))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

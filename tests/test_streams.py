@@ -85,3 +85,30 @@ def test_heartbeats_never_reach_the_output(spark, scratch):
     out = run_to_table(spark, cont.dedupe_stream(stream), "once", f"{scratch}/job")
     assert [r.id for r in out.collect()] == ["v1"]
     assert out.where(F.col("id").isNull()).count() == 0
+
+
+def test_streamed_state_tables_equal_batch_merges(spark, scratch):
+    from telemetry_lake.operators.state import IncidentTable
+    from telemetry_lake.plans import state as state_jobs
+
+    from .compare import assert_same_rows, spark_rows
+    from .conftest import tables_dir
+    d = tables_dir("odd")
+    for t in ("emergency_data", "vehicle_data", "weather_data"):
+        # Two files per table, so the streams see more than one micro-batch.
+        df = spark.read.parquet(f"{d}/{t}.parquet")
+        df.where(F.col("id") < "8").write.parquet(f"{scratch}/{t}/a")
+        df.where(~(F.col("id") < "8")).write.parquet(f"{scratch}/{t}/b")
+
+    def stream(t):
+        return (spark.readStream.schema(feed(t.split("_")[0]).landed_schema()).option("maxFilesPerTrigger", 1)
+                     .parquet(f"{scratch}/{t}/*"))
+
+    cont.update_incident_table(spark, stream("emergency_data"), f"{scratch}/inc", f"{scratch}/ck1",
+                               trigger=ONE_SHOT).awaitTermination()
+    want = state_jobs.incident_state_upsert(spark, d, f"{scratch}/inc_batch")
+    assert_same_rows(spark_rows(IncidentTable(spark, f"{scratch}/inc").read()), spark_rows(want), want.columns)
+    cont.update_device_state(spark, stream("vehicle_data"), stream("weather_data"), f"{scratch}/dev",
+                             f"{scratch}/ck2", trigger=ONE_SHOT).awaitTermination()
+    want = state_jobs.device_state_upsert(spark, d, f"{scratch}/dev_batch")
+    assert_same_rows(spark_rows(DeviceStateTable(spark, f"{scratch}/dev").read()), spark_rows(want), want.columns)
