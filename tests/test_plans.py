@@ -87,3 +87,12 @@ def test_command_line_lists_and_runs_jobs(spark, capsys, scratch):
     assert {"conditions_summary", "trip_sessions", "feed_audit", "land_vehicle_feed"} <= set(names)
     assert main(["job", "camera_coverage", tables_dir("sf0.001"), "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_command_line_ingests_once(spark, scratch):
+    from telemetry_lake.__main__ import main
+    frames = f"{tables_dir('sf0.001')}/{{feed_messages.parquet}}"
+    assert main(["ingest", "--lake", f"{scratch}/lake", "--frames", frames, "--once"]) == 0
+    landed = sum(spark.read.parquet(f"{scratch}/lake/data/{t}").count()
+                 for t in ("vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"))
+    assert landed == spark.read.parquet(f"{tables_dir('sf0.001')}/feed_messages.parquet").count()
