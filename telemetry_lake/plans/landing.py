@@ -19,6 +19,8 @@ def _source(spark: SparkSession, tables_dir: str) -> MessageSource:
 
 
 def land_one(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Land one topic of the folder's message frames into a fresh lake, draining the
+    input once, and return the landed table read through the sink's commit log."""
     f = feed(topic)
     lake = LakeLayout(new_work_dir(spark, "lake"))
     drain({f.topic: land_feed(spark, _source(spark, tables_dir), f, lake, ONE_SHOT)})
