@@ -113,3 +113,17 @@ def test_report_editions_supersede_without_deleting(spark, scratch):
     rows = sorted(read_csv_report(spark, a, first.schema).collect(), key=lambda r: r.n_ticks)
     assert [(r.weatherCondition, r.avg_speed) for r in rows] == [(None, 24.850344123456789), ("", None), (" Cloudy", 1 / 3)]
     assert read_csv_report(spark, b, second.schema).first().weatherCondition == "Rain\t"
+
+
+def test_day_and_hour_jobs_ignore_the_session_zone(spark):
+    from telemetry_lake.plans import areas, quality, tracks, wire
+    jobs = [areas.incident_counts, areas.hourly_weather_profile, areas.air_quality_daily, tracks.device_daily_activity,
+            quality.approx_device_counts, wire.hourly_message_volume]
+    d = tables_dir("sf0.001")
+    utc = {job.__name__: sorted(map(tuple, job(spark, d).collect()), key=str) for job in jobs}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for job in jobs:
+            assert sorted(map(tuple, job(spark, d).collect()), key=str) == utc[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
