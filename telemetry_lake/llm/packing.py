@@ -145,8 +145,8 @@ class _Plan:
             count -= take
 
 
-def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups: int = 128,
-                 small: int = 96) -> pd.DataFrame:
+def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups: int = 256,
+                 small: int = 450) -> pd.DataFrame:
     """Where pieces of each length go: `count` pieces of `length` from number `rank` on go
     to consecutive sequences from `sequence` on, `offset` tokens from their start."""
     plan = _Plan(capacity)
