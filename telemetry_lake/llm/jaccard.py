@@ -11,8 +11,10 @@ more. No similar pair is missed and no pair is taken on an estimate:
 * **Stars first.** Every document is compared with the smallest id it meets, which links
   most groups whole, in as many comparisons as there are documents.
 * **Bitmaps.** Where documents of a tile are still in different components, all their
-  pairs are held against an upper bound: each bit that only one bitmap has stands for a
-  shingle that the other set lacks. Large tiles are dealt out block by block.
+  pairs are held against an upper bound. A bit tells whether an odd number of shingles
+  fall on it, so each bit that differs stands for a shingle that only one set has; that
+  holds its worth in sets much larger than the bitmap. Large tiles are dealt out block by
+  block.
 * **Exact sets.** Only pairs within the bound are compared shingle by shingle.
 
 Shingles are 52-bit hashes. Documents with equal sets link without any comparison.
@@ -111,8 +113,8 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
             flat, offsets = flat_bytes(batch.column("text"))
             for a, b in blocks(offsets, 1 << 20, 2048):
                 values, sizes = shingle_sets(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
-                bits = np.zeros((b - a, BITMAP_BITS), bool)
-                bits[np.repeat(np.arange(b - a), sizes), (values >> np.uint64(VALUE_BITS - 10)).astype(np.int64)] = True
+                cell = np.repeat(np.arange(b - a), sizes) * BITMAP_BITS + (values % np.uint64(BITMAP_BITS)).astype(np.int64)
+                bits = (np.bincount(cell, minlength=(b - a) * BITMAP_BITS) % 2 == 1).reshape(-1, BITMAP_BITS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node")[a:b], pa.array([x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])], pa.binary()),
                      pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())], ["node", "shingles", "bitmap"])
@@ -147,9 +149,8 @@ def _bounded_pairs(tiles: DataFrame, percent: int) -> DataFrame:
         found = []
         for i in range(len(node) - 1):
             j = np.searchsorted(component, component[i], "right")
-            lacking = np.bitwise_count(bits[i] & ~bits[j:]).sum(1, dtype=np.int64)
-            extra = np.bitwise_count(bits[j:] & ~bits[i]).sum(1, dtype=np.int64)
-            both = np.minimum(size[i] - lacking, size[j:] - extra)
+            differ = np.bitwise_count(bits[i] ^ bits[j:]).sum(1, dtype=np.int64)
+            both = (size[i] + size[j:] - differ) // 2
             near = j + np.flatnonzero(100 * both >= percent * (size[i] + size[j:] - both))
             found.append(np.stack([np.full(len(near), node[i]), node[near]], 1))
         return np.concatenate([np.zeros((0, 2), np.int64), *found])

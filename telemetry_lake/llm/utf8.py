@@ -14,7 +14,9 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     values in them. A null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if not pa.types.is_large_binary(column.type):
+        column = column.cast(pa.large_string()).cast(pa.large_binary())
+    column = pc.fill_null(column, b"")
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] \
         if len(column) else np.zeros(1, np.int64)
