@@ -23,7 +23,7 @@ from telemetry_lake.llm.decontamination import benchmark_matches
 from telemetry_lake.llm.jaccard import link_similar
 from telemetry_lake.llm.language import fit_language_model, identify_language
 from telemetry_lake.llm.packing import pack_documents
-from telemetry_lake.llm.repeats import cut_repeats, valid_text
+from telemetry_lake.llm.repeats import cut_repeats
 from telemetry_lake.llm.storage import written
 from telemetry_lake.sources.tables import TableFolder
 
@@ -44,8 +44,8 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings of 400 bytes that also start elsewhere. A document of which
     nothing is left goes; `n_chars` follows the text."""
-    cut = cut_repeats(docs)
-    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(valid_text("cut.kept"))
+    cut = cut_repeats(docs, as_text=True)
+    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept"))
     kept = cut.where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes").withColumn("text", text).drop("cut")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

@@ -32,7 +32,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from telemetry_lake.llm.shingles import range_hashes
 from telemetry_lake.llm.utf8 import flat_bytes
@@ -146,7 +145,7 @@ def _blocks(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
                                              ["_id", "_hash", "first", "starts", "place", "content", "bytes"])
 
     spans = runs.groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "starts", "anchor")).alias("runs"))
-    return documents.select("_id", "_hash", "text").dropDuplicates(["_id", "_hash"]).join(spans, ["_id", "_hash"]).mapInArrow(
+    return documents.select("_id", "_hash", "text").join(spans, ["_id", "_hash"]).mapInArrow(
         work, "_id long, _hash int, first int, starts int, place binary, content binary, bytes binary")
 
 
@@ -232,13 +231,14 @@ def _edge_repeats(blocks: DataFrame, length: int) -> DataFrame:
         work, "_id long, _hash int, first int, starts int")
 
 
-def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """Add `cut` to `documents` (doc_id, text): a struct of the kept bytes, n_bytes,
     n_removed and n_spans, the number of maximal removed runs.
 
     Null texts count as empty and stay so, texts under `length` bytes can only stay whole.
     Of equal texts each is a repeat of the other, so both lose all that such strings cover.
-    Cuts are made at bytes and may part a character; see `valid_text`."""
+    Cuts are made at bytes and may part a character; `as_text` gives a string without
+    characters of which only a part is left."""
     keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.hash("text")})
     runs = _judged(_runs(keyed, length)).checkpoint()
     blocks = _judged(_blocks(runs.where("open"), keyed, length))
@@ -248,7 +248,7 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
              .unionByName(_edge_repeats(blocks.where("open"), length))
              .groupBy("_id", "_hash").agg(F.collect_list("first").alias("_first"), F.collect_list("starts").alias("_starts")))
 
-    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, firsts: pa.Array, starts: pa.Array) -> pa.Array:
         flat, offsets = flat_bytes(texts)
         kept, removed, n_spans = [], [], []
@@ -265,20 +265,16 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             else:
                 n_spans.append(0)
                 removed.append(0)
-            kept.append(text.tobytes())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
+            kept.append(text.tobytes().decode(errors="ignore") if as_text else text.tobytes())
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
                                            pa.array(n_spans, pa.int64())], ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (keyed.join(spans, ["_id", "_hash"], "left").withColumn("cut", cut("text", "_first", "_starts"))
+    # Not deterministic by name only: it keeps the planner from running the function once for each use.
+    return (keyed.join(spans, ["_id", "_hash"], "left")
+            .withColumn("cut", cut.asNondeterministic()("text", "_first", "_starts"))
             .drop("_id", "_hash", "_first", "_starts"))
 
 
-@F.arrow_udf(T.StringType())
-def valid_text(data: pa.Array) -> pa.Array:
-    """Bytes as text, without characters of which a cut left only a part."""
-    return pa.array([None if x is None else x.decode(errors="ignore") for x in data.to_pylist()], pa.string())
-
-
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the removal of repeated 400-byte strings leaves of every document: doc_id,
     n_bytes, n_removed, n_spans, kept_sha256."""
