@@ -4,7 +4,7 @@ Every byte covered by a string of `length` bytes that also starts anywhere else
 Whole texts are covered, and strings are judged on the input. Three steps narrow the text
 down without losing a repeat, and a merged Burrows-Wheeler transform decides the rest:
 
-1. **Runs.** Each string of `length` bytes has an anchor, its 24-byte substring of the
+1. **Runs.** Each string of `length` bytes has an anchor, its 64-byte substring of the
    least hash. Strings next to each other mostly share it, so a text is a chain of runs,
    and equal strings lie at the same distance from equal anchors. Runs whose anchor
    stands nowhere else hold no repeat; runs that are equal as a whole are all repeats.
@@ -37,7 +37,8 @@ from telemetry_lake.llm.shingles import range_hashes
 from telemetry_lake.llm.utf8 import flat_bytes
 from telemetry_lake.sources.tables import TableFolder
 
-ANCHOR_BYTES = 24
+#: Long enough that common phrases alone make no anchor stand twice.
+ANCHOR_BYTES = 64
 STARTS = 8
 SYMBOLS = 8
 SHARD_STRINGS = 4096
