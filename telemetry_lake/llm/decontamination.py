@@ -88,7 +88,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: i
     # For each document at most as many hashes as the benchmark has.
     wanted = written(common.join(suspects, ["doc_id", "item_id"]).groupBy("doc_id").agg(F.collect_set("hash").alias("_wanted")))
 
-    theirs = (_windows(documents.select("doc_id", "text").join(wanted, "doc_id"), "doc_id", "_wanted")
+    # The ids come first and alone: a small table that leaves few texts to join with their hashes.
+    few = documents.select("doc_id", "text").join(written(wanted.select("doc_id")), "doc_id", "left_semi")
+    theirs = (_windows(few.join(wanted, "doc_id"), "doc_id", "_wanted")
               .select("doc_id", "hash", F.col("position").alias("_at"), F.col("values").alias("_theirs")))
     pairs = F.transform(F.arrays_zip("values", "_theirs"), lambda p: F.struct(p["values"].alias("a"), p["_theirs"].alias("b")))
     aligned = (theirs.join(items, "hash").join(suspects, ["doc_id", "item_id"])
