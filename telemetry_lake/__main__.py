@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         source = MessageSource(path=args.frames, brokers=args.brokers)
         queries = start_ingest(spark, source, LakeLayout(args.lake), FEEDS, ONE_SHOT if args.once else None,
                                with_quarantine=args.quarantine)
-        drain(queries) if args.once else supervise(spark, queries)
+        drain(queries) if args.once else supervise(queries)
         return 0
     fn = _jobs().get(args.name)
     if fn is None:

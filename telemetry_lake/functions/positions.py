@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_lake.functions.json_text import single_json
+
 # Standard JSON only: unquoted NaN or Infinity is not a number here.
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
 def parse_position(location: Column | str) -> Column:
     """Struct ``(latitude, longitude)`` of doubles; both NULL unless the text is valid."""
-    arr = F.from_json(F.col(location) if isinstance(location, str) else location,
-                      "array<double>", _JSON_OPTIONS)
+    text = F.col(location) if isinstance(location, str) else location
+    arr = F.from_json(single_json(text), "array<double>", _JSON_OPTIONS)
     lat = F.try_element_at(arr, F.lit(1))
     lon = F.try_element_at(arr, F.lit(2))
     ok = (F.size(arr) == 2) & lat.isNotNull() & lon.isNotNull()

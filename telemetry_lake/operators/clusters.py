@@ -34,7 +34,7 @@ def _cell_id(lat: Column, lon: Column) -> Column:
 
 def incident_reports(emergency: DataFrame, cells_per_degree: int = 10, dedupe: bool = True) -> DataFrame:
     e = emergency.where(F.col("incidentId").isNotNull() & F.col("type").isNotNull() & (F.col("type") != "None"))
-    e = dedupe_by_id(e) if dedupe else e
+    e = dedupe_by_id(e, "incidentId", "timestamp", "location") if dedupe else e
     e = with_position(e).where(F.col("latitude").isNotNull())
     return e.select("incidentId", "timestamp", "latitude", "longitude",
                     grid_cell(F.col("latitude"), cells_per_degree).alias("cell_lat"),

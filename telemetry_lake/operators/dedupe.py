@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 TICK_KEY = ("deviceId", "timestamp")
 
 
-def dedupe_by_id(df: DataFrame) -> DataFrame:
-    """One row per distinct ``id``; rows of different ids are never merged.
+def dedupe_by_id(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct ``id`` with ``columns`` (all when none is named); rows of
+    different ids are never merged. Name the columns in use: others are then neither
+    read nor shuffled.
 
     Copies are equal in every column, so dropping whole-row duplicates is the same as
     keeping one row per id, and it stays a hash aggregate with map-side combine
     (keeping "the first" of each other column per id would force a sort-based
     aggregate for text columns).
     """
-    return df.distinct()
+    return (df.select("id", *columns) if columns else df).distinct()
 
 
 def dedupe_on_tick_key(df: DataFrame, id_col: str = "id") -> DataFrame:

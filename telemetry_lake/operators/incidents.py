@@ -26,7 +26,8 @@ def resolved() -> Column:
 
 def incident_counts(emergency: DataFrame) -> DataFrame:
     """Per UTC day and incident type: reports, active, resolved, distinct incidents."""
-    e = dedupe_by_id(emergency).where(F.col("timestamp").isNotNull() & real_incident())
+    e = dedupe_by_id(emergency.where(F.col("timestamp").isNotNull() & real_incident()),
+                     "timestamp", "type", "status", "incidentId")
     return (e.groupBy(utc_day_start(F.col("timestamp")).alias("window_start"), "type")
              .agg(F.count(F.lit(1)).alias("n_reports"),
                   F.count_if(active()).alias("n_active"),
@@ -47,7 +48,7 @@ def incident_duration(emergency: DataFrame) -> DataFrame:
     # the raw rows, so only the reports themselves are deduplicated (one shuffle).
     first = (emergency.where(keep & active()).groupBy("incidentId")
                       .agg(F.min("timestamp").alias("first_active")))
-    e = dedupe_by_id(emergency).where(keep)
+    e = dedupe_by_id(emergency.where(keep), "incidentId", "timestamp", "status")
     after = F.when(resolved() & (F.col("timestamp") >= F.col("first_active")), F.col("timestamp"))
     out = (e.join(first, "incidentId")
             .groupBy("incidentId")
@@ -62,7 +63,7 @@ def incident_hotspots(emergency: DataFrame, top: int = 10, cells_per_degree: int
     """The ``top`` map cells with the most distinct incidents, ranked; ties go to the
     lower cell_lat, then cell_lon. ``orderBy().limit()`` is a per-task top-k, never a
     global sort."""
-    e = with_position(dedupe_by_id(emergency).where(F.col("incidentId").isNotNull() & real_incident()))
+    e = with_position(dedupe_by_id(emergency.where(F.col("incidentId").isNotNull() & real_incident()), "incidentId", "location"))
     e = e.where(F.col("latitude").isNotNull())
     cells = (e.groupBy(grid_cell(F.col("latitude"), cells_per_degree).alias("cell_lat"),
                        grid_cell(F.col("longitude"), cells_per_degree).alias("cell_lon"))
@@ -88,7 +89,8 @@ def incidents_by_vehicle_type(emergency: DataFrame, routes: DataFrame) -> DataFr
     device is unregistered or has none) and incident type, with distinct incidents.
     The registry side is one row per device; adaptive execution broadcasts it when
     small."""
-    e = dedupe_by_id(emergency).where(active() & real_incident() & F.col("timestamp").isNotNull())
+    e = dedupe_by_id(emergency.where(active() & real_incident() & F.col("timestamp").isNotNull()),
+                     "deviceId", "timestamp", "type", "incidentId")
     r = routes.select("deviceId", "vehicleType")
     return (e.join(r, "deviceId", "left")
              .groupBy(utc_day_start(F.col("timestamp")).alias("window_start"), "vehicleType", "type")

@@ -53,7 +53,7 @@ def orphan_device_records(tables: Mapping[str, DataFrame], routes: DataFrame) ->
 def registry_mismatch(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     """Reported vehicle attributes that disagree with the registry (both non-NULL)."""
     fields = ("make", "model", "year", "fuelType")
-    v = dedupe_by_id(vehicle).select("id", "deviceId", *fields)
+    v = dedupe_by_id(vehicle, "deviceId", *fields)
     r = routes.select("deviceId", *[F.col(f).alias(f"reg_{f}") for f in fields])
     joined = v.join(r, "deviceId")
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("reported"),

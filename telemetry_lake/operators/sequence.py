@@ -2,13 +2,10 @@
 
 Step, trip and gap operators compare each record with the device's previous record
 in (timestamp, id) order. A plain ``Window.partitionBy('deviceId')`` sends a whole
-device to one task, and one busy device may hold a third of all rows. Here a device
-with more than ``rows_per_segment`` rows (default two million, or the session setting
-``telemetry_lake.rowsPerSegment``) is cut into time segments of equal length, the window runs per (device, segment), and each segment's first row
-takes its predecessor from a small per-segment summary (one row per segment).
-
-At modest sizes every device is a single segment and the plan is an ordinary
-window; the segment summary is then empty.
+device to one task, and one busy device may hold a third of all rows. Here every
+device is cut into fixed time segments (UTC days), the window runs per (device,
+segment), and each segment's first row takes its predecessor from a small table of
+the last rows of segments.
 """
 
 from __future__ import annotations
@@ -18,48 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SEGMENT = 2_000_000
-# Session setting that overrides ROWS_PER_SEGMENT for every sequence operator.
-ROWS_PER_SEGMENT_CONF = "telemetry_lake.rowsPerSegment"
+#: Length of a segment: a UTC day.
+SEGMENT_S = 86_400
 SEG = "_seg"
-_SPLIT = "_segmented"
-
-
-def rows_per_segment_of(df: DataFrame, given: int | None = None) -> int:
-    """The segment size: ``given``, else the session setting, else the default."""
-    if given:
-        return int(given)
-    return int(df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(ROWS_PER_SEGMENT)))
 
 
-def segment(df: DataFrame, key: str = "deviceId", ts: str = "timestamp",
-            rows_per_segment: int | None = None) -> DataFrame:
-    """Add the segment number ``_seg`` (0 for devices that fit one segment).
-
-    Segments are contiguous time ranges, so segment order is time order and rows
-    with equal timestamps share a segment. Only busy devices appear in the
-    statistics that are joined back: each has more than ``rows_per_segment`` rows, so
-    the table has at most (input rows / rows_per_segment) entries, small enough to
-    broadcast; the planner broadcasts it on its size estimate.
-    The statistics (one row per busy device) are checkpointed: every branch that
-    uses the segments reads them instead of scanning the input again.
-    """
+def segment(df: DataFrame, ts: str = "timestamp", segment_s: int | None = None) -> DataFrame:
+    """Add the segment number ``_seg``. Segments are contiguous time ranges, so segment
+    order is time order and rows with equal timestamps share a segment."""
     if SEG in df.columns:
         return df
-    rows_per_segment = rows_per_segment_of(df, rows_per_segment)
-    micros = F.unix_micros(F.col(ts))
-    busy = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-              .groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
-              .where(F.col("_n") > rows_per_segment)
-              .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_k"), "_lo", "_hi")
-              .checkpoint())
-    pos = (micros - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    seg = F.least(F.floor(pos * F.col("_k")), F.col("_k") - 1)
-    return (df.join(busy, key, "left")
-              .withColumn(SEG, F.coalesce(seg, F.lit(0)).cast("long"))
-              .withColumn(_SPLIT, F.col("_k").isNotNull())
-              .drop("_k", "_lo", "_hi"))
+    return df.withColumn(SEG, F.floor(F.unix_seconds(ts) / (segment_s or SEGMENT_S)))
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
@@ -68,7 +34,7 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
                   order: Sequence[str] = ("timestamp", "id"), dedupe_id: str | None = None,
-                  rows_per_segment: int | None = None) -> DataFrame:
+                  segment_s: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the key's previous row.
 
     Rows are ordered by ``order`` within ``key``; the key's first row gets NULLs.
@@ -77,16 +43,15 @@ def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
     saves a shuffle.
 
     The hand-over between segments (each segment's last row) is an aggregate over the
-    rows before the shuffle, pre-aggregated per task and limited to busy devices, so
-    the full data is shuffled once. Copies do not disturb it: they are equal.
+    rows before the shuffle, pre-aggregated per task, so the full data is
+    shuffled once. Copies do not disturb it: they are equal.
     """
-    seg = segment(df, key, order[0], rows_per_segment)
+    seg = segment(df, order[0], segment_s)
     rows = seg.repartition(key, SEG).distinct() if dedupe_id else seg
     w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
     lagged = rows.select("*", F.row_number().over(w).alias("_rn"),
                          *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
-    last = (seg.where(F.col(_SPLIT))
-               .groupBy(key, SEG)
+    last = (seg.groupBy(key, SEG)
                .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
     handover = last.select(key, SEG, F.lag("_last").over(Window.partitionBy(key).orderBy(SEG)).alias("_before"))
     out = lagged.join(handover, [key, SEG], "left")
@@ -98,21 +63,21 @@ def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
 
 def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "deviceId",
                        order: Sequence[str] = ("timestamp", "id"),
-                       rows_per_segment: int | None = None) -> DataFrame:
+                       segment_s: int | None = None) -> DataFrame:
     """Add ``out_col``: how many rows of the key up to and including this one have
     ``flag`` true, in ``order``. Earlier segments contribute their totals, taken from
     the same windowed rows (the flag may depend on window results). Adaptive
     execution does not reuse the rows' shuffle for these totals, so a busy input is
     shuffled twice here: use it on reduced tables (such as partial trips), not on
     raw records."""
-    seg = segment(df, key, order[0], rows_per_segment)
+    seg = segment(df, order[0], segment_s)
     ones = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
     w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
     counted = seg.select("*", F.row_number().over(w).alias("_rn"),
                          F.sum(ones).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out_col),
                          F.sum(ones).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
                           .alias("_in_seg"))
-    heads = counted.where((F.col("_rn") == 1) & F.col(_SPLIT)).select(key, SEG, "_in_seg")
+    heads = counted.where(F.col("_rn") == 1).select(key, SEG, "_in_seg")
     before = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     offsets = heads.select(key, SEG, F.sum("_in_seg").over(before).alias("_offset"))
     return (counted.join(offsets, [key, SEG], "left")
@@ -121,4 +86,4 @@ def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "devic
 
 
 def drop_segments(df: DataFrame) -> DataFrame:
-    return df.drop(SEG, _SPLIT)
+    return df.drop(SEG)

@@ -19,7 +19,7 @@ AQI_HAZARD = 300.0
 
 def weather_exposure(weather: DataFrame) -> DataFrame:
     """Per device: readings under each known condition (trimmed, any case) and other."""
-    w = dedupe_by_id(weather).where(F.col("deviceId").isNotNull())
+    w = dedupe_by_id(weather.where(F.col("deviceId").isNotNull()), "deviceId", "weatherCondition")
     norm = F.lower(F.regexp_replace(F.col("weatherCondition"), r"^\s+|\s+$", ""))
     counts = [F.count_if(norm == c.lower()).alias(f"n_{c.lower()}") for c in CONDITIONS]
     known = norm.isin(*[c.lower() for c in CONDITIONS])
@@ -30,8 +30,8 @@ def weather_exposure(weather: DataFrame) -> DataFrame:
 
 def air_quality_daily(weather: DataFrame) -> DataFrame:
     """Per one-degree cell and UTC date: readings, mean and top AQI, hazardous readings."""
-    w = with_position(dedupe_by_id(weather).where(F.col("timestamp").isNotNull()
-                                                  & F.col("airQualityIndex").isNotNull()))
+    w = with_position(dedupe_by_id(weather.where(F.col("timestamp").isNotNull() & F.col("airQualityIndex").isNotNull()),
+                                   "timestamp", "location", "airQualityIndex"))
     w = w.where(F.col("latitude").isNotNull())
     return (w.groupBy(grid_cell(F.col("latitude")).alias("cell_lat"), grid_cell(F.col("longitude")).alias("cell_lon"),
                       utc_date(F.col("timestamp")).alias("reading_date"))
@@ -43,7 +43,8 @@ def air_quality_daily(weather: DataFrame) -> DataFrame:
 
 def hourly_weather_profile(weather: DataFrame) -> DataFrame:
     """Mean weather measures per UTC hour of day and condition as landed."""
-    w = dedupe_by_id(weather).where(F.col("timestamp").isNotNull())
+    w = dedupe_by_id(weather.where(F.col("timestamp").isNotNull()), "timestamp", "weatherCondition", "temperature",
+                     "precipitation", "windSpeed", "humidity", "airQualityIndex")
     return (w.groupBy(utc_hour_of_day(F.col("timestamp")).alias("hour_of_day"), "weatherCondition")
              .agg(F.count(F.lit(1)).alias("n_readings"),
                   F.avg("temperature").alias("avg_temperature"),

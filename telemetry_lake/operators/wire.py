@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_lake.feeds import FEEDS, TOPICS, Feed
+from telemetry_lake.functions.json_text import single_json
 from telemetry_lake.functions.positions import parse_position
 from telemetry_lake.functions.timeparts import elapsed_seconds, utc_date, utc_hour_start
 
@@ -48,9 +49,10 @@ _SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.Int
 
 
 def payload_text(value: Column) -> Column:
-    """The value bytes as text; NULL when they are not valid UTF-8."""
+    """The value bytes as text; NULL unless they are valid UTF-8 and one JSON object with
+    nothing after it."""
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return single_json(F.when(F.is_valid_utf8(text), text))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -118,8 +120,8 @@ def payload_problem(value: Column) -> Column:
     return (F.when(value.isNull(), F.lit("null"))
              .when(~F.is_valid_utf8(text), F.lit("malformed"))
              .when(F.regexp_like(text, F.lit(r"^\s*$")), F.lit("empty"))
-             .when(F.json_object_keys(text).isNotNull(), F.lit(None))
-             .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+             .when(F.json_object_keys(single_json(text)).isNotNull(), F.lit(None))
+             .when(F.try_parse_json(single_json(text)).isNotNull(), F.lit("not_object"))
              .otherwise(F.lit("malformed")))
 
 
@@ -237,13 +239,13 @@ def feed_audit(frames: DataFrame) -> DataFrame:
         cond = F.col("topic") == f.topic
         rows_of = F.when(cond, F.array(*rows)) if rows_of is None else rows_of.when(cond, F.array(*rows))
     declared_rows = per_topic.select("topic", F.explode(rows_of).alias("r")).select("topic", "r.*")
-    # Undeclared keys (one more parse, for the key names): present when not JSON null.
-    keys = frames.select("topic", text.alias("_t")).select(
-        "topic", "_t", F.explode(F.array_distinct(F.json_object_keys("_t"))).alias("field"))
-    keys = keys.where(~F.array_contains(_declared_keys_by_topic()[F.col("topic")], F.col("field")))
-    value = F.expr("get_json_object(_t, concat('$[\\'', field, '\\']'))")
-    extra = (keys.groupBy("topic", "field")
-                 .agg(F.count_if(value.isNotNull()).alias("n_present"))
+    # Undeclared keys (one more parse, of all members): present when not JSON null.
+    members = F.map_entries(F.from_json(text, "map<string,string>", JSON_OPTIONS))
+    undeclared = F.filter(members, lambda m: ~F.array_contains(_declared_keys_by_topic()[F.col("topic")], m["key"]))
+    keys = frames.select("topic", F.array_distinct(F.transform(undeclared, lambda m: F.struct(
+        m["key"].alias("field"), m["value"].isNotNull().alias("present")))).alias("_keys"))
+    extra = (keys.select("topic", F.inline("_keys")).groupBy("topic", "field")
+                 .agg(F.count_if("present").alias("n_present"))
                  .select("topic", "field", F.lit(False).alias("declared"), "n_present",
                          F.lit(0).cast("long").alias("n_missing"), F.lit(0).cast("long").alias("n_mistyped")))
     return declared_rows.unionByName(extra)

@@ -42,9 +42,10 @@ def partition_by_event_date(df: DataFrame, path: str) -> None:
     """Rewrite a landed table under ``path`` partitioned by ``event_date``, the UTC date
     of its timestamp (NULL timestamps go to the NULL partition). Rows are range
     partitioned by (date, time) first, so a busy date is spread over many tasks while
-    each task writes to few date folders."""
-    dated = df.withColumn("event_date", utc_date(F.col("timestamp")))
-    dated.repartitionByRange("event_date", "timestamp").write.partitionBy("event_date").parquet(path)
+    each task writes to few date folders. Rows without a time are spread by the task that
+    read them."""
+    dated = df.withColumn("event_date", utc_date(F.col("timestamp"))).withColumn("_task", F.spark_partition_id())
+    dated.repartitionByRange("event_date", "timestamp", "_task").drop("_task").write.partitionBy("event_date").parquet(path)
 
 
 def partition_lake_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

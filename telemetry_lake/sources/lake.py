@@ -57,6 +57,7 @@ def register_lake(spark: SparkSession, root: str, as_tables: bool = False, datab
             qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
             location = path.replace("'", "\\'")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+            spark.catalog.refreshTable(qualified)  # an earlier registration remembers its files
             df = spark.table(qualified)
         else:
             df = spark.read.parquet(path)

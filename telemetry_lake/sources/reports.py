@@ -52,4 +52,5 @@ def latest_report(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL).csv(path)
+    # Texts may hold line breaks.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").option("nullValue", _READ_NULL).csv(path)

@@ -5,14 +5,14 @@ bounded: redeliveries are dropped with ``dropDuplicatesWithinWatermark``, joins
 match on the event time itself (so join state is evicted by the watermark), and
 day windows are emitted once, in append mode, when the watermark passes their end.
 
-Heartbeats: a row whose ``id`` is NULL carries only an event time. It advances its
-stream's watermark and is dropped right after, so a quiet feed (or the end of a
-backfill) can still close windows. Landed rows always have an id.
+Heartbeats: an input may have a boolean column ``heartbeat``. Rows in which it is true
+carry only an event time. They advance their stream's watermark and are dropped right
+after, so a quiet feed (or the end of a backfill) can still close windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +23,29 @@ from telemetry_lake.operators.dedupe import TICK_KEY
 from telemetry_lake.operators.incidents import active_alerts
 from telemetry_lake.operators.state import POSITIONS, DeviceStateTable, IncidentTable, latest_positions
 from telemetry_lake.operators.ticks import FEED_ORDER
+from telemetry_lake.streaming.landing import check_checkpoint
 
 DAY = "1 day"
+HEARTBEAT = "heartbeat"
 
 
 def watermarked(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Set the event-time watermark, then drop heartbeat rows (NULL id, timed).
+    """Set the event-time watermark, then drop heartbeat rows and their column.
 
     The optimizer moves a filter below the watermark unless it mentions the event
     time, and heartbeats must pass the watermark first; the predicate therefore names
-    the event time. (Rows without an id and without a time do not occur.)
+    the event time.
     """
-    not_heartbeat = F.col("id").isNotNull() | F.col(EVENT_TIME).isNull()
-    return stream.withWatermark(EVENT_TIME, delay).where(not_heartbeat)
+    timed = stream.withWatermark(EVENT_TIME, delay)
+    if HEARTBEAT not in stream.columns:
+        return timed
+    return timed.where(~F.coalesce(HEARTBEAT, F.lit(False)) | F.col(EVENT_TIME).isNull()).drop(HEARTBEAT)
 
 
 def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """First copy of each id; copies arriving within the watermark are dropped."""
-    return watermarked(stream).dropDuplicatesWithinWatermark(["id"])
+    """First copy of each record; copies arriving within the watermark are dropped.
+    Records without an id are told apart by their device and time."""
+    return watermarked(stream).dropDuplicatesWithinWatermark(["id", *TICK_KEY])
 
 
 # Columns each feed contributes to a streamed tick.
@@ -126,7 +131,9 @@ def latest_position_updates(vehicle: DataFrame) -> DataFrame:
 
 def append_to_table(df: DataFrame, output: str, checkpoint: str, name: str,
                     trigger: Mapping | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder with a checkpoint; a restart adds no rows."""
+    """Append a stream to a Parquet folder with a checkpoint; a restart adds no rows. A new
+    checkpoint over a folder that holds data is refused: its first batches would be lost."""
+    check_checkpoint(df.sparkSession, output, checkpoint)
     writer = (df.writeStream.format("parquet").outputMode("append").queryName(name)
                 .option("checkpointLocation", checkpoint).option("path", output))
     if trigger:
@@ -134,6 +141,13 @@ def append_to_table(df: DataFrame, output: str, checkpoint: str, name: str,
     return writer.start()
 
 
+def merge_rows(batch: DataFrame, merge: Callable[[DataFrame], object]) -> None:
+    """Merge a micro-batch unless it is empty. It is computed once for both."""
+    rows = batch.checkpoint()
+    if not rows.isEmpty():
+        merge(rows)
+
+
 def update_device_positions(spark: SparkSession, vehicle: DataFrame, state_root: str, checkpoint: str,
                             name: str = "latest_positions", trigger: Mapping | None = None) -> StreamingQuery:
     """Keep the device-state table's positions current: each micro-batch's updated
@@ -142,8 +156,7 @@ def update_device_positions(spark: SparkSession, vehicle: DataFrame, state_root:
     table = DeviceStateTable(spark, state_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            table.merge(positions=batch.select(*POSITIONS.fieldNames()))
+        merge_rows(batch, lambda rows: table.merge(positions=rows.select(*POSITIONS.fieldNames())))
 
     writer = (latest_position_updates(vehicle).writeStream.outputMode("update").queryName(name)
                 .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -159,8 +172,7 @@ def update_incident_table(spark: SparkSession, emergency: DataFrame, table_root:
     table = IncidentTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            table.merge(batch)
+        merge_rows(batch, table.merge)
 
     writer = (watermarked(emergency).writeStream.queryName(name).option("checkpointLocation", checkpoint)
                                     .foreachBatch(merge))
@@ -183,9 +195,8 @@ def update_device_state(spark: SparkSession, vehicle: DataFrame, weather: DataFr
                                     "weatherCondition", "temperature")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            table.merge(vehicle=batch.where(F.col("_feed") == "vehicle"),
-                        weather=batch.where(F.col("_feed") == "weather"))
+        merge_rows(batch, lambda rows: table.merge(vehicle=rows.where(F.col("_feed") == "vehicle"),
+                                                   weather=rows.where(F.col("_feed") == "weather")))
 
     writer = (v.unionByName(w).writeStream.queryName(name).option("checkpointLocation", checkpoint)
                                .foreachBatch(merge))

@@ -13,10 +13,10 @@ skips batch numbers it already committed), so ``land_feed`` refuses that start.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,8 @@ from telemetry_lake.sources.lake import LakeLayout
 from telemetry_lake.sources.messages import MessageSource
 
 ONE_SHOT = {"availableNow": True}
+#: Seconds between looks at running queries.
+POLL_S = 0.2
 
 
 class LandingRefused(RuntimeError):
@@ -101,31 +103,33 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             q.stop()
 
 
-def supervise(spark: SparkSession, queries: Mapping[str, StreamingQuery], timeout_s: float | None = None) -> None:
-    """Run until stopped: block while the queries run. When any query ends, by
-    failure or by being stopped, stop the rest; re-raise a failure."""
-    spark.streams.resetTerminated()
-    try:
-        if timeout_s is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout_s)
-    finally:
-        failed = [q for q in queries.values() if not q.isActive and q.exception() is not None]
-        if failed or any(not q.isActive for q in queries.values()):
+def _wait(queries: Mapping[str, StreamingQuery], until: Callable[[Iterable[bool]], bool],
+          timeout_s: float | None = None) -> None:
+    """Block until ``until`` (``any`` or ``all``) of these queries ended; other queries of
+    the session don't count. If one fails, stop the others and raise its failure."""
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    while True:
+        ended = [not q.isActive for q in queries.values()]
+        failed = [q for q, e in zip(queries.values(), ended) if e and q.exception() is not None]
+        if failed:
             stop_all(queries.values())
-    if failed:
-        raise failed[0].exception()
+            raise failed[0].exception()
+        if until(ended) or deadline is not None and time.monotonic() >= deadline:
+            return
+        time.sleep(POLL_S)
+
+
+def supervise(queries: Mapping[str, StreamingQuery], timeout_s: float | None = None) -> None:
+    """Run until stopped: block while the queries run. When any of them ends, by failure
+    or by being stopped, stop the rest; re-raise a failure. After ``timeout_s`` they go on."""
+    _wait(queries, any, timeout_s)
+    if any(not q.isActive for q in queries.values()):
+        stop_all(queries.values())
 
 
 def drain(queries: Mapping[str, StreamingQuery]) -> None:
     """Wait for one-shot queries to finish; if one fails, stop the others and raise."""
-    try:
-        for q in queries.values():
-            q.awaitTermination()
-    except StreamingQueryException:
-        stop_all(queries.values())
-        raise
+    _wait(queries, all)
 
 
 def ingest_once(spark: SparkSession, source: MessageSource, lake: LakeLayout,

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,10 +91,40 @@ def test_failed_feed_stops_the_others(spark, scratch):
     bad = (src.stream(spark, ["gps_data"]).select(F.raise_error(F.lit("feed broke"))).writeStream.format("noop")
                .queryName("fails").option("checkpointLocation", f"{scratch}/ck2").start())
     with pytest.raises(StreamingQueryException):
-        supervise(spark, {"good": good, "bad": bad}, timeout_s=120)
+        supervise({"good": good, "bad": bad}, timeout_s=120)
     assert not good.isActive and not bad.isActive
 
 
+def _endless(spark, name, scratch):
+    return (spark.readStream.format("rate").load().writeStream.format("noop").queryName(name)
+                 .option("checkpointLocation", f"{scratch}/{name}").start())
+
+
+def _failed(spark, name, scratch):
+    query = (spark.readStream.format("rate").load().select(F.raise_error(F.lit("feed broke"))).writeStream.format("noop")
+                  .queryName(name).option("checkpointLocation", f"{scratch}/{name}").start())
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination(60)
+    return query
+
+
+@pytest.mark.parametrize("wait", [lambda q: supervise(q, timeout_s=60), drain])
+def test_a_feed_that_failed_before_the_wait_stops_the_others(spark, scratch, wait):
+    good, bad = _endless(spark, "good", scratch), _failed(spark, "bad", scratch)
+    with pytest.raises(StreamingQueryException):
+        wait({"good": good, "bad": bad})
+    assert not good.isActive
+
+
+def test_other_queries_of_the_session_do_not_end_the_ingest(spark, scratch):
+    ours, other = _endless(spark, "ours", scratch), _endless(spark, "other", scratch)
+    other.stop()
+    started = time.monotonic()
+    supervise({"ours": ours}, timeout_s=2)
+    assert time.monotonic() - started >= 2 and ours.isActive
+    ours.stop()
+
+
 def test_register_lake_ignores_copies_and_logs(spark, scratch):
     inbox, lake = f"{scratch}/inbox", LakeLayout(f"{scratch}/lake")
     for f in FEEDS[:2]:

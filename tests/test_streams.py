@@ -5,20 +5,26 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetry_lake.feeds import feed
 from telemetry_lake.operators.state import DeviceStateTable
 from telemetry_lake.plans.streams import run_to_table
 from telemetry_lake.streaming import continuous as cont
-from telemetry_lake.streaming.landing import ONE_SHOT
+from telemetry_lake.streaming.landing import ONE_SHOT, LandingRefused
 
 # Every row written by these tests is made up for the test.
 T0 = dt.datetime(2026, 3, 1, 8, 0)
 
 
+def _schema(label):
+    return feed(label).landed_schema().add(cont.HEARTBEAT, "boolean")
+
+
 def _write(spark, folder, label, rows):
-    spark.createDataFrame(rows, feed(label).landed_schema()).write.mode("append").parquet(folder)
+    rows = [r if len(r) == len(_schema(label)) else (*r, None) for r in rows]
+    spark.createDataFrame(rows, _schema(label)).write.mode("append").parquet(folder)
 
 
 def _emergency(i, minutes, type_="Fire", status="Active", incident="inc1"):
@@ -26,8 +32,7 @@ def _emergency(i, minutes, type_="Fire", status="Active", incident="inc1"):
 
 
 def _heartbeat(label, when):
-    cols = feed(label).landed_schema().fieldNames()
-    return tuple(when if c == "timestamp" else None for c in cols)
+    return tuple({"timestamp": when, cont.HEARTBEAT: True}.get(c) for c in _schema(label).fieldNames())
 
 
 def test_closed_days_are_emitted_once_and_restart_adds_nothing(spark, scratch):
@@ -38,7 +43,7 @@ def test_closed_days_are_emitted_once_and_restart_adds_nothing(spark, scratch):
     _write(spark, src, "emergency", [_heartbeat("emergency", T0 + dt.timedelta(days=30))])
 
     def stream():
-        return spark.readStream.schema(feed("emergency").landed_schema()).parquet(src)
+        return spark.readStream.schema(_schema("emergency")).parquet(src)
 
     first = run_to_table(spark, cont.incident_counts_stream(stream()), "counts", f"{scratch}/job").collect()
     again = run_to_table(spark, cont.incident_counts_stream(stream()), "counts", f"{scratch}/job").collect()
@@ -77,14 +82,25 @@ def test_dedupe_and_alerts_once_per_id(spark, scratch):
     assert sorted((a.id, a.vehicleType, a.latitude) for a in alerts) == [("e1", "private", 34.0), ("e4", "private", 34.0)]
 
 
-def test_heartbeats_never_reach_the_output(spark, scratch):
+def test_heartbeats_are_dropped_and_records_without_id_stay(spark, scratch):
     src = f"{scratch}/vehicle"
     _write(spark, src, "vehicle", [("v1", "d1", T0, None, 1.0, None, None, None, None, None),
+                                   (None, "d1", T0, None, 2.0, None, None, None, None, None),
+                                   (None, "d2", T0, None, 3.0, None, None, None, None, None),
                                    _heartbeat("vehicle", T0 + dt.timedelta(days=1))])
-    stream = spark.readStream.schema(feed("vehicle").landed_schema()).parquet(src)
+    stream = spark.readStream.schema(_schema("vehicle")).parquet(src)
     out = run_to_table(spark, cont.dedupe_stream(stream), "once", f"{scratch}/job")
-    assert [r.id for r in out.collect()] == ["v1"]
-    assert out.where(F.col("id").isNull()).count() == 0
+    assert sorted(r.speed for r in out.collect()) == [1.0, 2.0, 3.0]
+    assert out.columns == feed("vehicle").landed_schema().fieldNames()
+
+
+def test_a_new_checkpoint_over_old_output_is_refused(spark, scratch):
+    src = f"{scratch}/vehicle"
+    _write(spark, src, "vehicle", [("v1", "d1", T0, None, 1.0, None, None, None, None, None)])
+    stream = spark.readStream.schema(_schema("vehicle")).parquet(src)
+    cont.append_to_table(stream, f"{scratch}/out", f"{scratch}/ck1", "first", ONE_SHOT).awaitTermination()
+    with pytest.raises(LandingRefused):
+        cont.append_to_table(stream, f"{scratch}/out", f"{scratch}/ck2", "second", ONE_SHOT)
 
 
 def test_streamed_state_tables_equal_batch_merges(spark, scratch):

@@ -33,18 +33,18 @@ def routes(spark, rows):
                                        "dest_lon double, registered_at timestamp")
 
 
-@pytest.mark.parametrize("rows_per_segment", [1, 3, 50])
-def test_previous_row_does_not_depend_on_segments(spark, rows_per_segment):
+@pytest.mark.parametrize("segment_s", [600, 86_400])
+def test_previous_row_does_not_depend_on_segments(spark, segment_s):
     v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet").where("deviceId is not null and timestamp is not null")
     cols = ["id", "deviceId", "timestamp", "prev_timestamp", "prev_id"]
-    base = sequence.with_previous(v, ["timestamp", "id"], dedupe_id="id", rows_per_segment=10**9).select(*cols)
-    cut = sequence.with_previous(v, ["timestamp", "id"], dedupe_id="id", rows_per_segment=rows_per_segment).select(*cols)
+    base = sequence.with_previous(v, ["timestamp", "id"], dedupe_id="id", segment_s=10**9).select(*cols)
+    cut = sequence.with_previous(v, ["timestamp", "id"], dedupe_id="id", segment_s=segment_s).select(*cols)
     assert_same_rows(spark_rows(cut), spark_rows(base), cols)
 
 
 def test_previous_row_matches_pandas(spark):
     v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet").where("deviceId is not null and timestamp is not null")
-    got = sequence.with_previous(v, ["id"], dedupe_id="id", rows_per_segment=7).select("id", "prev_id")
+    got = sequence.with_previous(v, ["id"], dedupe_id="id", segment_s=500).select("id", "prev_id")
     pdf = v.select("id", "deviceId", "timestamp").dropDuplicates(["id"]).toPandas()
     pdf = pdf.sort_values(["deviceId", "timestamp", "id"])
     pdf["prev_id"] = pdf.groupby("deviceId")["id"].shift(1)
@@ -52,12 +52,12 @@ def test_previous_row_matches_pandas(spark):
     assert_same_rows(spark_rows(got), want, ["id", "prev_id"])
 
 
-@pytest.mark.parametrize("rows_per_segment", [2, 5])
-def test_running_count_does_not_depend_on_segments(spark, rows_per_segment):
+@pytest.mark.parametrize("segment_s", [600, 86_400])
+def test_running_count_does_not_depend_on_segments(spark, segment_s):
     v = spark.read.parquet(f"{tables_dir('sf0.01')}/vehicle_data.parquet").where("deviceId is not null and timestamp is not null")
     v = v.dropDuplicates(["id"]).withColumn("flag", F.col("speed") > 25)
-    base = sequence.with_running_count(v, "flag", "n", rows_per_segment=10**9).select("id", "n")
-    cut = sequence.with_running_count(v, "flag", "n", rows_per_segment=rows_per_segment).select("id", "n")
+    base = sequence.with_running_count(v, "flag", "n", segment_s=10**9).select("id", "n")
+    cut = sequence.with_running_count(v, "flag", "n", segment_s=segment_s).select("id", "n")
     assert_same_rows(spark_rows(cut), spark_rows(base), ["id", "n"])
 
 
@@ -112,20 +112,27 @@ def test_latest_position_ties_go_to_greater_id(spark):
     assert (r.id, r.latitude, r.longitude) == ("b", 3.0, 4.0)
 
 
-@pytest.mark.parametrize("rows_per_segment", [1, 4, 25])
-def test_track_jobs_do_not_depend_on_segments(spark, rows_per_segment):
+@pytest.mark.parametrize("segment_s", [900, 10**9])
+def test_track_jobs_do_not_depend_on_segments(spark, monkeypatch, segment_s):
     v = spark.read.parquet(f"{tables_dir('odd')}/vehicle_data.parquet")
     jobs = {"trips": tracks.trip_sessions, "summary": tracks.trip_summary, "daily": tracks.device_daily_activity,
             "gaps": tracks.tick_gaps, "implied": tracks.reported_vs_implied_speed,
             "stops": tracks.stationary_periods}
     base = {name: (job(v).columns, spark_rows(job(v))) for name, job in jobs.items()}
-    spark.conf.set(sequence.ROWS_PER_SEGMENT_CONF, str(rows_per_segment))
-    try:
-        for name, job in jobs.items():
-            cols, want = base[name]
-            assert_same_rows(spark_rows(job(v)), want, cols)
-    finally:
-        spark.conf.unset(sequence.ROWS_PER_SEGMENT_CONF)
+    monkeypatch.setattr(sequence, "SEGMENT_S", segment_s)
+    for name, job in jobs.items():
+        cols, want = base[name]
+        assert_same_rows(spark_rows(job(v)), want, cols)
+
+
+def test_a_wrong_clock_leaves_the_other_rows_spread(spark):
+    # Made-up rows: five days of one device, and one row stamped 1970.
+    rows = [(f"r{i}", "d", i * 43_200, None) for i in range(10)]
+    v = vehicle_rows(spark, [*rows, ("old", "d", -int((T0 - dt.datetime(1970, 1, 1)).total_seconds()), None)])
+    sizes = [r["count"] for r in sequence.segment(v).groupBy(sequence.SEG).count().collect()]
+    assert max(sizes) <= 2 and sum(sizes) == 11
+    got = {r.id: r.prev_id for r in sequence.with_previous(v, ["id"], dedupe_id="id").collect()}
+    assert got == {"old": None, "r0": "old", **{f"r{i}": f"r{i - 1}" for i in range(1, 10)}}
 
 
 def test_stationary_periods_on_made_up_stops(spark):

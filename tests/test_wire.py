@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetry_lake.feeds import FEEDS, FRAME_SCHEMA, feed
+from telemetry_lake.functions.positions import with_position
 from telemetry_lake.operators import wire
 
 from .conftest import tables_dir
@@ -203,3 +204,20 @@ def test_missing_ids_get_stable_record_keys(spark):
     df = with_record_ids(spark.createDataFrame(rows, "id string, deviceId string, timestamp timestamp"), "gps_data")
     ids = [r.id for r in df.collect()]
     assert ids[0] == "keep" and ids[1] == ids[2] and len(ids[1]) == 36 and ids[3] is None
+
+
+def test_text_after_a_json_value_makes_it_malformed(spark):
+    # Made-up broken payloads: one whole object, then text or a second object after one.
+    values = ['{"id":"x"} ', '{"id":"x"} junk', '{"id":"x"}{"id":"y"}', '{"a":1}] x', '[1] x', '{"a":1},{"b":2}]', '[1]']
+    sent = frames(spark, "gps_data", values)
+    assert [r.id for r in wire.decode_records(sent, feed("gps"), keep=["offset"]).orderBy("offset").collect()] == ["x"] + [None] * 6
+    reasons = {r.offset: r.reason for r in wire.quarantine(sent).collect()}
+    assert reasons == {1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "not_object"}
+    places = spark.createDataFrame([("[1.0,2.0]",), ("[1.0,2.0] x",), ("[1.0,2.0][3.0]",)], "location string")
+    assert [r.latitude for r in with_position(places).collect()] == [1.0, None, None]
+
+
+def test_audit_counts_undeclared_keys_of_any_spelling(spark):
+    sent = frames(spark, "gps_data", ["""{"id":"x","it's":1,"*":{"a":2},"none":null}"""])
+    found = {r.field: r.n_present for r in wire.feed_audit(sent).where("not declared").collect()}
+    assert found == {"it's": 1, "*": 1, "none": 0}
