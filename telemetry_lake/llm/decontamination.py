@@ -51,18 +51,20 @@ def _hashes(text: Column) -> Column:
                                             lambda i: F.xxhash64(F.slice(words, i, WORDS)))))[0]
 
 
-def _windows(texts: DataFrame, key: str, wanted: str | None = None) -> DataFrame:
-    """Windows with the values behind their placeholders: key, position, hash, values,
-    literals (other words). `wanted` names a column with the only hashes to return."""
-    is_slot = lambda w: w.startswith("¤")
-    placed = F.transform(_hashes(F.col("text")), lambda h, i: F.struct(i.alias("position"), h.alias("hash")))
-    if wanted:
-        placed = F.filter(placed, lambda p: F.array_contains(wanted, p["hash"]))
-    rows = texts.select(key, template_words(F.col("text")).alias("_w"), slot_values(F.col("text")).alias("_s"), F.explode_outer(placed).alias("_p")).where("_p is not null")
-    before = F.size(F.filter(F.slice("_w", F.lit(1), F.col("_p.position")), is_slot))
-    inside = F.size(F.filter(F.slice("_w", F.col("_p.position") + 1, F.lit(WORDS)), is_slot))
-    return rows.select(key, "_p.position", "_p.hash", F.slice("_s", before + 1, inside).alias("values"),
-                       (WORDS - inside).alias("literals"))
+def _windows(texts: DataFrame, *keys: str, at: str | None = None) -> DataFrame:
+    """Windows of the texts with the values behind their placeholders: keys, position (from
+    0), hash, values, literals (other words). `at` names a column with the only positions
+    to return."""
+    words = texts.select(*keys, *([at] if at else []), template_words(F.col("text")).alias("_w"), slot_values(F.col("text")).alias("_s"))
+    everywhere = F.when(F.size("_w") >= WORDS, F.sequence(F.lit(0), F.size("_w") - WORDS))
+    slots = F.filter(F.transform("_w", lambda w, i: F.when(w.startswith("¤"), i)), lambda i: i.isNotNull())
+    # Per text, before the rows multiply.
+    placed = words.select(*keys, "_w", (F.col(at) if at else everywhere).alias("_at"),
+                          F.transform(slots, lambda i, n: F.struct(i.alias("at"), F.get("_s", n).alias("value"))).alias("_s"))
+    rows = placed.select(*keys, "_w", "_s", F.explode_outer("_at").alias("position")).where("position is not null")
+    inside = F.filter("_s", lambda s: (s["at"] >= F.col("position")) & (s["at"] < F.col("position") + WORDS))
+    return rows.select(*keys, "position", F.xxhash64(F.slice("_w", F.col("position") + 1, F.lit(WORDS))).alias("hash"),
+                       inside["value"].alias("values"), (WORDS - F.size(inside)).alias("literals"))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: int = 3) -> DataFrame:
@@ -73,31 +75,33 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: i
     Windows of the benchmark in which placeholders prevail are too general and left out,
     so items under eight words match nothing. Clean documents give no row, and neither do
     null texts."""
-    items = _windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id").where(F.col("literals") * 2 >= WORDS)
-    items = written(items)
+    items = written(_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id")
+                    .where(F.col("literals") * 2 >= WORDS))
     # At most as many rows as there are remainders.
     known = F.broadcast(items.select(F.pmod("hash", F.lit(REMAINDERS)).alias("_r")).distinct())
-    hits = (documents.select("doc_id", F.explode_outer(_hashes(F.col("text"))).alias("hash")).where("hash is not null")
-            .join(known, F.pmod("hash", F.lit(REMAINDERS)) == F.col("_r"), "left_semi")
-            .groupBy("doc_id", "hash").count())
+    # Rows may repeat an id with another text.
+    text = ["doc_id", "_text"]
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    hits = (texts.select(*text, F.posexplode_outer(_hashes(F.col("text"))).alias("_at", "hash")).where("hash is not null")
+            .join(known, F.pmod("hash", F.lit(REMAINDERS)) == F.col("_r"), "left_semi"))
+    common = written(hits.join(items.select("item_id", "position", "hash"), "hash")
+                     .withColumn("_shift", F.col("_at") - F.col("position")))
     item_sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    enough = F.least(F.lit(min_windows), "item_windows")
-    common = written(hits.join(items.select("item_id", "hash").distinct(), "hash"))
-    suspects = (common.groupBy("doc_id", "item_id").agg(F.sum("count").alias("_n")).join(item_sizes, "item_id")
-                .where(F.col("_n") >= enough).select("doc_id", "item_id", "item_windows"))
-    # For each document at most as many hashes as the benchmark has.
-    wanted = written(common.join(suspects, ["doc_id", "item_id"]).groupBy("doc_id").agg(F.collect_set("hash").alias("_wanted")))
-
-    # The ids come first and alone: a small table that leaves few texts to join with their hashes.
-    few = documents.select("doc_id", "text").join(written(wanted.select("doc_id")), "doc_id", "left_semi")
-    theirs = (_windows(few.join(wanted, "doc_id"), "doc_id", "_wanted")
-              .select("doc_id", "hash", F.col("position").alias("_at"), F.col("values").alias("_theirs")))
+    aligned = (common.groupBy(*text, "item_id", "_shift").agg(F.countDistinct("position").alias("windows"))
+               .join(item_sizes, "item_id").where(F.col("windows") >= F.least(F.lit(min_windows), "item_windows")))
+    found = written(common.join(aligned, [*text, "item_id", "_shift"]))
+
+    # The ids come first and alone: a small table that leaves few texts to join with their places.
+    few = texts.join(written(found.select(*text).distinct()), text, "left_semi")
+    places = found.groupBy(*text).agg(F.collect_set("_at").alias("_places"))
+    theirs = (_windows(few.join(places, text), *text, at="_places")
+              .select(*text, F.col("position").alias("_at"), F.col("values").alias("_theirs")))
     pairs = F.transform(F.arrays_zip("values", "_theirs"), lambda p: F.struct(p["values"].alias("a"), p["_theirs"].alias("b")))
-    aligned = (theirs.join(items, "hash").join(suspects, ["doc_id", "item_id"])
-               .groupBy("doc_id", "item_id", "item_windows", (F.col("_at") - F.col("position")).alias("_shift"))
-               .agg(F.countDistinct("position").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_p")))
+    compared = (theirs.join(found, [*text, "_at"]).join(items.drop("literals"), ["item_id", "position", "hash"])
+                .groupBy(*text, "item_id", "item_windows", "windows", "_shift")
+                .agg(F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_p")))
     one_to_one = ((F.size("_p") == F.size(F.array_distinct("_p.a"))) & (F.size("_p") == F.size(F.array_distinct("_p.b"))))
-    return (aligned.where((F.col("windows") >= enough) & one_to_one)
+    return (compared.where(one_to_one)
             .groupBy("doc_id", "item_id", "item_windows")
             .agg(F.max("windows").alias("windows"), F.min(F.exists("_p", lambda p: p["a"] != p["b"])).alias("changed"))
             .select("doc_id", "item_id", "windows", "item_windows", "changed"))
