@@ -8,7 +8,7 @@ down without losing a repeat, and a merged Burrows-Wheeler transform decides the
    least hash. Strings next to each other mostly share it, so a text is a chain of runs,
    and equal strings lie at the same distance from equal anchors. Runs whose anchor
    stands nowhere else hold no repeat; runs that are equal as a whole are all repeats.
-2. **Blocks.** The remaining runs are cut into blocks of 8 starts at fixed distances from
+2. **Blocks.** The remaining runs are cut into blocks of 16 starts at fixed distances from
    the anchor. All strings of a block share a core; a core that stands nowhere else ends
    the search, and equal blocks are repeats.
 3. **Merged transforms.** What is left are blocks with a common core and different edges,
@@ -34,47 +34,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_lake.llm.shingles import range_hashes
-from telemetry_lake.llm.utf8 import flat_bytes
+from telemetry_lake.llm.storage import written
+from telemetry_lake.llm.utf8 import blocks, flat_bytes
 from telemetry_lake.sources.tables import TableFolder
 
-#: Long enough that common phrases alone make no anchor stand twice.
+# Long enough that common phrases alone make no anchor stand twice.
 ANCHOR_BYTES = 64
-STARTS = 8
+STARTS = 16
 SYMBOLS = 8
+# Bytes worked on at a time, so that the arrays stay in the cache.
+SEGMENT = 1 << 16
 SHARD_STRINGS = 4096
 
 
-def sliding_argmin(x: np.ndarray, width: int, segment: int = 1 << 19) -> np.ndarray:
-    """Position of the least value of each window of `width` values. Values count by their
-    upper 44 bits, and of equal ones the last counts, so equal windows agree."""
+def sliding_argmin(x: np.ndarray, width: int) -> np.ndarray:
+    """Position of the least value of each window of `width` values, at most 2**20 in all.
+    Values count by their upper 44 bits, and of equal ones the last counts, so equal
+    windows agree."""
     low = np.uint64((1 << 20) - 1)
-    out = []
-    for at in range(0, len(x) - width + 1, segment):
-        part = x[at:at + segment + width - 1]
-        padded = np.full(-(-len(part) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-        padded[:len(part)] = part & ~low | low - np.arange(len(part), dtype=np.uint64)
-        rows = padded.reshape(-1, width)
-        before = np.minimum.accumulate(rows, axis=1).ravel()
-        after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        n = len(part) - width + 1
-        least = np.minimum(after[:n], before[width - 1:width - 1 + n])
-        out.append((low - (least & low)).astype(np.int64) + at)
-    return np.concatenate(out)
-
-
-def text_runs(flat: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of one text: first start and number of starts of each run, its anchor's position
-    and hash. A text shorter than `length` has none."""
-    if len(flat) < length:
-        return (np.zeros(0, np.int64),) * 4
-    at = np.arange(len(flat) - ANCHOR_BYTES + 1)
-    grams = range_hashes(flat, at, at + ANCHOR_BYTES)
-    anchor = sliding_argmin(grams, length - ANCHOR_BYTES + 1)
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return first, np.diff(np.append(first, len(anchor))), anchor[first], grams[anchor[first]].view(np.int64)
-
-
-def _digest(data: bytes) -> bytes:
+    padded = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:len(x)] = x & ~low | low - np.arange(len(x), dtype=np.uint64)
+    rows = padded.reshape(-1, width)
+    before = np.minimum.accumulate(rows, axis=1).ravel()
+    after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    n = len(x) - width + 1
+    return (low - (np.minimum(after[:n], before[width - 1:width - 1 + n]) & low)).astype(np.int64)
+
+
+def text_runs(flat: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of texts that lie one after the other: the text's number, first start, number
+    of starts, the anchor's position (all in `flat`) and its hash. A text shorter than
+    `length` has none."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    previous = -1
+    for at in range(0, len(flat) - length + 1, SEGMENT):
+        part = flat[at:at + SEGMENT + length - 1]
+        grams = range_hashes(part, slice(0, len(part) - ANCHOR_BYTES + 1), slice(ANCHOR_BYTES, len(part) + 1))
+        anchor = sliding_argmin(grams, length - ANCHOR_BYTES + 1)
+        first = np.flatnonzero(np.concatenate([[anchor[0] + at != previous], anchor[1:] != anchor[:-1]]))
+        found.append((first + at, anchor[first] + at, grams[anchor[first]]))
+        previous = anchor[-1] + at
+    first, anchor, place = (np.concatenate(c) for c in zip(*found))
+    # Strings that reach into the next text don't count.
+    text = np.searchsorted(offsets, anchor, "right") - 1
+    end = np.minimum(np.append(first[1:], len(flat) - length + 1)[:len(first)], offsets[text + 1] - length + 1)
+    first = np.maximum(first, offsets[text])
+    kept = end > first
+    return text[kept], first[kept], (end - first)[kept], anchor[kept], place[kept].view(np.int64)
+
+
+def _digest(data: memoryview) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
@@ -84,28 +93,19 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, offsets = flat_bytes(batch.column("text"))
-            rows, numbers, contents = [], [[np.zeros(0, np.int64)] for _ in range(4)], []
-            for i in range(len(batch)):
-                text = flat[offsets[i]:offsets[i + 1]]
-                found = text_runs(text, length)
-                data = text.tobytes()
-                rows.append(np.full(len(found[0]), i))
-                for column, values in zip(numbers, found):
-                    column.append(values)
-                contents += [_digest(data[a:a + n - 1 + length]) for a, n in zip(found[0].tolist(), found[1].tolist())]
-            rows = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))
-            first, starts, anchor, place = (np.concatenate(c) for c in numbers)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(rows), batch.column("_hash").take(rows), pa.array(first, pa.int32()),
-                 pa.array(starts, pa.int32()), pa.array(anchor, pa.int32()), pa.array(place), pa.array(contents, pa.binary())],
-                ["_id", "_hash", "first", "starts", "anchor", "place", "content"])
+            for a, b in blocks(offsets, 1 << 20, 4096):
+                own, base = flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+                text, first, starts, anchor, place = text_runs(own, base, length)
+                data, rows = memoryview(own), pa.array(text + a)
+                contents = [_digest(data[i:j]) for i, j in zip(first.tolist(), (first + starts - 1 + length).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_id").take(rows), batch.column("_hash").take(rows), pa.array(first - base[text], pa.int32()),
+                     pa.array(starts, pa.int32()), pa.array(anchor - base[text], pa.int32()), pa.array(place),
+                     pa.array(contents, pa.binary())],
+                    ["_id", "_hash", "first", "starts", "anchor", "place", "content"])
 
     return documents.select("_id", "_hash", "text").mapInArrow(
-        work, "_id long, _hash int, first int, starts int, anchor int, place long, content binary")
-
-
-def _digest(data: bytes) -> bytes:
-    return hashlib.blake2b(data, digest_size=16).digest()
+        work, "_id long, _hash long, first int, starts int, anchor int, place long, content binary")
 
 
 def _judged(pieces: DataFrame) -> DataFrame:
@@ -119,35 +119,42 @@ def _judged(pieces: DataFrame) -> DataFrame:
             .drop("_copies", "_n", "_all"))
 
 
-def _blocks(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """Blocks of the runs: their text's keys, first start, number of starts, a digest of
-    the core as `place`, one of the block as `content`, and its bytes."""
+def _with_bytes(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """Runs (_id, _hash, run: first start, starts, anchor) with their bytes."""
+    spans = runs.groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "starts", "anchor")).alias("_runs"))
+    texts = documents.select("_id", "_hash", F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("_bytes"))
+    rows = texts.join(spans, ["_id", "_hash"]).select("_id", "_hash", F.transform("_runs", lambda r: F.struct(
+        r["first"].alias("run"), r["starts"].alias("starts"), r["anchor"].alias("anchor"),
+        F.substring("_bytes", r["first"] + 1, r["starts"] - 1 + length).alias("bytes"))).alias("_runs"))
+    return rows.select("_id", "_hash", F.inline("_runs"))
+
+
+def _blocks(runs: DataFrame, length: int) -> DataFrame:
+    """Blocks of runs with bytes: the run's keys, first start, number of starts, a digest
+    of the core as `place` and one of the block as `content`."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, out = [], [[], [], [], [], []]
-            for i, (text, spans) in enumerate(zip(batch.column("text"), batch.column("runs").to_pylist())):
-                data = text.as_buffer().to_pybytes()
-                for span in spans:
-                    first, end, anchor = span["first"], span["first"] + span["starts"], span["anchor"]
-                    while first < end:
-                        # Starts at distances from 8 j to 8 j + 7 before the anchor are one block.
-                        core = anchor - (anchor - first) // STARTS * STARTS
-                        last = min(end, core + 1)
-                        piece = data[first:last - 1 + length]
-                        row.append(i)
-                        for column, value in zip(out, (first, last - first, _digest(data[core:core - STARTS + 1 + length]),
-                                                       _digest(piece), piece)):
-                            column.append(value)
-                        first = last
+            row, out = [], [[], [], [], []]
+            spans = zip(*(batch.column(k).to_pylist() for k in ("run", "starts", "anchor", "bytes")))
+            for i, (run, starts, anchor, data) in enumerate(spans):
+                data, first, end = memoryview(data), run, run + starts
+                while first < end:
+                    # Starts at distances from 16 j to 16 j + 15 before the anchor are one block.
+                    core = anchor - (anchor - first) // STARTS * STARTS
+                    last = min(end, core + 1)
+                    row.append(i)
+                    out[0].append(first)
+                    out[1].append(last - first)
+                    out[2].append(_digest(data[core - run:core - run - STARTS + 1 + length]))
+                    out[3].append(_digest(data[first - run:last - run - 1 + length]))
+                    first = last
             row = pa.array(row, pa.int64())
-            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column("_id").take(row), batch.column("_hash").take(row),
+            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(row) for k in ("_id", "_hash", "run")),
                                               *(pa.array(c, k) for c, k in zip(out, kinds))],
-                                             ["_id", "_hash", "first", "starts", "place", "content", "bytes"])
+                                             ["_id", "_hash", "run", "first", "starts", "place", "content"])
 
-    spans = runs.groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "starts", "anchor")).alias("runs"))
-    return documents.select("_id", "_hash", "text").join(spans, ["_id", "_hash"]).mapInArrow(
-        work, "_id long, _hash int, first int, starts int, place binary, content binary, bytes binary")
+    return runs.mapInArrow(work, "_id long, _hash long, run int, first int, starts int, place binary, content binary")
 
 
 def shard_transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +200,7 @@ def merged_repeats(shards: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-def _edge_repeats(blocks: DataFrame, length: int) -> DataFrame:
+def _edge_repeats(pieces: DataFrame, length: int) -> DataFrame:
     """Single starts of blocks with a common core whose string stands in another one."""
     width = length // SYMBOLS
 
@@ -228,8 +235,8 @@ def _edge_repeats(blocks: DataFrame, length: int) -> DataFrame:
         if waiting is not None and len(waiting):
             yield decide(waiting)
 
-    return blocks.repartition("place").sortWithinPartitions("place").mapInArrow(
-        work, "_id long, _hash int, first int, starts int")
+    return pieces.repartition("place").sortWithinPartitions("place").mapInArrow(
+        work, "_id long, _hash long, first int, starts int")
 
 
 def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
@@ -240,13 +247,16 @@ def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False)
     Of equal texts each is a repeat of the other, so both lose all that such strings cover.
     Cuts are made at bytes and may part a character; `as_text` gives a string without
     characters of which only a part is left."""
-    keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.hash("text")})
-    runs = _judged(_runs(keyed, length)).checkpoint()
-    blocks = _judged(_blocks(runs.where("open"), keyed, length))
-    blocks = blocks.withColumn("bytes", F.when(F.col("open"), F.col("bytes"))).checkpoint()
+    keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
+    runs = written(_judged(_runs(keyed, length)))
+    # Texts are joined once with the few runs that need a closer look; only digests of blocks move after that.
+    opened = written(_with_bytes(runs.where("open"), keyed, length))
+    judged = written(_judged(_blocks(opened, length)))
+    edges = (judged.where("open").join(opened.select("_id", "_hash", "run", "bytes"), ["_id", "_hash", "run"])
+             .withColumn("bytes", F.substring("bytes", F.col("first") - F.col("run") + 1, F.col("starts") - 1 + length)))
     spans = (runs.where("repeated").select("_id", "_hash", "first", "starts")
-             .unionByName(blocks.where("repeated").select("_id", "_hash", "first", "starts"))
-             .unionByName(_edge_repeats(blocks.where("open"), length))
+             .unionByName(judged.where("repeated").select("_id", "_hash", "first", "starts"))
+             .unionByName(_edge_repeats(edges, length))
              .groupBy("_id", "_hash").agg(F.collect_list("first").alias("_first"), F.collect_list("starts").alias("_starts")))
 
     @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
