@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_lake.llm.components import connected_components
-from telemetry_lake.llm.shingles import VALUE_BITS, mix, shingle_sets
+from telemetry_lake.llm.shingles import mix, shingle_sets
+from telemetry_lake.llm.storage import written
 from telemetry_lake.llm.utf8 import blocks, flat_bytes
 from telemetry_lake.sources.tables import TableFolder
 
@@ -80,9 +81,9 @@ def _set_sums(values: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
     return (sums[end] - sums[end - sizes]).view(np.int64)
 
 
-def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the set, and its tile keys. Of equal sets in one
-    task only the first gets keys."""
+def _signatures(texts: DataFrame, words: int, percent: int, tiles: bool) -> DataFrame:
+    """doc_id, n_shingles, two hashes of the set, and with `tiles` its tile keys. Of equal
+    sets in one task only the first gets keys."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
@@ -92,7 +93,7 @@ def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 one, two = _set_sums(values, sizes, 21), _set_sums(values, sizes, 22)
                 fresh = np.zeros(b - a, bool)
                 for i, key in enumerate(zip(one.tolist(), two.tolist())):
-                    if sizes[i] and key not in seen:
+                    if tiles and sizes[i] and key not in seen:
                         seen.add(key)
                         fresh[i] = True
                 keys = tile_keys(values[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
@@ -182,15 +183,21 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Null and empty texts have no shingles and link with nothing. Rows that repeat an id
     share its component. A null id stays without a component."""
-    signed = _signatures(documents, words, percent).checkpoint()
+    signed = written(_signatures(documents, words, percent, tiles=False))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("b"), F.count("*").alias("_n")).where("_n > 1")
     copies = filled.select("set_a", "set_b", F.col("doc_id").alias("a")).join(copies, ["set_a", "set_b"]).select("a", "b")
 
-    tile = Window.partitionBy("tile")
-    tiles = (filled.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("tiles").alias("tile"))
-             .withColumns({"first": F.min("node").over(tile), "members": F.count("*").over(tile)})
-             .where("members > 1").checkpoint())
+    # Tile keys take more room than the time to compute them is worth, so they are not stored.
+    tile, member = Window.partitionBy("tile"), F.xxhash64("node")
+    keyed = _signatures(documents, words, percent, tiles=True).where("n_shingles > 0 and doc_id is not null")
+    tiles = (keyed.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("tiles").alias("tile"))
+             .withColumns({"first": F.min("node").over(tile), "members": F.count("*").over(tile),
+                           "_low": F.sum(member.bitwiseAND(0xFFFFFFFF)).over(tile), "_high": F.sum(F.shiftright(member, 32)).over(tile)})
+             .where("members > 1"))
+    # Similar documents share many tiles; of tiles with the same members one is enough.
+    tiles = written(tiles.select("node", "size", F.xxhash64("first", "members", "_low", "_high").alias("tile"), "first", "members")
+                    .distinct())
     nodes = tiles.select("node").distinct()
     sets = _sets(documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), words).checkpoint()
     stars = tiles.groupBy(F.col("node").alias("a")).agg(F.min("first").alias("b")).where("a > b")
