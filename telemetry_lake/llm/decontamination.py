@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units give way to typed placeholders. Windows of
 eight template words are hashed and joined with those of the benchmark. For documents with
 enough common windows, the words behind the placeholders are compared: an item asked anew
-replaces each value by one other value throughout, so the values must map one to one.
+replaces each value by one other value throughout. Two values may become the same one.
 
 Everything is built-in Spark functions. All windows of the corpus pass a small table of
 the hash remainders that the benchmark has, and only what is left is shuffled.
@@ -26,27 +26,36 @@ UNIT = r"(?<=\d\s)(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?!
 #: A capitalised word inside a sentence; longer runs in capitals are ordinary words.
 NAME = r"(?<=[\p{L}\d,;]\s)\p{Lu}\p{Ll}+(?![\p{L}\d])"
 NUMBER = r"\d+(?:[.,]\d+)*"
-PLACEHOLDERS = {"unit": (UNIT, "¤u"), "name": (NAME, "¤n"), "number": (NUMBER, "¤0")}
+#: One pass finds all values, so templates and values agree on what is one.
+VALUE = "|".join((UNIT, NAME, NUMBER))
+#: A marked value by its kind. Names come after units, as their sign looks like a unit.
+KINDS = ((r"¤\p{Ll}+", "¤u"), (r"¤\p{Lu}\p{Ll}+", "¤n"), (r"¤\d[\d.,]*", "¤0"))
 REMAINDERS = 1 << 20
 
 
-def template_words(text: Column) -> Column:
-    """Words of a text in small letters without marks; placeholders for numbers, names and
-    units. Null counts as an empty text, which has no word."""
-    for pattern, sign in PLACEHOLDERS.values():
-        text = F.regexp_replace(text, pattern, f" {sign} ")
-    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}¤0-9]+", " ")), " ")
+def marked_values(text: Column) -> Column:
+    """A text with a sign before each number, name and unit, and nowhere else. Null counts as
+    an empty text."""
+    return F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), "¤", " "), f"(?:{VALUE})", " ¤$0 ")
 
 
-def slot_values(text: Column) -> Column:
+def template_words(marked: Column) -> Column:
+    """Words of a text with marked values in small letters without marks; placeholders for
+    the values. An empty text has no word."""
+    for pattern, sign in KINDS:
+        marked = F.regexp_replace(marked, pattern, sign)
+    return F.split(F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{M}¤0-9]+", " ")), " ")
+
+
+def slot_values(marked: Column) -> Column:
     """The words behind the placeholders, in order."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("|".join(p for p, _ in PLACEHOLDERS.values())), F.lit(0))
+    return F.regexp_extract_all(marked, F.lit("¤([^ ]+)"), F.lit(1))
 
 
 def _hashes(text: Column) -> Column:
     """Hash of each window of a text; texts of fewer words have none."""
     # The outer lambda binds the words once; else each window would split the text anew.
-    return F.transform(F.array(template_words(text)), lambda words: F.when(
+    return F.transform(F.array(template_words(marked_values(text))), lambda words: F.when(
         F.size(words) >= WORDS, F.transform(F.sequence(F.lit(1), F.size(words) - WORDS + 1),
                                             lambda i: F.xxhash64(F.slice(words, i, WORDS)))))[0]
 
@@ -55,7 +64,8 @@ def _windows(texts: DataFrame, *keys: str, at: str | None = None) -> DataFrame:
     """Windows of the texts with the values behind their placeholders: keys, position (from
     0), hash, values, literals (other words). `at` names a column with the only positions
     to return."""
-    words = texts.select(*keys, *([at] if at else []), template_words(F.col("text")).alias("_w"), slot_values(F.col("text")).alias("_s"))
+    marked = marked_values(F.col("text"))
+    words = texts.select(*keys, *([at] if at else []), template_words(marked).alias("_w"), slot_values(marked).alias("_s"))
     everywhere = F.when(F.size("_w") >= WORDS, F.sequence(F.lit(0), F.size("_w") - WORDS))
     slots = F.filter(F.transform("_w", lambda w, i: F.when(w.startswith("¤"), i)), lambda i: i.isNotNull())
     # Per text, before the rows multiply.
@@ -100,8 +110,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: i
     compared = (theirs.join(found, [*text, "_at"]).join(items.drop("literals"), ["item_id", "position", "hash"])
                 .groupBy(*text, "item_id", "item_windows", "windows", "_shift")
                 .agg(F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_p")))
-    one_to_one = ((F.size("_p") == F.size(F.array_distinct("_p.a"))) & (F.size("_p") == F.size(F.array_distinct("_p.b"))))
-    return (compared.where(one_to_one)
+    one_value_each = F.size("_p") == F.size(F.array_distinct("_p.a"))
+    return (compared.where(one_value_each)
             .groupBy("doc_id", "item_id", "item_windows")
             .agg(F.max("windows").alias("windows"), F.min(F.exists("_p", lambda p: p["a"] != p["b"])).alias("changed"))
             .select("doc_id", "item_id", "windows", "item_windows", "changed"))

@@ -102,6 +102,17 @@ def test_benchmark_items_with_other_values(spark):
     assert {d for d, _ in found} <= {1, 2, 3}
 
 
+def test_benchmark_values_stay_in_place_and_may_become_equal(spark):
+    # Made-up questions and texts.
+    items = spark.createDataFrame([(1, "the farm near Leeds sold 3 apples and 5 pears to people from Leeds before the rain came again")],
+                                  "item_id long, text string")
+    rows = [(1, "They met in 1990 in London for ¤ 5 and then the farm near Leeds sold 3 apples and 5 pears to people from Leeds before the rain came again"),
+            (2, "the farm near York sold 4 apples and 4 pears to people from York before the rain came again"),
+            (3, "the farm near York sold 4 apples and 6 pears to people from Leeds before the rain came again")]
+    found = {r.doc_id: r.changed for r in benchmark_matches(frame(spark, rows), items).collect()}
+    assert found == {1: False, 2: True}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
