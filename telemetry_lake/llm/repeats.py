@@ -12,12 +12,14 @@ down without losing a repeat, and a merged Burrows-Wheeler transform decides the
    the anchor. All strings of a block share a core; a core that stands nowhere else ends
    the search, and equal blocks are repeats.
 3. **Merged transforms.** What is left are blocks with a common core and different edges,
-   where a shared passage begins or ends. Blocks with one core meet in one task. The text
-   is read in symbols of 1/8 string, one for each byte, so that eight symbols make up a
-   string. Each shard of blocks has its own Burrows-Wheeler transform. The transforms are
-   merged by refining their interleave: a stable pass over the merged symbols orders all
-   suffixes by one symbol more, and marks where common prefixes end. After eight passes
-   the suffixes between two marks share a whole string: a repeated interval.
+   where a shared passage begins or ends. Each of their strings is read as three symbols:
+   the bytes at either end, which may lie outside the core, and those between. Strings are
+   dealt out and sorted by their symbols, so equal ones follow each other however many
+   blocks share a core, and a task holds a bounded number at a time. Each shard of strings
+   has its own Burrows-Wheeler transform. The transforms are merged by refining their
+   interleave: a stable pass over the merged symbols orders all suffixes by one symbol
+   more, and marks where common prefixes end. After three passes the suffixes between two
+   marks share a whole string: a repeated interval.
 
 Hashes of ranges have 64 bits, and those that decide have 128.
 """
@@ -29,7 +31,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ from telemetry_lake.sources.tables import TableFolder
 # Long enough that common phrases alone make no anchor stand twice.
 ANCHOR_BYTES = 64
 STARTS = 16
-SYMBOLS = 8
+SYMBOLS = ["head", "middle", "tail"]
 # Bytes worked on at a time, so that the arrays stay in the cache.
 SEGMENT = 1 << 16
 SHARD_STRINGS = 4096
@@ -200,43 +201,44 @@ def merged_repeats(shards: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-def _edge_repeats(pieces: DataFrame, length: int) -> DataFrame:
-    """Single starts of blocks with a common core whose string stands in another one."""
-    width = length // SYMBOLS
-
-    def decide(batch: pa.Table) -> pa.RecordBatch:
-        flat, offsets = flat_bytes(batch.column("bytes").combine_chunks().cast(pa.large_binary()))
-        starts = batch.column("starts").to_numpy()
-        row = np.repeat(np.arange(len(starts)), starts)
-        shift = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
-        at = (offsets[row] + shift)[:, None] + np.arange(SYMBOLS) * width
-        ends = at + width
-        ends[:, -1] = at[:, 0] + length
-        strings = range_hashes(flat, at.ravel(), ends.ravel()).reshape(at.shape) | np.uint64(1)
-        cuts = range(SHARD_STRINGS, len(strings), SHARD_STRINGS)
-        shared = np.flatnonzero(np.concatenate(merged_repeats(np.split(strings, cuts))))
-        taken = pa.array(row[shared])
-        return pa.RecordBatch.from_arrays(
-            [*(batch.column(k).combine_chunks().take(taken) for k in ("_id", "_hash")),
-             pa.array(batch.column("first").to_numpy()[row[shared]] + shift[shared], pa.int32()),
-             pa.array(np.ones(len(shared)), pa.int32())], ["_id", "_hash", "first", "starts"])
-
+def _edge_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """Each string of the blocks: its text's keys, start and symbols."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
         for batch in batches:
-            batch = pa.Table.from_batches([batch])
-            waiting = batch if waiting is None else pa.concat_tables([waiting, batch])
-            # The last core may go on in the next batch.
-            same = pc.equal(waiting.column("place"), waiting.column("place")[-1]).to_numpy()
-            last = int(np.argmax(same))
-            if last:
-                yield decide(waiting.slice(0, last))
-                waiting = waiting.slice(last)
-        if waiting is not None and len(waiting):
-            yield decide(waiting)
-
-    return pieces.repartition("place").sortWithinPartitions("place").mapInArrow(
-        work, "_id long, _hash long, first int, starts int")
+            flat, offsets = flat_bytes(batch.column("bytes").cast(pa.large_binary()))
+            starts = batch.column("starts").to_numpy()
+            row = np.repeat(np.arange(len(starts)), starts)
+            shift = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
+            cuts = (offsets[row] + shift)[:, None] + np.array([0, STARTS - 1, length - STARTS + 1, length])
+            symbols = range_hashes(flat, cuts[:, :-1].ravel(), cuts[:, 1:].ravel()).reshape(-1, 3) | np.uint64(1)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(pa.array(row)) for k in ("_id", "_hash")),
+                 pa.array(batch.column("first").to_numpy()[row] + shift, pa.int32()),
+                 *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in symbols.T)], ["_id", "_hash", "first", *SYMBOLS])
+
+    return pieces.mapInArrow(work, "_id long, _hash long, first int, head long, middle long, tail long")
+
+
+def repeats_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings that stand more than once, from strings sorted by their symbols. One batch is
+    merged at a time, with the last string of the one before it, which may go on."""
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        strings = np.stack([rows.column(k).to_numpy() for k in SYMBOLS], axis=1).view(np.uint64)
+        shared = np.concatenate(merged_repeats(np.split(strings, range(SHARD_STRINGS, len(strings), SHARD_STRINGS))))
+        # The last string may be found again with the next batch; twice cuts no more than once.
+        found = rows.select(["_id", "_hash", "first"]).filter(pa.array(shared))
+        yield from found.append_column("starts", pa.array(np.ones(len(found)), pa.int32())).to_batches()
+        last = batch.slice(len(batch) - 1)
+
+
+def _edge_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """Single starts of blocks with a common core whose string stands in another one."""
+    return (_edge_strings(pieces, length).repartition(*SYMBOLS).sortWithinPartitions(*SYMBOLS)
+            .mapInArrow(repeats_in_order, "_id long, _hash long, first int, starts int"))
 
 
 def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from telemetry_lake.llm import repeats
 from telemetry_lake.llm.components import connected_components
 from telemetry_lake.llm.decontamination import benchmark_matches
 from telemetry_lake.llm.jaccard import link_similar
@@ -82,6 +84,17 @@ def test_merged_transforms_find_equal_strings_across_shards():
     assert found.tolist() == [count[tuple(s)] > 1 for s in strings.tolist()]
 
 
+def test_strings_with_one_core_are_merged_a_batch_at_a_time(monkeypatch):
+    rng = np.random.default_rng(4)
+    strings = sorted([(int(h), 7, int(t)) for h, t in rng.integers(1, 60, (3000, 2))] + [(5, 7, 5)] * 2000)
+    rows = pa.table([range(5000), [0] * 5000, [0] * 5000, *zip(*strings)], ["_id", "_hash", "first", *repeats.SYMBOLS])
+    merged, merge = [], repeats.merged_repeats
+    monkeypatch.setattr(repeats, "merged_repeats", lambda shards: merged.append(sum(map(len, shards))) or merge(shards))
+    found = {i for b in repeats.repeats_in_order(iter(rows.to_batches(max_chunksize=100))) for i in b.column("_id").to_pylist()}
+    count = Counter(strings)
+    assert found == {i for i, s in enumerate(strings) if count[s] > 1} and max(merged) <= 101
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (7, 3), (201, 200)], "a long, b long")
     found = {r.node: r.component for r in connected_components(chain).collect()}
