@@ -9,7 +9,8 @@ DataFrame; `run` writes each result as Parquet and hands the written table to th
 4. benchmark: documents that hold a benchmark item go;
 5. packing: what is left is tokenised and packed into sequences of 1024 tokens.
 
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Ids may be missing or repeat: stages that
+drop documents go by the row.
 """
 
 from __future__ import annotations
@@ -34,11 +35,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(~identify_language(F.col("text"), model)["rejected"])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows in a written table, each with a number of its own as `_row`."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of a similarity of 0.8 or more on five-word shingles."""
-    groups = link_similar(docs, words=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(written(others), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of a similarity of 0.8 or more on five-word shingles."""
+    rows = numbered(docs)
+    groups = written(link_similar(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+                     .select(F.col("doc_id").alias("_row"), "component_id"))
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))["_row"].alias("_row")))
+    others = groups.select("_row").join(first, "_row", "left_anti")
+    return rows.join(written(others), "_row", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +64,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that hold a benchmark item, also with other values in it."""
-    found = benchmark_matches(docs, TableFolder(spark, sf_dir).read("benchmark"))
-    return docs.join(written(found.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmark_matches(rows.select(F.col("_row").alias("doc_id"), "text"), TableFolder(spark, sf_dir).read("benchmark"))
+    return rows.join(written(found.select(F.col("doc_id").alias("_row")).distinct()), "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
