@@ -5,7 +5,7 @@ DataFrame; `run` writes each result as Parquet and hands the written table to th
 
 1. language: documents whose language can't be told go;
 2. near_duplicates: of each group of similar documents the one with the smallest id stays;
-3. repeated_passages: strings of 400 bytes that stand elsewhere too are cut from the texts;
+3. repeated_passages: passages of over 50 words that stand elsewhere too are cut from the texts;
 4. benchmark: documents that hold a benchmark item go;
 5. packing: what is left is tokenised and packed into sequences of 1024 tokens.
 
@@ -52,9 +52,9 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without strings of 400 bytes that also start elsewhere. A document of which
+    """Texts without passages of over 50 words that also stand elsewhere. A document of which
     nothing is left goes; `n_chars` follows the text."""
-    cut = cut_repeats(docs, as_text=True)
+    cut = cut_repeats(docs, length=51, as_text=True, words=True)
     text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept"))
     kept = cut.where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes").withColumn("text", text).drop("cut")
     if "n_chars" in docs.columns:

@@ -22,6 +22,9 @@ down without losing a repeat, and a merged Burrows-Wheeler transform decides the
    marks share a whole string: a repeated interval.
 
 Hashes of ranges have 64 bits, and those that decide have 128.
+
+Passages can be measured in words instead. A text is then searched as a string of codes of
+one width, one for each word, so that so many words are a string of one length.
 """
 
 from __future__ import annotations
@@ -33,8 +36,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from telemetry_lake.llm.shingles import range_hashes
+from telemetry_lake.llm.shingles import IS_SPACE, range_hashes
 from telemetry_lake.llm.storage import written
 from telemetry_lake.llm.utf8 import blocks, flat_bytes
 from telemetry_lake.sources.tables import TableFolder
@@ -46,6 +50,35 @@ SYMBOLS = ["head", "middle", "tail"]
 # Bytes worked on at a time, so that the arrays stay in the cache.
 SEGMENT = 1 << 16
 SHARD_STRINGS = 4096
+# Of 6 bits each.
+CODE_BYTES = 6
+
+
+def word_spans(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of texts that lie one after the other. White space parts
+    words; a character of a script written without it (Chinese, Japanese, Thai, Lao) is a
+    word of its own."""
+    at = np.flatnonzero(flat & 0xC0 != 0x80)
+    lead, second = flat[at], flat[np.minimum(at + 1, len(flat) - 1)]
+    space, alone = IS_SPACE[lead], (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (second >= 0xB8)
+    new = np.isin(at, offsets)
+    start = ~space & (new | alone | np.concatenate([[True], space[:-1] | alone[:-1]])[:len(at)])
+    end = ~space & np.append((start | space | new)[1:], True)[:len(at)]
+    return at[start], np.append(at[1:], len(flat))[:len(at)][end]
+
+
+@F.arrow_udf(T.StringType())
+def word_codes(texts: pa.Array) -> pa.Array:
+    """Texts with a code of 6 bytes for each word and nothing between."""
+    flat, offsets = flat_bytes(texts)
+    codes, ends = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
+    for a, b in blocks(offsets, 1 << 20, 4096):
+        own, base = flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        first, end = word_spans(own, base)
+        shifts = np.arange(CODE_BYTES, dtype=np.uint64) * np.uint64(6)
+        codes.append(((range_hashes(own, first, end)[:, None] >> shifts & np.uint64(63)) + np.uint64(48)).astype(np.uint8).ravel())
+        ends.append(np.searchsorted(first, base[1:]) * CODE_BYTES + ends[-1][-1])
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(np.concatenate(ends).astype(np.int32)), pa.py_buffer(np.concatenate(codes)))
 
 
 def sliding_argmin(x: np.ndarray, width: int) -> np.ndarray:
@@ -241,25 +274,32 @@ def _edge_repeats(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(repeats_in_order, "_id long, _hash long, first int, starts int"))
 
 
-def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
+def _repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
+    """Starts of repeated strings by text (_id, _hash): arrays of first starts and of how many
+    follow each other."""
+    runs = written(_judged(_runs(keyed, length)))
+    # Texts are joined once with the few runs that need a closer look; only digests of blocks move after that.
+    opened = written(_with_bytes(runs.where("open"), keyed, length))
+    judged = written(_judged(_blocks(opened, length)))
+    edges = (judged.where("open").join(opened.select("_id", "_hash", "run", "bytes"), ["_id", "_hash", "run"])
+             .withColumn("bytes", F.substring("bytes", F.col("first") - F.col("run") + 1, F.col("starts") - 1 + length)))
+    return (runs.where("repeated").select("_id", "_hash", "first", "starts")
+            .unionByName(judged.where("repeated").select("_id", "_hash", "first", "starts"))
+            .unionByName(_edge_repeats(edges, length))
+            .groupBy("_id", "_hash").agg(F.collect_list("first").alias("_first"), F.collect_list("starts").alias("_starts")))
+
+
+def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False, words: bool = False) -> DataFrame:
     """Add `cut` to `documents` (doc_id, text): a struct of the kept bytes, n_bytes,
     n_removed and n_spans, the number of maximal removed runs.
 
     Null texts count as empty and stay so, texts under `length` bytes can only stay whole.
     Of equal texts each is a repeat of the other, so both lose all that such strings cover.
     Cuts are made at bytes and may part a character; `as_text` gives a string without
-    characters of which only a part is left."""
+    characters of which only a part is left. With `words`, `length` counts words, whatever
+    white space is between them, and the white space after a word goes with it."""
     keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
-    runs = written(_judged(_runs(keyed, length)))
-    # Texts are joined once with the few runs that need a closer look; only digests of blocks move after that.
-    opened = written(_with_bytes(runs.where("open"), keyed, length))
-    judged = written(_judged(_blocks(opened, length)))
-    edges = (judged.where("open").join(opened.select("_id", "_hash", "run", "bytes"), ["_id", "_hash", "run"])
-             .withColumn("bytes", F.substring("bytes", F.col("first") - F.col("run") + 1, F.col("starts") - 1 + length)))
-    spans = (runs.where("repeated").select("_id", "_hash", "first", "starts")
-             .unionByName(judged.where("repeated").select("_id", "_hash", "first", "starts"))
-             .unionByName(_edge_repeats(edges, length))
-             .groupBy("_id", "_hash").agg(F.collect_list("first").alias("_first"), F.collect_list("starts").alias("_starts")))
+    spans = _repeated_starts(keyed.withColumn("text", word_codes("text")), length * CODE_BYTES) if words else _repeated_starts(keyed, length)
 
     @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, firsts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -269,9 +309,17 @@ def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False)
             text = flat[offsets[i]:offsets[i + 1]]
             if firsts[i].is_valid:
                 begin = firsts[i].values.to_numpy()
-                edge = np.bincount(begin, minlength=len(text) + 1) \
-                    - np.bincount(begin + starts[i].values.to_numpy() - 1 + length, minlength=len(text) + 1)
+                end, units = begin + starts[i].values.to_numpy(), len(text)
+                if words:
+                    # Only starts at a code count.
+                    begin, end = -(-begin // CODE_BYTES), -(-end // CODE_BYTES)
+                    begin, end = begin[begin < end], end[begin < end]
+                    place = word_spans(text, np.array([0, len(text)]))[0]
+                    units = len(place)
+                edge = np.bincount(begin, minlength=units + 1) - np.bincount(end - 1 + length, minlength=units + 1)
                 gone = np.cumsum(edge)[:-1] > 0
+                if words:
+                    gone = np.repeat(gone, np.diff(np.concatenate([[0], place[1:], [len(text)]])))
                 n_spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                 removed.append(int(gone.sum()))
                 text = text[~gone]

@@ -26,3 +26,13 @@ def test_benchmark_rows_go_whatever_their_id(spark):
     item = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect() if r.text), key=len)
     docs = spark.createDataFrame([(None, item), (3, item), (3, made_up(1, 60))], "doc_id long, text string")
     assert [tuple(r) for r in corpus_pipeline.without_benchmark(spark, docs, folder).collect()] == [(3, made_up(1, 60))]
+
+
+def test_passages_of_over_fifty_words_are_cut(spark):
+    long, short = made_up(20, 51), made_up(21, 50)
+    own = [made_up(i, 40) for i in range(30, 34)]
+    docs = spark.createDataFrame([(1, f"{own[0]} {long} {own[1]}"), (2, f"{own[2]}\n{long.replace(' ', '  ')}"),
+                                  (3, f"{short} {own[3]}"), (4, f"{own[3]} {short}")], "doc_id long, text string")
+    assert len(long) < 400
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert found == {1: f"{own[0]} {own[1]}", 2: f"{own[2]}\n", 3: f"{short} {own[3]}", 4: f"{own[3]} {short}"}

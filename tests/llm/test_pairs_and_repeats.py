@@ -76,6 +76,18 @@ def test_cut_is_that_of_counting_all_strings(spark, texts):
     assert {r.doc_id: (r.cut.n_bytes, r.cut.n_removed, r.cut.n_spans, bytes(r.cut.kept)) for r in found} == expected
 
 
+def test_cut_by_words_is_that_of_counting_all_passages(spark, texts):
+    rows = texts + [(1000, "中文" * 40), (1001, "x 文" + "中文" * 30)]
+    data = {i: re.findall(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", t or "") for i, t in rows}
+    count = Counter(tuple(w[k:k + 51]) for w in data.values() for k in range(len(w) - 50))
+    expected = {}
+    for i, w in data.items():
+        gone = {j for k in range(len(w) - 50) if count[tuple(w[k:k + 51])] > 1 for j in range(k, k + 51)}
+        expected[i] = "".join(x for j, x in enumerate(w) if j not in gone)
+    found = cut_repeats(frame(spark, rows), 51, as_text=True, words=True).collect()
+    assert {r.doc_id: "".join(r.cut.kept.split()) for r in found} == expected
+
+
 def test_merged_transforms_find_equal_strings_across_shards():
     rng = np.random.default_rng(1)
     strings = rng.integers(1, 4, (300, 4)).astype(np.uint64)
