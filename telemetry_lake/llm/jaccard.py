@@ -190,7 +190,8 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # Tile keys take more room than the time to compute them is worth, so they are not stored.
     tile, member = Window.partitionBy("tile"), F.xxhash64("node")
-    keyed = _signatures(documents, words, percent, tiles=True).where("n_shingles > 0 and doc_id is not null")
+    # Rows without an id go first: one of them could be the only one of its set that gets keys.
+    keyed = _signatures(documents.where("doc_id is not null"), words, percent, tiles=True).where("n_shingles > 0")
     tiles = (keyed.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("tiles").alias("tile"))
              .withColumns({"first": F.min("node").over(tile), "members": F.count("*").over(tile),
                            "_low": F.sum(member.bitwiseAND(0xFFFFFFFF)).over(tile), "_high": F.sum(F.shiftright(member, 32)).over(tile)})

@@ -61,6 +61,13 @@ def test_links_are_those_of_all_pairs(spark, texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_copies_of_a_row_without_id_keep_their_links(spark):
+    words = [f"w{i}" for i in range(200)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    rows = spark.createDataFrame([(None, text), (5, text), (3, near)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in link_similar(rows).collect()} == {None: None, 5: 3, 3: 3}
+
+
 def test_cut_is_that_of_counting_all_strings(spark, texts):
     length, expected = 400, {}
     data = {i: (t or "").encode() for i, t in texts}
