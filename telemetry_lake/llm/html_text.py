@@ -129,6 +129,7 @@ def features(elements: list[Element]) -> np.ndarray:
     """A row for each element."""
     out = np.zeros((len(elements), 2 * (len(TAG_KINDS) + len(WORD_KINDS)) + 10), np.float32)
     whole = max(elements[0].chars, 1)
+    place = {child: n for e in elements for n, child in enumerate(e.children)}
     for i, e in enumerate(elements):
         row = out[i]
         if e.tag in TAG_KIND:
@@ -142,7 +143,7 @@ def features(elements: list[Element]) -> np.ndarray:
         at *= 2
         siblings = elements[e.parent].children if e.parent >= 0 else [0]
         row[at:] = (e.depth, np.log1p(e.chars), e.chars / whole, e.link_chars / max(e.chars, 1), e.chars / e.elements,
-                    e.stops / max(e.chars, 1), len(e.children), len(siblings), siblings.index(i) / len(siblings) if len(siblings) < 200 else 0.5,
+                    e.stops / max(e.chars, 1), len(e.children), len(siblings), place.get(i, 0) / len(siblings),
                     e.chars / max(elements[e.parent].chars, 1) if e.parent >= 0 else 1)
     return out
 

@@ -84,6 +84,12 @@ def test_page_text_is_the_article(spark):
     assert odd.select(html_text.main_text(F.col("html"), model)).count() == 4
 
 
+def test_place_among_many_siblings_counts():
+    elements, _ = html_text.parse("<ul>" + "<li>x</li>" * 400 + "</ul>")
+    places = html_text.features(elements)[:, -2]
+    assert np.allclose(places[-400:], np.arange(400) / 400)
+
+
 def test_fingerprints_follow_edits(spark):
     words = [f"w{i * i % 997}" for i in range(600)]
     texts = [" ".join(words), " ".join(words[:590]), " ".join(words[300:] + words[:300]), " ".join(reversed(words)), "", None, "one"]
