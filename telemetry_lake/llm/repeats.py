@@ -67,18 +67,23 @@ def word_spans(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return at[start], np.append(at[1:], len(flat))[:len(at)][end]
 
 
-@F.arrow_udf(T.StringType())
-def word_codes(texts: pa.Array) -> pa.Array:
-    """Texts with a code of 6 bytes for each word and nothing between."""
+def word_codes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with a code of 6 bytes for each word and nothing between, and their offsets."""
+    first, end = word_spans(flat, offsets)
+    shifts = np.arange(CODE_BYTES, dtype=np.uint64) * np.uint64(6)
+    codes = (range_hashes(flat, first, end)[:, None] >> shifts & np.uint64(63)) + np.uint64(48)
+    return codes.astype(np.uint8).ravel(), np.searchsorted(first, offsets) * CODE_BYTES
+
+
+@F.arrow_udf(T.BinaryType())
+def coded(texts: pa.Array) -> pa.Array:
+    """The word codes of each text."""
     flat, offsets = flat_bytes(texts)
-    codes, ends = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
+    out = []
     for a, b in blocks(offsets, 1 << 20, 4096):
-        own, base = flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-        first, end = word_spans(own, base)
-        shifts = np.arange(CODE_BYTES, dtype=np.uint64) * np.uint64(6)
-        codes.append(((range_hashes(own, first, end)[:, None] >> shifts & np.uint64(63)) + np.uint64(48)).astype(np.uint8).ravel())
-        ends.append(np.searchsorted(first, base[1:]) * CODE_BYTES + ends[-1][-1])
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(np.concatenate(ends).astype(np.int32)), pa.py_buffer(np.concatenate(codes)))
+        codes, ends = word_codes(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        out += [codes[i:j].tobytes() for i, j in zip(ends, ends[1:])]
+    return pa.array(out, pa.binary())
 
 
 def sliding_argmin(x: np.ndarray, width: int) -> np.ndarray:
@@ -121,7 +126,7 @@ def _digest(data: memoryview) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-def _runs(documents: DataFrame, length: int) -> DataFrame:
+def _runs(documents: DataFrame, length: int, words: bool) -> DataFrame:
     """All runs: their text's keys, first start, number of starts, anchor, its hash as
     `place`, and a digest of their bytes as `content`."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +134,7 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
             flat, offsets = flat_bytes(batch.column("text"))
             for a, b in blocks(offsets, 1 << 20, 4096):
                 own, base = flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+                own, base = word_codes(own, base) if words else (own, base)
                 text, first, starts, anchor, place = text_runs(own, base, length)
                 data, rows = memoryview(own), pa.array(text + a)
                 contents = [_digest(data[i:j]) for i, j in zip(first.tolist(), (first + starts - 1 + length).tolist())]
@@ -153,11 +159,12 @@ def _judged(pieces: DataFrame) -> DataFrame:
             .drop("_copies", "_n", "_all"))
 
 
-def _with_bytes(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+def _with_bytes(runs: DataFrame, documents: DataFrame, length: int, words: bool) -> DataFrame:
     """Runs (_id, _hash, run: first start, starts, anchor) with their bytes."""
     spans = runs.groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "starts", "anchor")).alias("_runs"))
-    texts = documents.select("_id", "_hash", F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("_bytes"))
-    rows = texts.join(spans, ["_id", "_hash"]).select("_id", "_hash", F.transform("_runs", lambda r: F.struct(
+    data = coded("text") if words else F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    texts = documents.select("_id", "_hash", "text").join(spans, ["_id", "_hash"]).select("_id", "_hash", "_runs", data.alias("_bytes"))
+    rows = texts.select("_id", "_hash", F.transform("_runs", lambda r: F.struct(
         r["first"].alias("run"), r["starts"].alias("starts"), r["anchor"].alias("anchor"),
         F.substring("_bytes", r["first"] + 1, r["starts"] - 1 + length).alias("bytes"))).alias("_runs"))
     return rows.select("_id", "_hash", F.inline("_runs"))
@@ -239,15 +246,17 @@ def _edge_strings(pieces: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, offsets = flat_bytes(batch.column("bytes").cast(pa.large_binary()))
-            starts = batch.column("starts").to_numpy()
-            row = np.repeat(np.arange(len(starts)), starts)
-            shift = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
-            cuts = (offsets[row] + shift)[:, None] + np.array([0, STARTS - 1, length - STARTS + 1, length])
-            symbols = range_hashes(flat, cuts[:, :-1].ravel(), cuts[:, 1:].ravel()).reshape(-1, 3) | np.uint64(1)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(pa.array(row)) for k in ("_id", "_hash")),
-                 pa.array(batch.column("first").to_numpy()[row] + shift, pa.int32()),
-                 *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in symbols.T)], ["_id", "_hash", "first", *SYMBOLS])
+            for a, b in blocks(offsets, 1 << 20, 4096):
+                own, part = flat[offsets[a]:offsets[b]], batch.slice(a, b - a)
+                starts = part.column("starts").to_numpy()
+                row = np.repeat(np.arange(b - a), starts)
+                shift = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
+                cuts = (offsets[a + row] - offsets[a] + shift)[:, None] + np.array([0, STARTS - 1, length - STARTS + 1, length])
+                symbols = range_hashes(own, cuts[:, :-1].ravel(), cuts[:, 1:].ravel()).reshape(-1, 3) | np.uint64(1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(k).take(pa.array(row)) for k in ("_id", "_hash")),
+                     pa.array(part.column("first").to_numpy()[row] + shift, pa.int32()),
+                     *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in symbols.T)], ["_id", "_hash", "first", *SYMBOLS])
 
     return pieces.mapInArrow(work, "_id long, _hash long, first int, head long, middle long, tail long")
 
@@ -274,12 +283,12 @@ def _edge_repeats(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(repeats_in_order, "_id long, _hash long, first int, starts int"))
 
 
-def _repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
+def _repeated_starts(keyed: DataFrame, length: int, words: bool) -> DataFrame:
     """Starts of repeated strings by text (_id, _hash): arrays of first starts and of how many
-    follow each other."""
-    runs = written(_judged(_runs(keyed, length)))
+    follow each other. With `words`, strings are those of the word codes."""
+    runs = written(_judged(_runs(keyed, length, words)))
     # Texts are joined once with the few runs that need a closer look; only digests of blocks move after that.
-    opened = written(_with_bytes(runs.where("open"), keyed, length))
+    opened = written(_with_bytes(runs.where("open"), keyed, length, words))
     judged = written(_judged(_blocks(opened, length)))
     edges = (judged.where("open").join(opened.select("_id", "_hash", "run", "bytes"), ["_id", "_hash", "run"])
              .withColumn("bytes", F.substring("bytes", F.col("first") - F.col("run") + 1, F.col("starts") - 1 + length)))
@@ -299,7 +308,7 @@ def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False,
     characters of which only a part is left. With `words`, `length` counts words, whatever
     white space is between them, and the white space after a word goes with it."""
     keyed = documents.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
-    spans = _repeated_starts(keyed.withColumn("text", word_codes("text")), length * CODE_BYTES) if words else _repeated_starts(keyed, length)
+    spans = _repeated_starts(keyed, length * CODE_BYTES if words else length, words)
 
     @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, firsts: pa.Array, starts: pa.Array) -> pa.Array:
