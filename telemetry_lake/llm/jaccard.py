@@ -5,17 +5,11 @@ more. No similar pair is missed and no pair is taken on an estimate:
 
 * **Size-banded tiles.** Sets of one size band are cut into parts by a hash of the
   shingles. Similar sets differ in at most D shingles, so with more than D parts some part
-  is equal in both; documents meet in a tile when they share such a part. Of its parts a
-  document leaves out the lightest ones, as many as similar sets must share less one: the
-  heaviest shared part is never among them. So a common line or passage makes no tile.
-* **Stars first.** Every document is compared with the smallest id it meets, which links
-  most groups whole, in as many comparisons as there are documents.
-* **Bitmaps.** Where documents of a tile are still in different components, all their
-  pairs are held against an upper bound. A bit tells whether an odd number of shingles
-  fall on it, so each bit that differs stands for a shingle that only one set has; that
-  holds its worth in sets much larger than the bitmap. Large tiles are dealt out block by
-  block.
-* **Exact sets.** Only pairs within the bound are compared shingle by shingle.
+  is equal in both; documents meet in a tile when they share such a part. A document joins
+  the tiles of its heaviest parts only, one more than similar sets can differ in: the heaviest
+  shared part is always among them. So a common line or passage makes no tile.
+* **Hashed bitmaps** bound the overlap of two documents of a tile from above.
+* **Exact sets** decide about the pairs within the bound (see `set_links`).
 
 Shingles are 52-bit hashes. Documents with equal sets link without any comparison.
 """
@@ -28,153 +22,83 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from telemetry_lake.llm.components import connected_components
-from telemetry_lake.llm.shingles import mix, shingle_sets
+from telemetry_lake.llm.set_links import link_sets, set_bitmaps, set_sums, text_blocks
+from telemetry_lake.llm.shingles import mix
 from telemetry_lake.llm.storage import written
-from telemetry_lake.llm.utf8 import blocks, flat_bytes
 from telemetry_lake.sources.tables import TableFolder
 
-BITMAP_BITS = 1024
-BLOCK = 1024
+#: Distinct sets that a task remembers, to give tile keys to one of equal sets only.
+REMEMBERED = 1 << 20
 
 
 def size_bands(percent: int) -> np.ndarray:
     """Smallest set size of each band. Similar sets are in one band or in adjacent ones."""
-    edges, ratio = [1], max(1.5, 100 / percent)
+    edges, ratio = [1], max(3, 100 / percent)
     while edges[-1] < 1 << 40:
         edges.append(max(edges[-1] + 1, int(np.ceil(edges[-1] * ratio))))
     return np.array(edges)
 
 
-def tile_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """For each set the keys of the tiles that it is in."""
-    edges, out = size_bands(percent), [np.zeros(0, np.int64)] * len(sizes)
+def tile_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the tiles that each set is in, and the number of each key's set."""
+    edges, keys, owners = size_bands(percent), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     band = np.searchsorted(edges, sizes, "right") - 1
     first = np.cumsum(sizes) - sizes
+    largest = sizes * 100 // percent  # size of the largest similar set
     # A set that may resemble larger ones of the next band is in tiles of that band too.
     for shift in (0, 1):
-        member = (sizes > 0) & ((shift == 0) | (100 * sizes >= percent * edges[band + shift]))
+        member = (sizes > 0) & ((shift == 0) | (largest >= edges[band + shift]))
         for b in np.unique(band[member]):
-            rows = np.flatnonzero(member & (band == b))
-            differ = int((100 - percent) * 2 * (edges[b + shift + 1] - 1) // (100 + percent))
-            parts = differ * 7 // 5 + 1
+            rows, end = np.flatnonzero(member & (band == b)), edges[b + shift + 1] - 1
+            parts = int((100 - percent) * 2 * end // (100 + percent)) * 7 // 5 + 1
+            differ = (100 - percent) * (sizes[rows] + np.minimum(largest[rows], end)) // (100 + percent)
             own = np.repeat(np.arange(len(rows)), sizes[rows])
             at = np.arange(len(own)) + np.repeat(first[rows] - (np.cumsum(sizes[rows]) - sizes[rows]), sizes[rows])
             cell = own * parts + (mix(values[at], 11) % np.uint64(parts)).astype(np.int64)
             weight = np.bincount(cell, minlength=len(rows) * parts).reshape(-1, parts)
             total = np.zeros(len(rows) * parts, np.uint64)
             np.add.at(total, cell, mix(values[at], 12))
-            heaviest = np.argsort(-(weight * parts + np.arange(parts)), axis=1)[:, :differ + 1]
+            heaviest = np.argsort(-(weight * parts + np.arange(parts)), axis=1)[:, :differ.max() + 1]
             key = mix(np.take_along_axis(total.reshape(-1, parts), heaviest, 1)
                       + mix(heaviest.astype(np.uint64), 100 + int(b) + shift), 13).view(np.int64)
-            for row, keys in zip(rows, key):
-                out[row] = np.concatenate([out[row], keys])
-    return out
+            row, rank = np.nonzero(np.arange(heaviest.shape[1]) <= differ[:, None])
+            keys.append(key[row, rank])
+            owners.append(rows[row])
+    return np.concatenate(keys), np.concatenate(owners)
 
 
-def _set_sums(values: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
-    """A hash of each whole set."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values, seed), dtype=np.uint64)])
-    end = np.cumsum(sizes)
-    return (sums[end] - sums[end - sizes]).view(np.int64)
+def _signed(texts: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles, two hashes of the set and its bitmap."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, values, sizes in text_blocks(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), pa.array(set_sums(values, sizes, 21)), pa.array(set_sums(values, sizes, 22)),
+                 set_bitmaps(values, sizes)], ["doc_id", "n_shingles", "set_a", "set_b", "bitmap"])
+
+    return texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        work, "doc_id long, n_shingles long, set_a long, set_b long, bitmap binary")
 
 
-def _signatures(texts: DataFrame, words: int, percent: int, tiles: bool) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the set, and with `tiles` its tile keys. Of equal
-    sets in one task only the first gets keys."""
+def _tiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """node and group: the tiles of each document. Of equal sets in one task mostly only the
+    first has any."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
-        for batch in batches:
-            flat, offsets = flat_bytes(batch.column("text"))
-            for a, b in blocks(offsets, 1 << 20, 2048):
-                values, sizes = shingle_sets(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
-                one, two = _set_sums(values, sizes, 21), _set_sums(values, sizes, 22)
-                fresh = np.zeros(b - a, bool)
-                for i, key in enumerate(zip(one.tolist(), two.tolist())):
-                    if tiles and sizes[i] and key not in seen:
-                        seen.add(key)
-                        fresh[i] = True
-                keys = tile_keys(values[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32()),
-                                              pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tiles"])
-
-    return texts.select("doc_id", "text").mapInArrow(
-        work, "doc_id long, n_shingles long, set_a long, set_b long, tiles array<long>")
-
-
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """node, its sorted shingles as 64-bit numbers in bytes, and its bitmap."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = flat_bytes(batch.column("text"))
-            for a, b in blocks(offsets, 1 << 20, 2048):
-                values, sizes = shingle_sets(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
-                cell = np.repeat(np.arange(b - a), sizes) * BITMAP_BITS + (values % np.uint64(BITMAP_BITS)).astype(np.int64)
-                bits = (np.bincount(cell, minlength=(b - a) * BITMAP_BITS) % 2 == 1).reshape(-1, BITMAP_BITS)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node")[a:b], pa.array([x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])], pa.binary()),
-                     pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())], ["node", "shingles", "bitmap"])
-
-    return texts.mapInArrow(work, "node long, shingles binary, bitmap binary")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by their exact intersection."""
-    @F.arrow_udf(T.BooleanType())
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            x, y = (x, y) if len(x) <= len(y) else (y, x)
-            both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(x) else 0
-            out.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y"))
-    return pairs.join(left, "a").join(right, "b").where(similar("_x", "_y")).select("a", "b")
-
-
-def _bounded_pairs(tiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components in a block of a tile whose bitmaps allow them
-    to be similar. `tiles`: tile, one, two (block numbers), node, component, size, bitmap;
-    a block pair holds two blocks at most and is compared as a whole."""
-    def compare(part: dict[str, np.ndarray]) -> np.ndarray:
-        order = np.argsort(part["component"], kind="stable")
-        node, component, size, bits = (part[k][order] for k in ("node", "component", "size", "bitmap"))
-        found = []
-        for i in range(len(node) - 1):
-            j = np.searchsorted(component, component[i], "right")
-            differ = np.bitwise_count(bits[i] ^ bits[j:]).sum(1, dtype=np.int64)
-            both = (size[i] + size[j:] - differ) // 2
-            near = j + np.flatnonzero(100 * both >= percent * (size[i] + size[j:] - both))
-            found.append(np.stack([np.full(len(near), node[i]), node[near]], 1))
-        return np.concatenate([np.zeros((0, 2), np.int64), *found])
+        for ids, values, sizes in text_blocks(batches, words):
+            fresh = np.zeros(len(sizes), bool)
+            for i, key in enumerate(zip(set_sums(values, sizes, 21).tolist(), set_sums(values, sizes, 22).tolist())):
+                if sizes[i] and key not in seen:
+                    seen.add(key)
+                    fresh[i] = True
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            keys, owner = tile_keys(values[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(keys)], ["node", "group"])
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried: dict[str, np.ndarray] | None = None
-        names = ["tile", "one", "two", "node", "component", "size"]
-        for batch in (*batches, None):
-            if batch is not None:
-                new = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in names}
-                new["bitmap"] = np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
-                carried = new if carried is None else {k: np.concatenate([carried[k], new[k]]) for k in new}
-            if carried is None or not len(carried["tile"]):
-                continue
-            change = np.any([carried[k][1:] != carried[k][:-1] for k in ("tile", "one", "two")], axis=0)
-            cuts = [0, *(np.flatnonzero(change) + 1), *([len(carried["tile"])] if batch is None else [])]
-            pairs = [compare({k: v[a:b] for k, v in carried.items()}) for a, b in zip(cuts, cuts[1:])]
-            pairs = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            carried = {k: v[cuts[-1]:] for k, v in carried.items()}
-
-    return (tiles.repartition("tile", "one", "two").sortWithinPartitions("tile", "one", "two")
-            .mapInArrow(work, "a long, b long").distinct())
+    # Rows without an id go first: one of them could be the only one of its set that gets keys.
+    return (texts.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
+            .mapInArrow(work, "node long, group long"))
 
 
 def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -183,40 +107,16 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Null and empty texts have no shingles and link with nothing. Rows that repeat an id
     share its component. A null id stays without a component."""
-    signed = written(_signatures(documents, words, percent, tiles=False))
-    filled = signed.where("n_shingles > 0 and doc_id is not null")
-    copies = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("b"), F.count("*").alias("_n")).where("_n > 1")
-    copies = filled.select("set_a", "set_b", F.col("doc_id").alias("a")).join(copies, ["set_a", "set_b"]).select("a", "b")
-
+    signed = written(_signed(documents, words))
     # Tile keys take more room than the time to compute them is worth, so they are not stored.
-    tile, member = Window.partitionBy("tile"), F.xxhash64("node")
-    # Rows without an id go first: one of them could be the only one of its set that gets keys.
-    keyed = _signatures(documents.where("doc_id is not null"), words, percent, tiles=True).where("n_shingles > 0")
-    tiles = (keyed.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("tiles").alias("tile"))
-             .withColumns({"first": F.min("node").over(tile), "members": F.count("*").over(tile),
-                           "_low": F.sum(member.bitwiseAND(0xFFFFFFFF)).over(tile), "_high": F.sum(F.shiftright(member, 32)).over(tile)})
-             .where("members > 1"))
+    tile, member = Window.partitionBy("group"), F.xxhash64("node")
+    shared = (_tiles(documents, words, percent)
+              .withColumns({"first": F.min("node").over(tile), "members": F.count("*").over(tile),
+                            "_low": F.sum(member.bitwiseAND(0xFFFFFFFF)).over(tile), "_high": F.sum(F.shiftright(member, 32)).over(tile)})
+              .where("members > 1"))
     # Similar documents share many tiles; of tiles with the same members one is enough.
-    tiles = written(tiles.select("node", "size", F.xxhash64("first", "members", "_low", "_high").alias("tile"), "first", "members")
-                    .distinct())
-    nodes = tiles.select("node").distinct()
-    sets = _sets(documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), words).checkpoint()
-    stars = tiles.groupBy(F.col("node").alias("a")).agg(F.min("first").alias("b")).where("a > b")
-    found = connected_components(copies.unionByName(_similar(stars, sets, percent))).checkpoint()
-
-    placed = tiles.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = (placed.withColumns({"low": F.min("component").over(tile), "high": F.max("component").over(tile)})
-             .where("low < high"))
-    block_count = F.ceil(F.col("members") / BLOCK).cast("int")
-    blocked = (apart.withColumn("_own", F.pmod(F.xxhash64("node"), block_count).cast("int"))
-               .withColumn("_other", F.explode(F.sequence(F.lit(0), block_count - 1)))
-               .select("tile", F.least("_own", "_other").alias("one"), F.greatest("_own", "_other").alias("two"),
-                       "node", "component", "size"))
-    pairs = _bounded_pairs(blocked.join(sets.select("node", "bitmap"), "node"), percent)
-    more = _similar(pairs, sets, percent)
-    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    members = written(shared.select("node", F.xxhash64("first", "members", "_low", "_high").alias("group"), "first", "members").distinct())
+    return link_sets(signed, members, documents, words, percent)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

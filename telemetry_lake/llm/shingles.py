@@ -61,7 +61,8 @@ def shingle_sets(flat: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     shingle = np.zeros(len(word), np.uint64)
     for i in range(words):
         shifted, same = np.zeros(len(word), np.uint64), np.zeros(len(word), bool)
-        shifted[:len(word) - i], same[:len(word) - i] = word[i:], owner[i:] == owner[:len(word) - i]
+        left = max(len(word) - i, 0)
+        shifted[:left], same[:left] = word[i:], owner[i:] == owner[:left]
         shingle = mix(shingle + np.where(same, shifted, np.uint64(0)), 3 + i)
     count = np.bincount(owner, minlength=n)
     at = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)  # number of the word in its text
