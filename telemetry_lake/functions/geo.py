@@ -3,6 +3,8 @@ arrival test. Inputs are degrees."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    # Rounding can push a a hair above 1 for antipodal points; asin would give NaN.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # Rounding can push a a hair above 1 for antipodal points; asin gives NaN then.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(a)), F.lit(math.pi / 2))
 
 
 def bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -11,20 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_lake.functions.json_text import single_json
-
-# Standard JSON only: unquoted NaN or Infinity is not a number here.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+# A JSON number, and an array of exactly two of them with nothing around it. The text is
+# checked by this pattern and parsed once.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_PAIR = r"^[ \t\r\n]*\[[ \t\r\n]*NUMBER[ \t\r\n]*,[ \t\r\n]*NUMBER[ \t\r\n]*\][ \t\r\n]*\z".replace("NUMBER", _NUMBER)
 
 
 def parse_position(location: Column | str) -> Column:
     """Struct ``(latitude, longitude)`` of doubles; both NULL unless the text is valid."""
     text = F.col(location) if isinstance(location, str) else location
-    arr = F.from_json(single_json(text), "array<double>", _JSON_OPTIONS)
-    lat = F.try_element_at(arr, F.lit(1))
-    lon = F.try_element_at(arr, F.lit(2))
-    ok = (F.size(arr) == 2) & lat.isNotNull() & lon.isNotNull()
-    return F.struct(F.when(ok, lat).alias("latitude"), F.when(ok, lon).alias("longitude"))
+    arr = F.from_json(F.when(text.rlike(_PAIR), text), "array<double>")
+    return F.struct(F.try_element_at(arr, F.lit(1)).alias("latitude"), F.try_element_at(arr, F.lit(2)).alias("longitude"))
 
 
 def with_position(df: DataFrame, location: str = "location", prefix: str = "") -> DataFrame:

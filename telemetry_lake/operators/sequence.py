@@ -10,7 +10,7 @@ the last rows of segments.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,31 +34,45 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 def with_previous(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
                   order: Sequence[str] = ("timestamp", "id"), dedupe_id: str | None = None,
-                  segment_s: int | None = None) -> DataFrame:
+                  segment_s: int | None = None,
+                  within: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the key's previous row.
 
     Rows are ordered by ``order`` within ``key``; the key's first row gets NULLs.
     With ``dedupe_id`` the rows are also deduplicated on that id inside the same
     shuffle (copies are whole-row equal, so they share key, time and segment), which
-    saves a shuffle.
+    saves a shuffle. ``within`` may reduce rows there in another way; the last row of a
+    segment in ``order`` must be one that it keeps.
 
     The hand-over between segments (each segment's last row) is an aggregate over the
     rows before the shuffle, pre-aggregated per task, so the full data is
     shuffled once. Copies do not disturb it: they are equal.
     """
+    return _with_neighbour(df, carry, key, order, within or (DataFrame.distinct if dedupe_id else None), segment_s, ahead=False)
+
+
+def with_next(df: DataFrame, carry: Sequence[str], key: str = "deviceId",
+              order: Sequence[str] = ("timestamp", "id"), dedupe_id: str | None = None) -> DataFrame:
+    """As ``with_previous``, with ``next_<c>`` from the key's following row."""
+    return _with_neighbour(df, carry, key, order, DataFrame.distinct if dedupe_id else None, None, ahead=True)
+
+
+def _with_neighbour(df: DataFrame, carry: Sequence[str], key: str, order: Sequence[str],
+                    within: Callable[[DataFrame], DataFrame] | None, segment_s: int | None, ahead: bool) -> DataFrame:
     seg = segment(df, order[0], segment_s)
-    rows = seg.repartition(key, SEG).distinct() if dedupe_id else seg
-    w = Window.partitionBy(key, SEG).orderBy(*_order_cols(order))
+    rows = within(seg.repartition(key, SEG)) if within else seg
+    name, nearest = ("next", F.min_by) if ahead else ("prev", F.max_by)
+    # Looking ahead is looking back in reversed order.
+    w = Window.partitionBy(key, SEG).orderBy(*[F.col(c).desc() if ahead else F.col(c).asc() for c in order])
+    segments = Window.partitionBy(key).orderBy(F.col(SEG).desc() if ahead else F.col(SEG).asc())
     lagged = rows.select("*", F.row_number().over(w).alias("_rn"),
-                         *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
-    last = (seg.groupBy(key, SEG)
-               .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
-    handover = last.select(key, SEG, F.lag("_last").over(Window.partitionBy(key).orderBy(SEG)).alias("_before"))
+                         *[F.lag(c).over(w).alias(f"{name}_{c}") for c in carry])
+    edge = seg.groupBy(key, SEG).agg(nearest(F.struct(*carry), F.struct(*order)).alias("_edge"))
+    handover = edge.select(key, SEG, F.lag("_edge").over(segments).alias("_beyond"))
     out = lagged.join(handover, [key, SEG], "left")
-    first = F.col("_rn") == 1
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"prev_{c}")))
-    return out.drop("_rn", "_before")
+        out = out.withColumn(f"{name}_{c}", F.when(F.col("_rn") == 1, F.col(f"_beyond.{c}")).otherwise(F.col(f"{name}_{c}")))
+    return out.drop("_rn", "_beyond")
 
 
 def with_running_count(df: DataFrame, flag: str, out_col: str, key: str = "deviceId",

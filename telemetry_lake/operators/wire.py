@@ -132,6 +132,25 @@ def quarantine(frames: DataFrame) -> DataFrame:
                   .where(F.col("reason").isNotNull()))
 
 
+def rejected(frames: DataFrame) -> DataFrame:
+    """Messages of the feeds that give no record, unchanged, with the reason: that of
+    ``payload_problem``, or 'no_id' for an object without an id."""
+    record = F.from_json(payload_text(F.col("value")), "id string", JSON_OPTIONS)
+    return (frames.where(F.col("topic").isin(*TOPICS)).where(record["id"].isNull())
+                  .select("topic", "partition", "offset", "timestamp", "key", "value",
+                          F.coalesce(payload_problem(F.col("value")), F.lit("no_id")).alias("reason")))
+
+
+def first_deliveries(frames: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's records with an id, one per id: that of the message which the broker took
+    first (of equal times the lower partition, then the lower offset)."""
+    sent = frames.where(F.col("topic") == feed.topic).select(
+        "value", F.struct("timestamp", "partition", "offset").alias("_sent"))
+    records = decode_records(sent, feed, keep=["_sent"]).where(F.col("id").isNotNull())
+    return (records.groupBy("id").agg(F.min_by(F.struct(*feed.columns), "_sent").alias("_first"))
+                   .select("_first.*"))
+
+
 def replay(frames: DataFrame, topic: str) -> DataFrame:
     """One topic's messages for inspection: key and value as text (invalid UTF-8
     replaced, never an error), nothing dropped."""

@@ -3,13 +3,17 @@ date-partitioned rewrite of a landed table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_lake.feeds import TOPICS
+from telemetry_lake.feeds import FEEDS, TOPICS
 from telemetry_lake.functions.timeparts import utc_date
 from telemetry_lake.operators import summaries
+from telemetry_lake.operators.mart import COLUMNS, build_mart
 from telemetry_lake.session import new_work_dir
+from telemetry_lake.sources.history import merge_messages
 from telemetry_lake.sources.lake import register_tables
 from telemetry_lake.sources.reports import export_report, latest_report, read_csv_report
 from telemetry_lake.sources.tables import TableFolder
@@ -53,3 +57,18 @@ def partition_lake_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'by_date')}/vehicle_data"
     partition_by_event_date(TableFolder(spark, tables_dir).vehicle(), path)
     return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def merge_message_batch(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the raw messages into the history of the landed tables and report per table and
+    day. With the ``root`` of an earlier run only what it lacks is added."""
+    t = TableFolder(spark, tables_dir)
+    return merge_messages(spark, root or new_work_dir(spark, "history"), t.messages(), {f.topic: t.read(f.topic) for f in FEEDS})
+
+
+def hourly_fleet_mart(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Build the fleet mart as a catalog table (a new one without a name) and return its rows."""
+    t = TableFolder(spark, tables_dir)
+    table = table or f"fleet_hours_{uuid.uuid4().hex[:12]}"
+    build_mart(spark, table, {f.label: t.read(f.topic) for f in FEEDS}, t.routes())
+    return spark.table(table).select(*COLUMNS)

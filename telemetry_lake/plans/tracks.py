@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_lake.operators import tracks
+from telemetry_lake.operators import replay, tracks
 from telemetry_lake.sources.tables import TableFolder
 
 
@@ -64,3 +64,14 @@ def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stationary_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops longer than ten minutes within 50 m, from the vehicle feed."""
     return tracks.stationary_periods(TableFolder(spark, tables_dir).vehicle())
+
+
+def positions_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle at each whole minute, filled in between its records."""
+    return replay.positions_by_minute(TableFolder(spark, tables_dir).vehicle())
+
+
+def nearest_vehicles_to_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three vehicles nearest to each incident when it was first reported active."""
+    t = TableFolder(spark, tables_dir)
+    return replay.nearest_vehicles(t.emergency(), t.vehicle())

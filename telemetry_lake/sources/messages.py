@@ -10,6 +10,7 @@ cluster with a broker, the same jobs read the topic through Spark's Kafka source
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -22,29 +23,31 @@ from telemetry_lake.feeds import FRAME_SCHEMA
 @dataclass(frozen=True)
 class MessageSource:
     """Where frames come from: ``brokers`` (a Kafka bootstrap list) or ``path`` (a
-    folder or glob of Parquet frame files)."""
+    folder or glob of Parquet frame files).
+
+    A stream takes at most ``max_messages_per_trigger`` messages from a broker, or
+    ``max_files_per_trigger`` files, in one micro-batch, so a backlog is worked off in steps.
+    ``options`` go to the reader last."""
 
     path: str | None = None
     brokers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    max_messages_per_trigger: int | None = None
 
-    def _kafka(self, reader, topics: Iterable[str]):
-        r = (reader.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-                   .option("subscribe", ",".join(topics)))
-        for k, v in self.options.items():
-            r = r.option(k, v)
-        return r.load()
+    def _kafka(self, reader, **options: str) -> DataFrame:
+        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.brokers)
+        for k, v in {**options, **self.options}.items():
+            reader = reader.option(k, v)
+        return reader.load()
 
     def stream(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
         """A stream of frames of the given topics, from the earliest offset on first
         start; later starts resume from the query's checkpoint."""
         topics = list(topics)
         if self.brokers:
-            reader = spark.readStream.option("startingOffsets", "earliest")
-            if self.max_files_per_trigger:
-                reader = reader.option("maxOffsetsPerTrigger", self.max_files_per_trigger)
-            return self._kafka(reader, topics)
+            limit = {"maxOffsetsPerTrigger": str(self.max_messages_per_trigger)} if self.max_messages_per_trigger else {}
+            return self._kafka(spark.readStream, subscribe=",".join(topics), startingOffsets="earliest", **limit)
         reader = spark.readStream.schema(FRAME_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
@@ -56,10 +59,16 @@ class MessageSource:
         """A bounded read of the given topics from their start."""
         topics = list(topics)
         if self.brokers:
-            reader = spark.read.option("startingOffsets", "earliest").option("endingOffsets", "latest")
-            return self._kafka(reader, topics)
+            return self._kafka(spark.read, subscribe=",".join(topics), startingOffsets="earliest", endingOffsets="latest")
         return spark.read.schema(FRAME_SCHEMA).parquet(self.path).where(_topic_filter(topics))
 
+    def read_range(self, spark: SparkSession, topic: str, partition: int, first: int, end: int) -> DataFrame:
+        """A bounded read of one topic partition from offset ``first`` up to, without, ``end``."""
+        if self.brokers:
+            at = [json.dumps({topic: {str(partition): offset}}) for offset in (first, end)]
+            return self._kafka(spark.read, assign=json.dumps({topic: [partition]}), startingOffsets=at[0], endingOffsets=at[1])
+        return self.read(spark, [topic]).where((F.col("partition") == partition) & (F.col("offset") >= first) & (F.col("offset") < end))
+
 
 def _topic_filter(topics: list[str]):
     return F.col("topic").isin(*topics)

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetry_lake.feeds import EVENT_TIME, WATERMARK_DELAY
+from telemetry_lake.functions.geo import arrived, haversine_km
+from telemetry_lake.functions.positions import with_position
 from telemetry_lake.operators.dedupe import TICK_KEY
 from telemetry_lake.operators.incidents import active_alerts
 from telemetry_lake.operators.state import POSITIONS, DeviceStateTable, IncidentTable, latest_positions
 from telemetry_lake.operators.ticks import FEED_ORDER
+from telemetry_lake.operators.tracks import TRIP_GAP_S
 from telemetry_lake.streaming.landing import check_checkpoint
 
 DAY = "1 day"
@@ -124,6 +127,34 @@ def alerts_stream(emergency: DataFrame, routes: DataFrame) -> DataFrame:
     return active_alerts(dedupe_stream(emergency), routes)
 
 
+def silence_alerts_stream(vehicle: DataFrame, routes: DataFrame, silent_s: int = int(TRIP_GAP_S)) -> DataFrame:
+    """An alert for every trip of a registered vehicle that ends, by more than ``silent_s`` of
+    silence, before the vehicle arrives: deviceId, last_seen, its last valid position with its
+    time, and the distance left to the destination.
+
+    A trip is a session window per device. Its state is one row (last time, last position,
+    arrived or not), to which copies and late rows can be added in any order. Once the
+    watermark shows that no record can continue the trip, the alert is appended and the state
+    goes; the checkpoint keeps a restart from raising it again.
+    """
+    r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    # The device depends on the event time here, or the join's filter on it would move below
+    # the watermark and take the heartbeats away before they are seen.
+    device = F.when(F.col("timestamp").isNotNull(), F.col("deviceId")).alias("deviceId")
+    v = with_position(watermarked(vehicle).select("id", device, "timestamp", "location")).join(r, "deviceId")
+    valid = F.col("latitude").isNotNull()
+    there = arrived(*[F.col(c) for c in ("latitude", "longitude", "origin_lat", "origin_lon", "dest_lat", "dest_lon")])
+    # A record that follows after exactly the gap still belongs to the session.
+    trips = v.groupBy("deviceId", F.session_window("timestamp", f"{silent_s} seconds")).agg(
+        F.max("timestamp").alias("last_seen"),
+        F.max(F.when(valid, F.struct("timestamp", "id", "latitude", "longitude", "dest_lat", "dest_lon"))).alias("_p"),
+        F.max(F.coalesce(there, F.lit(False))).alias("_arrived"))
+    left = haversine_km(F.col("_p.latitude"), F.col("_p.longitude"), F.col("_p.dest_lat"), F.col("_p.dest_lon"))
+    return trips.where(~F.col("_arrived")).select(
+        "deviceId", "last_seen", F.col("_p.timestamp").alias("position_time"), "_p.latitude", "_p.longitude",
+        left.alias("remaining_km"))
+
+
 def latest_position_updates(vehicle: DataFrame) -> DataFrame:
     """Per device, the latest valid position seen so far; emitted as updates."""
     return latest_positions(watermarked(vehicle))

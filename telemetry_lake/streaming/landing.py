@@ -23,11 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemetry_lake import fs
 from telemetry_lake.feeds import EVENT_TIME, FEEDS, WATERMARK_DELAY, Feed
+from telemetry_lake.functions.timeparts import utc_date
 from telemetry_lake.operators.wire import decode_records, quarantine
 from telemetry_lake.sources.lake import LakeLayout
 from telemetry_lake.sources.messages import MessageSource
 
 ONE_SHOT = {"availableNow": True}
+#: Partition column of tables laid out by date.
+EVENT_DATE = "event_date"
 #: Seconds between looks at running queries.
 POLL_S = 0.2
 
@@ -61,13 +64,18 @@ def _start(df: DataFrame, output: str, checkpoint: str, name: str, trigger: Mapp
 
 
 def land_feed(spark: SparkSession, source: MessageSource, feed: Feed, lake: LakeLayout,
-              trigger: Mapping | None = None) -> StreamingQuery:
+              trigger: Mapping | None = None, by_date: bool = False) -> StreamingQuery:
     """Start the landing query of one feed. ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (``ONE_SHOT`` drains the input and stops)."""
+    ``DataStreamWriter.trigger``: ``ONE_SHOT`` drains the input in batches of the source's
+    limit and stops, ``{"processingTime": "30 seconds"}`` starts a batch every 30 seconds.
+    With ``by_date`` the table is laid out by ``event_date``, the UTC date of the event time
+    (rows without one have a partition of their own)."""
     output, checkpoint = lake.data(feed.topic), lake.checkpoint(feed.topic)
     check_checkpoint(spark, output, checkpoint)
     records = landing_stream(source.stream(spark, [feed.topic]), feed)
-    return _start(records, output, checkpoint, f"land_{feed.topic}", trigger)
+    if by_date:
+        records = records.withColumn(EVENT_DATE, utc_date(F.col(EVENT_TIME)))
+    return _start(records, output, checkpoint, f"land_{feed.topic}", trigger, [EVENT_DATE] if by_date else ())
 
 
 def land_quarantine(spark: SparkSession, source: MessageSource, lake: LakeLayout,
@@ -81,14 +89,14 @@ def land_quarantine(spark: SparkSession, source: MessageSource, lake: LakeLayout
 
 def start_ingest(spark: SparkSession, source: MessageSource, lake: LakeLayout,
                  feeds: Iterable[Feed] = FEEDS, trigger: Mapping | None = None,
-                 with_quarantine: bool = False) -> dict[str, StreamingQuery]:
+                 with_quarantine: bool = False, by_date: bool = False) -> dict[str, StreamingQuery]:
     """Start one landing query per feed, all in this session and running concurrently.
     Each keeps its own checkpoint, so one feed's progress never holds another back."""
     feeds = list(feeds)
     started: dict[str, StreamingQuery] = {}
     try:
         for f in feeds:
-            started[f.topic] = land_feed(spark, source, f, lake, trigger)
+            started[f.topic] = land_feed(spark, source, f, lake, trigger, by_date)
         if with_quarantine:
             started["_quarantine"] = land_quarantine(spark, source, lake, [f.topic for f in feeds], trigger)
     except Exception:
@@ -133,9 +141,9 @@ def drain(queries: Mapping[str, StreamingQuery]) -> None:
 
 
 def ingest_once(spark: SparkSession, source: MessageSource, lake: LakeLayout,
-                feeds: Iterable[Feed] = FEEDS, with_quarantine: bool = False) -> None:
+                feeds: Iterable[Feed] = FEEDS, with_quarantine: bool = False, by_date: bool = False) -> None:
     """One-shot ingest: land everything available on every feed, then stop."""
-    drain(start_ingest(spark, source, lake, feeds, ONE_SHOT, with_quarantine))
+    drain(start_ingest(spark, source, lake, feeds, ONE_SHOT, with_quarantine, by_date))
 
 
 def read_landed(spark: SparkSession, lake: LakeLayout, feed: Feed) -> DataFrame:
@@ -143,6 +151,14 @@ def read_landed(spark: SparkSession, lake: LakeLayout, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.landed_schema()).parquet(lake.data(feed.topic))
 
 
+def landed_by_date(spark: SparkSession, lake: LakeLayout, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+    """Rows per topic and event date of a lake laid out by date: topic, event_date, n_rows.
+    Only the partitions' row counts are read, no columns."""
+    parts = [spark.read.schema(f.landed_schema().add(EVENT_DATE, "date")).parquet(lake.data(f.topic))
+             .select(F.lit(f.topic).alias("topic"), EVENT_DATE) for f in feeds]
+    return reduce(DataFrame.unionByName, parts).groupBy("topic", EVENT_DATE).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def landing_report(spark: SparkSession, lake: LakeLayout, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """Per landed topic with rows: rows landed and rows whose every column is NULL."""
     parts = []

@@ -128,3 +128,32 @@ def test_streamed_state_tables_equal_batch_merges(spark, scratch):
                              f"{scratch}/ck2", trigger=ONE_SHOT).awaitTermination()
     want = state_jobs.device_state_upsert(spark, d, f"{scratch}/dev_batch")
     assert_same_rows(spark_rows(DeviceStateTable(spark, f"{scratch}/dev").read()), spark_rows(want), want.columns)
+
+
+def test_silent_vehicles_alert_once(spark, scratch):
+    src = f"{scratch}/vehicle"
+    routes = spark.createDataFrame([(d, 0.0, 0.0, 10.0, 10.0) for d in ("d1", "d2", "d3")],
+                                   "deviceId string, origin_lat double, origin_lon double, dest_lat double, dest_lon double")
+
+    def v(i, device, seconds, loc):
+        return (i, device, T0 + dt.timedelta(seconds=seconds), loc, None, None, None, None, None, None)
+
+    def run():
+        stream = spark.readStream.schema(_schema("vehicle")).parquet(src)
+        rows = run_to_table(spark, cont.silence_alerts_stream(stream, routes), "silent", f"{scratch}/job").collect()
+        return sorted((r.deviceId, (r.last_seen - T0).total_seconds(), r.position_time and (r.position_time - T0).total_seconds(),
+                       r.latitude, r.remaining_km and round(r.remaining_km)) for r in rows)
+
+    _write(spark, src, "vehicle", [
+        v("a", "d1", 0, "[1.0,10.0]"), v("b", "d1", 600, "[2.0]"), v("b", "d1", 600, "[2.0]"),  # exactly 600 s: one trip
+        v("c", "d1", 1200.000001, "[9.0,10.0]"),                                                # a microsecond more: the next
+        v("d", "d2", 0, "[1.0,1.0]"), v("e", "d2", 60, "[11.0,10.0]"), v("f", "d2", 120, "[1.0,1.0]"),  # arrived on the way
+        v("g", "d3", 0, None), v("h", "unknown", 0, "[1.0,1.0]")])
+    over = ("d3", 0.0, None, None, None)
+    assert run() == [over]  # nothing shows yet that the trip of d1 is over
+    _write(spark, src, "vehicle", [_heartbeat("vehicle", T0 + dt.timedelta(seconds=1500))])
+    first = [("d1", 600.0, 0.0, 1.0, 1001), over]
+    assert run() == first
+    assert run() == first  # a restart raises none again
+    _write(spark, src, "vehicle", [v("i", "d1", 1750, "[9.5,10.0]"), _heartbeat("vehicle", T0 + dt.timedelta(days=1))])
+    assert run() == [first[0], ("d1", 1750.0, 1750.0, 9.5, 56), first[1]]
