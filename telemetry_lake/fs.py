@@ -31,3 +31,9 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one file or folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
