@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,7 +28,9 @@ from pyspark.sql import types as T
 from telemetry_lake.llm.boosting import BoostedTrees, fit_trees
 from telemetry_lake.sources.tables import TableFolder
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+#: An opening tag of the main text, as most pages name it.
+MAIN = re.compile(r"<(article|main)\b[^<>]*>", re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style noscript template head title svg iframe object select textarea button".split())
@@ -72,33 +75,39 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     with a space in the text, and so does a line break."""
     elements, pieces, stack, at = [Element("html", frozenset(), -1, 0)], [], [0], 0
     hidden = 0
+    # Where the open elements of each tag, and those that are no part of a line, stand in the stack.
+    places: dict[str, list[int]] = defaultdict(list)
+    outer: list[int] = []
 
     def close(to: int) -> None:
         nonlocal hidden
         while len(stack) > to:
             tag = elements[stack.pop()].tag
+            places[tag].pop()
             hidden -= tag in HIDDEN
             if tag not in INLINE:
+                outer.pop()
                 pieces.append((stack[-1], " "))
 
     def text(piece: str) -> None:
         if piece and not hidden:
             pieces.append((stack[-1], html.unescape(piece)))
 
-    while found := TOKEN.search(page, at):
+    # Nothing after the last ">" is a tag; a search there would read to the end each time.
+    last = page.rfind(">") + 1
+    while found := TOKEN.search(page, at, last):
         text(page[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
             continue
         if found[1]:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), None)
-            if open_at:
-                close(open_at)
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag not in INLINE:
             pieces.append((stack[-1], " "))
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag not in INLINE), 0)
+            open_at = outer[-1] if outer else 0
             if open_at and (elements[stack[open_at]].tag == "p" and tag not in VOID
                             or tag in CLOSES_ITSELF and elements[stack[open_at]].tag == tag):
                 close(open_at)
@@ -107,10 +116,13 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         words = frozenset(w for value in NAMED.findall(found[3]) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
         elements.append(Element(tag, words, stack[-1], len(stack)))
         elements[stack[-1]].children.append(len(elements) - 1)
+        places[tag].append(len(stack))
+        if tag not in INLINE:
+            outer.append(len(stack))
         stack.append(len(elements) - 1)
         hidden += tag in HIDDEN
         if tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
             at = end.start() if end else len(page)
     text(page[at:])
     for owner, piece in pieces:
@@ -193,7 +205,7 @@ def redress(page: str, other: str, chance: random.Random) -> str:
                            for _ in range(chance.randint(1, 6)))
     box = lambda kind, tags: (lambda t: f'<{t} {chance.choice(["class", "id"])}="{pick(kind)}">{said()}</{t}>')(chance.choice(tags))
     if chance.random() < 0.6:  # the word `dressed` marks the main text for `labelled` only
-        page = page.replace("<article>", f'<div class="dressed {pick("content")}">').replace("</article>", "</div>")
+        page = re.sub(r"</(article|main)\s*>", "</div>", MAIN.sub(f'<div class="dressed {pick("content")}">', page), flags=re.I)
     for tag, kind in (("nav", "menu"), ("footer", "frame")):
         if chance.random() < 0.5:
             page = page.replace(f"<{tag}>", f'<div class="{pick(kind)}">').replace(f"</{tag}>", "</div>")
@@ -207,11 +219,13 @@ def redress(page: str, other: str, chance: random.Random) -> str:
     return head + (comments + cut if inner and end == "</article>" else cut + comments if end != "</body>" else comments + cut) + tail if cut else page
 
 
-def fit_page_model(pages: DataFrame, sample: int = 300, dresses: int = 3, max_chars: int = 20_000) -> BoostedTrees | None:
-    """Learn from at most `sample` pages of at most `max_chars` characters that have an
-    `article` element; None if there are none."""
-    rows = (pages.where(F.col("html").contains("<article>") & (F.length("html") <= max_chars))
-            .select("html", F.xxhash64("html").alias("_order")).orderBy("_order").limit(sample).collect())
+def fit_page_model(pages: DataFrame, sample: int = 300, dresses: int = 3) -> BoostedTrees | None:
+    """Learn from about `sample` pages, of any length, that have an `article` or `main` element;
+    None if there are none. Only these pages reach the driver."""
+    named = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    share = sample / max(named.count(), 1)
+    rows = named.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000).select("html").collect()
+    rows.sort(key=lambda row: row.html)
     if not rows:
         return None
     chance, x, y = random.Random(5), [], []

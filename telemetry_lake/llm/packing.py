@@ -52,6 +52,22 @@ def _encoding(folder: str):
                              special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@functools.lru_cache(maxsize=2)
+def _slow_encoding(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """Token ids of a text without the end. The fast encoder gives up on very long runs of white
+    space; such texts take the slow one."""
+    try:
+        return _encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_slow_encoding(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(text: Column, tokenizer_dir: str, keep_ids: bool = False, capacity: int = SEQUENCE_TOKENS) -> Column:
     """Array of a document's pieces: number, start (tokens before it), length, checksum of
     the ids as little-endian 32-bit numbers and, if asked for, the ids. Null counts as an
@@ -60,9 +76,9 @@ def token_pieces(text: Column, tokenizer_dir: str, keep_ids: bool = False, capac
 
     @F.arrow_udf(T.ArrayType(T.StructType(fields)))
     def pieces(texts: pa.Array) -> pa.Array:
-        encoding, columns, ends = _encoding(tokenizer_dir), [[] for _ in fields], [0]
+        columns, ends = [[] for _ in fields], [0]
         for text in texts.to_pylist():
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(token_ids(text or "", tokenizer_dir), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 for column, value in zip(columns, (i, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].astype(np.int32))):

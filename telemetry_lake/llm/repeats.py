@@ -346,7 +346,9 @@ def cut_repeats(documents: DataFrame, length: int = 400, as_text: bool = False,
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the removal of repeated 400-byte strings leaves of every document: doc_id,
-    n_bytes, n_removed, n_spans, kept_sha256."""
+    """What the removal of repeated 400-byte strings leaves of every document: doc_id, n_bytes
+    (before), n_removed, n_spans, kept_sha256 and the remaining text, in which a character
+    that was cut in two is marked as unreadable."""
     found = cut_repeats(TableFolder(spark, tables_dir).read("documents").select("doc_id", "text"))
-    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("cut.kept").cast("string")).alias("text"))

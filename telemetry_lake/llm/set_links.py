@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from telemetry_lake.llm.components import connected_components
 from telemetry_lake.llm.shingles import mix, shingle_sets
-from telemetry_lake.llm.storage import written
+from telemetry_lake.llm.storage import remove_tables, tables_so_far, written
 from telemetry_lake.llm.utf8 import blocks, flat_bytes
 
 BITMAP_BITS = 1024
@@ -152,8 +152,10 @@ def link_sets(signed: DataFrame, members: DataFrame, texts: DataFrame, words: in
     sketches = filled.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bitmap")
     texts = texts.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
 
+    mark = tables_so_far()
     stars = members.groupBy(F.col("node").alias("a")).agg(F.min("first").alias("b")).where("a > b")
     found = connected_components(copies.unionByName(_similar(_possible(stars, sketches, percent), texts, words, percent))).checkpoint()
+    remove_tables(signed.sparkSession, mark)
 
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = written(placed.select("group", "members", "node", "component"))
@@ -164,5 +166,6 @@ def link_sets(signed: DataFrame, members: DataFrame, texts: DataFrame, words: in
                .select("group", F.least("_own", "_other").alias("one"), F.greatest("_own", "_other").alias("two"), "node", "component"))
     more = _similar(_bounded_pairs(blocked.join(sketches, "node"), percent), texts, words, percent)
     found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    remove_tables(signed.sparkSession, mark)
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from telemetry_lake.llm import repeats
+from telemetry_lake.llm.circulant_minhash import near_duplicates, signatures
 from telemetry_lake.llm.components import connected_components
 from telemetry_lake.llm.decontamination import benchmark_matches
 from telemetry_lake.llm.jaccard import link_similar
@@ -43,8 +44,9 @@ def frame(spark, texts):
     return spark.createDataFrame([(i, t, 1) for i, t in texts], SCHEMA)
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_links_are_those_of_all_pairs(spark, texts, words, percent):
+@pytest.mark.parametrize("link", [link_similar, near_duplicates])
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (5, 85)])
+def test_links_are_those_of_all_pairs(spark, texts, words, percent, link):
     sets = {}
     for i, text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -57,7 +59,7 @@ def test_links_are_those_of_all_pairs(spark, texts, words, percent):
             for j, b in sets.items():
                 if a and b and 100 * len(a & b) >= percent * len(a | b) and component[i] > component[j]:
                     component[i], changed = component[j], True
-    found = link_similar(frame(spark, texts), words, percent).collect()
+    found = link(frame(spark, texts), words, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
@@ -149,3 +151,21 @@ def test_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
     assert link_similar(none).count() == cut_repeats(none).count() == benchmark_matches(none, items).count() == 0
+
+
+def test_blocks_of_fewer_words_than_a_shingle(spark):
+    for text in ("a", "a b", "a b c", "a b c d"):
+        docs = spark.createDataFrame([(1, text), (2, text), (3, None)], "doc_id long, text string").coalesce(1)
+        for link in (link_similar, near_duplicates):
+            found = {r.doc_id: (r.n_shingles, r.component_id) for r in link(docs).collect()}
+            assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
+def test_shared_coordinates_follow_the_similarity():
+    """Made-up sets of a known similarity: the share of equal coordinates estimates it."""
+    rng = np.random.default_rng(1)
+    for both, alone in ((50, 50), (300, 50), (5, 0)):
+        values = rng.integers(0, 1 << 52, both + 2 * alone, dtype=np.uint64)
+        one, other = np.sort(values[:both + alone]), np.sort(np.concatenate([values[:both], values[both + alone:]]))
+        signed = signatures(np.concatenate([one, other]), np.array([len(one), len(other)]), 2000)
+        assert abs((signed[0] == signed[1]).mean() - both / (both + 2 * alone)) < 0.05

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import os
 import re
 
@@ -98,3 +99,31 @@ def test_fingerprints_follow_edits(spark):
     first = prints.where("id = 0").select(F.col("p").alias("q"))
     near = {r.id: r.near for r in prints.join(first).select("id", likeness(F.col("p"), F.col("q")).alias("near")).collect()}
     assert near[0] == 1 and near[1] > 0.8 and near[1] > near[2] > near[3] and near[4] == near[5] == near[6] == 0
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_000_000 + "b"
+    want = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, folder).tolist() == want
+
+
+def test_broken_pages_are_parsed_in_one_pass():
+    """Made-up pages of a million characters with tags that nothing closes."""
+    for part in ("<a ", "<!a ", '<a "', "<div></b>"):
+        for end in ("", ">"):
+            started = time.monotonic()
+            html_text.parse(part * (1_000_000 // len(part)) + end)
+            assert time.monotonic() - started < 10
+
+
+def test_main_elements_with_attributes_are_learnt_from(spark):
+    page = ('<body><nav class="menu"><a href="#">Home</a> <a href="#">News {0}</a></nav><main id="m"><h1>Title {0}</h1><p>{1}</p></main>'
+            '<footer class="site">All rights reserved {0}</footer></body>')
+    pages = spark.createDataFrame([(i, page.format(i, f"Made-up sentence number {i}, with some more words. " * (5 + i % 7))) for i in range(60)],
+                                  "page_id long, html string")
+    model = html_text.fit_page_model(pages)
+    assert model is not None
+    texts = [r.text for r in pages.select(html_text.main_text(F.col("html"), model).alias("text")).collect()]
+    assert all("Made-up sentence" in t and "Home" not in t and "rights" not in t for t in texts)
