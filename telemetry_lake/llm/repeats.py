@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from telemetry_lake.llm.shingles import IS_SPACE, range_hashes
 from telemetry_lake.llm.storage import written
-from telemetry_lake.llm.utf8 import blocks, flat_bytes
+from telemetry_lake.llm.utf8 import BLOCK_BYTES, blocks, flat_bytes
 from telemetry_lake.sources.tables import TableFolder
 
 # Long enough that common phrases alone make no anchor stand twice.
@@ -80,7 +80,7 @@ def coded(texts: pa.Array) -> pa.Array:
     """The word codes of each text."""
     flat, offsets = flat_bytes(texts)
     out = []
-    for a, b in blocks(offsets, 1 << 20, 4096):
+    for a, b in blocks(offsets, BLOCK_BYTES, 4096):
         codes, ends = word_codes(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
         out += [codes[i:j].tobytes() for i, j in zip(ends, ends[1:])]
     return pa.array(out, pa.binary())
@@ -132,7 +132,7 @@ def _runs(documents: DataFrame, length: int, words: bool) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, offsets = flat_bytes(batch.column("text"))
-            for a, b in blocks(offsets, 1 << 20, 4096):
+            for a, b in blocks(offsets, BLOCK_BYTES, 4096):
                 own, base = flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 own, base = word_codes(own, base) if words else (own, base)
                 text, first, starts, anchor, place = text_runs(own, base, length)
@@ -246,7 +246,7 @@ def _edge_strings(pieces: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, offsets = flat_bytes(batch.column("bytes").cast(pa.large_binary()))
-            for a, b in blocks(offsets, 1 << 20, 4096):
+            for a, b in blocks(offsets, BLOCK_BYTES, 4096):
                 own, part = flat[offsets[a]:offsets[b]], batch.slice(a, b - a)
                 starts = part.column("starts").to_numpy()
                 row = np.repeat(np.arange(b - a), starts)

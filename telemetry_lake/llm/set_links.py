@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from telemetry_lake.llm.components import connected_components
 from telemetry_lake.llm.shingles import mix, shingle_sets
 from telemetry_lake.llm.storage import remove_tables, tables_so_far, written
-from telemetry_lake.llm.utf8 import blocks, flat_bytes
+from telemetry_lake.llm.utf8 import BLOCK_BYTES, blocks, flat_bytes
 
 BITMAP_BITS = 1024
 BLOCK = 1024
@@ -49,7 +49,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple
     """First column, shingles and set sizes of (id, text) batches, some texts at a time."""
     for batch in batches:
         flat, offsets = flat_bytes(batch.column(1))
-        for a, b in blocks(offsets, 1 << 20, 2048):
+        for a, b in blocks(offsets, BLOCK_BYTES, 2048):
             yield batch.column(0)[a:b], *shingle_sets(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
 
 

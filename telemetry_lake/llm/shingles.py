@@ -40,7 +40,7 @@ BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 1)
 
 def range_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte range, the same for equal bytes wherever they stand."""
-    power, inverse = _powers(max(20, int(len(flat)).bit_length()))
+    power, inverse = _powers(max(18, int(len(flat)).bit_length()))
     sums = np.zeros(len(flat) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[flat] * power[:len(flat)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts], 2)

@@ -9,6 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: Bytes of text that are worked on at once. Several 64-bit numbers go with each byte, and a
+#: worker keeps the memory of its largest block.
+BLOCK_BYTES = 1 << 18
+
+
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all values, one after the other, and the n + 1 offsets of the
     values in them. A null counts as an empty text."""
