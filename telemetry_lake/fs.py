@@ -33,6 +33,13 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder; ``to`` must not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(_fs_and_path(spark, to)[1]) or not fs.rename(p, _fs_and_path(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself in this run."""
     fs, p = _fs_and_path(spark, path)

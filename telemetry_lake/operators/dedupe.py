@@ -20,9 +20,13 @@ def dedupe_by_id(df: DataFrame, *columns: str) -> DataFrame:
     Copies are equal in every column, so dropping whole-row duplicates is the same as
     keeping one row per id, and it stays a hash aggregate with map-side combine
     (keeping "the first" of each other column per id would force a sort-based
-    aggregate for text columns).
+    aggregate for text columns). Rows without an id are told apart by their device and time,
+    also when those are not named.
     """
-    return (df.select("id", *columns) if columns else df).distinct()
+    if not columns:
+        return df.distinct()
+    no_id = F.when(F.col("id").isNull(), F.struct(*TICK_KEY)).alias("_no_id")
+    return df.select("id", *columns, no_id).distinct().drop("_no_id")
 
 
 def dedupe_on_tick_key(df: DataFrame, id_col: str = "id") -> DataFrame:

@@ -12,10 +12,11 @@ from telemetry_lake.feeds import FEEDS, TOPICS
 from telemetry_lake.functions.timeparts import utc_date
 from telemetry_lake.operators import summaries
 from telemetry_lake.operators.mart import COLUMNS, build_mart
+from telemetry_lake.operators.snapshots import extract_images
 from telemetry_lake.session import new_work_dir
 from telemetry_lake.sources.history import merge_messages
 from telemetry_lake.sources.lake import register_tables
-from telemetry_lake.sources.reports import export_report, latest_report, read_csv_report
+from telemetry_lake.sources.reports import read_csv_report, replace_report
 from telemetry_lake.sources.tables import TableFolder
 
 # Example question for ad-hoc SQL: per device, ticks with weather and the worst air.
@@ -32,14 +33,14 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = EXAMPLE_SQL) -> D
     return spark.sql(sql)
 
 
-def export_conditions_report(spark: SparkSession, tables_dir: str, reports_root: str | None = None) -> DataFrame:
-    """Write the weather-conditions summary as a new edition of the CSV report
-    ``conditions_summary`` (superseding earlier editions) and return it as read back."""
+def export_conditions_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the weather-conditions summary as the CSV report at ``path``, in place of an earlier
+    one, and return it as read back."""
     t = TableFolder(spark, tables_dir)
     summary = summaries.conditions_summary(t.vehicle(), t.weather(), t.emergency())
-    root = reports_root or new_work_dir(spark, "reports")
-    export_report(summary, root, "conditions_summary")
-    return read_csv_report(spark, latest_report(spark, root, "conditions_summary"), summary.schema)
+    path = path or f"{new_work_dir(spark, 'reports')}/conditions_summary"
+    replace_report(summary, path)
+    return read_csv_report(spark, path, summary.schema)
 
 
 def partition_by_event_date(df: DataFrame, path: str) -> None:
@@ -72,3 +73,8 @@ def hourly_fleet_mart(spark: SparkSession, tables_dir: str, table: str | None =
     table = table or f"fleet_hours_{uuid.uuid4().hex[:12]}"
     build_mart(spark, table, {f.label: t.read(f.topic) for f in FEEDS}, t.routes())
     return spark.table(table).select(*COLUMNS)
+
+
+def extract_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Move camera images out of the traffic table into a table of their own; report per image."""
+    return extract_images(spark, TableFolder(spark, tables_dir).traffic(), root or new_work_dir(spark, "snapshots"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_lake.operators import replay, tracks
+from telemetry_lake.operators import flows, replay, tracks
 from telemetry_lake.sources.tables import TableFolder
 
 
@@ -75,3 +75,8 @@ def nearest_vehicles_to_incident(spark: SparkSession, tables_dir: str) -> DataFr
     """The three vehicles nearest to each incident when it was first reported active."""
     t = TableFolder(spark, tables_dir)
     return replay.nearest_vehicles(t.emergency(), t.vehicle())
+
+
+def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between areas with their typical travel time and distance."""
+    return flows.trip_flows(TableFolder(spark, tables_dir).vehicle())

@@ -9,7 +9,6 @@ written in their shortest exact form (at least 15 significant digits).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,23 +31,15 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def export_report(df: DataFrame, root: str, name: str) -> str:
-    """Write a new edition of report ``name`` under ``root`` and return its folder.
-
-    Editions are ``<root>/<name>/edition=<UTC time>-<run id>``; the newest supersedes
-    the earlier ones (``latest_report``), so publishing a report never deletes one.
-    """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    folder = f"{root.rstrip('/')}/{name}/edition={stamp}-{uuid.uuid4().hex[:8]}"
-    export_csv(df, folder)
-    return folder
-
-
-def latest_report(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest complete edition of report ``name``, if any."""
-    editions = [p for n, p in fs.list_dirs(spark, f"{root.rstrip('/')}/{name}")
-                if n.startswith("edition=") and fs.exists(spark, f"{p}/_SUCCESS")]
-    return max(editions) if editions else None
+def replace_report(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the one CSV report at ``path``. An earlier report there is set aside as
+    ``<path>.until-<UTC time>``, not deleted, and stays in place until the new one is whole."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    export_csv(df, f"{path}.new-{stamp}")
+    if fs.exists(spark, path):
+        fs.rename(spark, path, f"{path}.until-{stamp}")
+    fs.rename(spark, f"{path}.new-{stamp}", path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -98,21 +98,21 @@ def test_command_line_ingests_once(spark, scratch):
     assert landed == spark.read.parquet(f"{tables_dir('sf0.001')}/feed_messages.parquet").count()
 
 
-def test_report_editions_supersede_without_deleting(spark, scratch):
+def test_a_new_report_supersedes_without_deleting(spark, scratch):
     import os
 
-    from telemetry_lake.sources.reports import export_report, latest_report, read_csv_report
+    from telemetry_lake.sources.reports import read_csv_report, replace_report
     # Made-up summaries: a null and an empty condition, and padded text.
     schema = "weatherCondition string, n_ticks bigint, avg_speed double"
     first = spark.createDataFrame([(None, 1, 24.850344123456789), ("", 2, None), (" Cloudy", 3, 1 / 3)], schema)
     second = spark.createDataFrame([("Rain\t", 4, 2.0)], schema)
-    a = export_report(first, scratch, "summary")
-    b = export_report(second, scratch, "summary")
-    assert latest_report(spark, scratch, "summary").rsplit("/", 1)[-1] == b.rsplit("/", 1)[-1]
-    assert os.path.isdir(a)
-    rows = sorted(read_csv_report(spark, a, first.schema).collect(), key=lambda r: r.n_ticks)
+    replace_report(first, f"{scratch}/summary")
+    rows = sorted(read_csv_report(spark, f"{scratch}/summary", first.schema).collect(), key=lambda r: r.n_ticks)
     assert [(r.weatherCondition, r.avg_speed) for r in rows] == [(None, 24.850344123456789), ("", None), (" Cloudy", 1 / 3)]
-    assert read_csv_report(spark, b, second.schema).first().weatherCondition == "Rain\t"
+    replace_report(second, f"{scratch}/summary")
+    assert [r.weatherCondition for r in read_csv_report(spark, f"{scratch}/summary", second.schema).collect()] == ["Rain\t"]
+    [earlier] = [name for name in os.listdir(scratch) if name != "summary"]
+    assert read_csv_report(spark, f"{scratch}/{earlier}", first.schema).count() == 3
 
 
 def test_day_and_hour_jobs_ignore_the_session_zone(spark):
