@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.timeparts import utc_date
+from telemetry_lake.operators.registry import join_devices
 from telemetry_lake.operators.dedupe import TICK_KEY, dedupe_by_id
 
 _LABELS = {"vehicle_data": "has_vehicle", "gps_data": "has_gps", "traffic_data": "has_traffic",
@@ -55,7 +56,7 @@ def registry_mismatch(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     fields = ("make", "model", "year", "fuelType")
     v = dedupe_by_id(vehicle, "deviceId", *fields)
     r = routes.select("deviceId", *[F.col(f).alias(f"reg_{f}") for f in fields])
-    joined = v.join(r, "deviceId")
+    joined = join_devices(v, r, spread_by="id")
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("reported"),
                                F.col(f"reg_{f}").cast("string").alias("registered")) for f in fields])
     long = joined.select("deviceId", F.explode(pairs).alias("p")).select("deviceId", "p.*")

@@ -14,6 +14,7 @@ from telemetry_lake.functions.geo import arrived, bearing_deg, haversine_km, rou
 from telemetry_lake.functions.positions import with_position
 from telemetry_lake.functions.timeparts import elapsed_seconds, utc_date
 from telemetry_lake.operators.dedupe import dedupe_by_id
+from telemetry_lake.operators.registry import join_devices
 from telemetry_lake.operators.sequence import SEG, drop_segments, with_previous, with_running_count
 
 # A device silent for longer than this starts a new trip (seconds).
@@ -210,7 +211,7 @@ def arrival_flags(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
     flag = arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
                    F.col("dest_lat"), F.col("dest_lon"))
-    return v.join(r, "deviceId").select("id", "deviceId", "timestamp", "latitude", "longitude", flag.alias("arrived"))
+    return join_devices(v, r).select("id", "deviceId", "timestamp", "latitude", "longitude", flag.alias("arrived"))
 
 
 def _with_first_arrival(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
@@ -224,13 +225,13 @@ def _with_first_arrival(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
 
     def registered(df: DataFrame) -> DataFrame:
-        return with_position(df.where(F.col("timestamp").isNotNull()).join(r, "deviceId"))
+        return with_position(join_devices(df.where(F.col("timestamp").isNotNull()), r))
 
     hit = _valid() & arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"), F.col("origin_lon"),
                              F.col("dest_lat"), F.col("dest_lon"))
     first = (registered(vehicle.select("id", "deviceId", "timestamp", "location")).where(hit)
              .groupBy("deviceId").agg(F.min(F.struct("timestamp", "id")).alias("_first")))
-    v = registered(dedupe_by_id(vehicle)).join(first, "deviceId", "left")
+    v = join_devices(registered(dedupe_by_id(vehicle)), first, "left")
     before = F.col("_first").isNull() | (F.struct("timestamp", "id") < F.col("_first"))
     return v.withColumn("_before", before)
 
@@ -268,7 +269,7 @@ def route_deviation(vehicle: DataFrame, routes: DataFrame, detour_km: float = DE
     route between registered origin and destination, and the furthest progress
     along it."""
     r = routes.select("deviceId", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
-    v = with_position(dedupe_by_id(vehicle.where(F.col("timestamp").isNotNull())).join(r, "deviceId"))
+    v = with_position(join_devices(dedupe_by_id(vehicle.where(F.col("timestamp").isNotNull())), r))
     v = v.where(_valid()).withColumn("_o", route_offset(F.col("latitude"), F.col("longitude"), F.col("origin_lat"),
                                                           F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon")))
     return v.groupBy("deviceId").agg(

@@ -4,7 +4,7 @@ WITH v AS (SELECT DISTINCT * FROM vehicle_data WHERE deviceId IS NOT NULL AND "t
                   (DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000) AS INTEGER)) AS d FROM v),
      q AS (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
            FROM p WHERE lat IS NOT NULL WINDOW w AS (PARTITION BY deviceId ORDER BY "timestamp", id)),
-     legs AS (SELECT deviceId, d, 2 * 6371.0 * asin(sqrt(least(pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2), 1.0))) AS km FROM q),
+     legs AS (SELECT deviceId, d, 2 * 6371.0 * asin(sqrt(least(pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2), 1.0))) AS km FROM q WHERE plat IS NOT NULL),
      dist AS (SELECT deviceId, d, sum(km) AS km FROM legs GROUP BY deviceId, d)
 SELECT p.deviceId, p.d AS activity_date, count(*) AS n_ticks, min(p."timestamp") AS first_ts, max(p."timestamp") AS last_ts,
        coalesce(any_value(dist.km), 0.0) AS distance_km

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_lake.operators import flows, replay, tracks
+from telemetry_lake.operators.arrival_model import arrival_times
+from telemetry_lake.session import new_work_dir
 from telemetry_lake.sources.tables import TableFolder
 
 
@@ -80,3 +84,11 @@ def nearest_vehicles_to_incident(spark: SparkSession, tables_dir: str) -> DataFr
 def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between areas with their typical travel time and distance."""
     return flows.trip_flows(TableFolder(spark, tables_dir).vehicle())
+
+
+def arrival_time_model(spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc),
+                       model_path: str | None = None) -> DataFrame:
+    """Minutes left to the destination for records of trips since ``split``, by a model learnt
+    from the trips before it and saved at ``model_path``."""
+    t = TableFolder(spark, tables_dir)
+    return arrival_times(spark, t.vehicle(), t.routes(), split, model_path or f"{new_work_dir(spark, 'arrival_model')}/weights")

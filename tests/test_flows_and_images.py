@@ -13,6 +13,7 @@ from telemetry_lake.feeds import FEEDS, ROUTES_SCHEMA, feed
 from telemetry_lake.operators.dedupe import dedupe_by_id
 from telemetry_lake.operators.flows import _medians, trip_flows
 from telemetry_lake.operators.snapshots import extract_images
+from telemetry_lake.operators.tracks import device_daily_activity, trip_summary
 from telemetry_lake.plans.lake import adhoc_sql
 
 T0 = dt.datetime(2026, 3, 1, 23, 50)
@@ -35,6 +36,13 @@ def test_trips_by_hand(spark):
     assert rows == [(0, 0, 2, 0, 2, 2, round((1300 + 600) / 120, 6), 0.2), (2, 0, 0, 0, 1, 1, 1.0, 0.2)]
 
 
+def test_distance_starts_with_the_second_position(spark):
+    v = _vehicles(spark, [("a", "d1", 0, "[0.0,0.0]"), ("b", "d1", 60, None), ("c", "d1", 120, "[0.0,1.0]"), ("d", "d2", 0, "[5.0,5.0]")])
+    degree = 6371 * 3.141592653589793 / 180
+    assert {r.deviceId: round(r.distance_km / degree, 9) for r in trip_summary(v).collect()} == {"d1": 1.0, "d2": 0.0}
+    assert sorted(round(r.distance_km / degree, 9) for r in device_daily_activity(v).collect()) == [0.0, 1.0]
+
+
 def test_medians_are_exact(spark):
     rng = random.Random(8)
     groups = {"one": [7], "two": [5, 10**9], "equal": [3] * 50, "many": [rng.randrange(10**9) for _ in range(501)],

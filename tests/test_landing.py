@@ -49,7 +49,8 @@ def test_windowed_count_drops_the_late_row(spark, scratch):
     def batch(name, minutes):
         rows = [(f"{name}{m}", "d", None if m is None else T0 + dt.timedelta(minutes=m), None, None, None, None,
                  None, None, None) for m in minutes]
-        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}")
+        # One file, so that its rows are read together.
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
 
     batch("a", [0, 60])
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")

@@ -127,3 +127,20 @@ def test_day_and_hour_jobs_ignore_the_session_zone(spark):
             assert sorted(map(tuple, job(spark, d).collect()), key=str) == utc[job.__name__], job.__name__
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_busy_device_is_spread_when_the_registry_is_too_big_to_broadcast(spark):
+    from telemetry_lake.operators import quality
+    t = TableFolder(spark, tables_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (tracks.arrival_flags(t.vehicle(), t.routes()), tracks.cut_at_arrival(t.vehicle(), t.routes()),
+                   tracks.route_deviation(t.vehicle(), t.routes()), quality.registry_mismatch(t.vehicle(), t.routes())):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            by_device = re.findall(r"Exchange hashpartitioning\(deviceId#\d+, \d+\).*\n(.*)", plan)
+            # Only rows that are summed per device before the shuffle may go by device alone.
+            assert all("partial_" in below for below in by_device), by_device
+            assert re.search(r"hashpartitioning\(deviceId#\d+, _part#\d+", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
