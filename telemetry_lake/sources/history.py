@@ -26,9 +26,10 @@ REJECTED = "_rejected"
 FRAME_KEY = ("topic", "partition", "offset")
 
 
-def append_missing(rows: DataFrame, path: str, key: tuple[str, ...]) -> None:
+def append_missing(rows: DataFrame, path: str, key: tuple[str, ...], partition_by: str | None = None) -> None:
     """Append the rows whose ``key`` no row of the Parquet table at ``path`` has. The keys of
-    ``rows`` are unique and not NULL.
+    ``rows`` are unique and not NULL. ``partition_by`` names a column of the key to partition
+    each write by.
 
     The table is searched for the keys at hand, not the other way round: a batch that fits a
     broadcast never makes the whole history move."""
@@ -36,7 +37,10 @@ def append_missing(rows: DataFrame, path: str, key: tuple[str, ...]) -> None:
     if fs.has_entries(spark, path):
         held = spark.read.schema(rows.schema).parquet(path).select(*key).join(rows.select(*key), list(key), "left_semi")
         rows = rows.join(held, list(key), "left_anti").select(rows.columns)
-    rows.write.parquet(f"{path}/merge_run={uuid.uuid4().hex}")
+    if partition_by:
+        # Ranges, so that a busy partition is written by several tasks.
+        rows = rows.repartitionByRange(*key)
+    rows.write.partitionBy(*([partition_by] if partition_by else [])).parquet(f"{path}/merge_run={uuid.uuid4().hex}")
 
 
 def _per_day(spark: SparkSession, root: str) -> DataFrame:
