@@ -11,6 +11,8 @@ the hash remainders that the benchmark has, and only what is left is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,47 +54,57 @@ def slot_values(marked: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit("¤([^ ]+)"), F.lit(1))
 
 
-def _hashes(text: Column) -> Column:
-    """Hash of each window of a text; texts of fewer words have none."""
+def _hashes(text: Column, size: int) -> Column:
+    """Hash of each window of so many words of a text; texts of fewer words have none."""
     # The outer lambda binds the words once; else each window would split the text anew.
     return F.transform(F.array(template_words(marked_values(text))), lambda words: F.when(
-        F.size(words) >= WORDS, F.transform(F.sequence(F.lit(1), F.size(words) - WORDS + 1),
-                                            lambda i: F.xxhash64(F.slice(words, i, WORDS)))))[0]
+        F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1),
+                                           lambda i: F.xxhash64(F.slice(words, i, size)))))[0]
 
 
-def _windows(texts: DataFrame, *keys: str, at: str | None = None) -> DataFrame:
-    """Windows of the texts with the values behind their placeholders: keys, position (from
+def _windows(texts: DataFrame, size: int, *keys: str, at: str | None = None) -> DataFrame:
+    """Windows of so many words of the texts with the values behind their placeholders: keys, position (from
     0), hash, values, literals (other words). `at` names a column with the only positions
     to return."""
     marked = marked_values(F.col("text"))
     words = texts.select(*keys, *([at] if at else []), template_words(marked).alias("_w"), slot_values(marked).alias("_s"))
-    everywhere = F.when(F.size("_w") >= WORDS, F.sequence(F.lit(0), F.size("_w") - WORDS))
+    everywhere = F.when(F.size("_w") >= size, F.sequence(F.lit(0), F.size("_w") - size))
     slots = F.filter(F.transform("_w", lambda w, i: F.when(w.startswith("¤"), i)), lambda i: i.isNotNull())
     # Per text, before the rows multiply.
     placed = words.select(*keys, "_w", (F.col(at) if at else everywhere).alias("_at"),
                           F.transform(slots, lambda i, n: F.struct(i.alias("at"), F.get("_s", n).alias("value"))).alias("_s"))
     rows = placed.select(*keys, "_w", "_s", F.explode_outer("_at").alias("position")).where("position is not null")
-    inside = F.filter("_s", lambda s: (s["at"] >= F.col("position")) & (s["at"] < F.col("position") + WORDS))
-    return rows.select(*keys, "position", F.xxhash64(F.slice("_w", F.col("position") + 1, F.lit(WORDS))).alias("hash"),
-                       inside["value"].alias("values"), (WORDS - F.size(inside)).alias("literals"))
+    inside = F.filter("_s", lambda s: (s["at"] >= F.col("position")) & (s["at"] < F.col("position") + size))
+    return rows.select(*keys, "position", F.xxhash64(F.slice("_w", F.col("position") + 1, F.lit(size))).alias("hash"),
+                       inside["value"].alias("values"), (size - F.size(inside)).alias("literals"))
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: int = 3) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: int = 3, min_words: int = 4) -> DataFrame:
     """Documents (doc_id, text) that hold benchmark items (item_id, text): doc_id, item_id,
     windows (common ones at one distance), item_windows, and `changed`, whether values
     differ. At least `min_windows` windows must agree (all, if the item has fewer).
 
-    Windows of the benchmark in which placeholders prevail are too general and left out,
-    so items under eight words match nothing. Clean documents give no row, and neither do
-    null texts."""
-    items = written(_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]), "item_id")
-                    .where(F.col("literals") * 2 >= WORDS))
+    Windows of the benchmark in which placeholders prevail are too general and left out. An
+    item of fewer than eight words is one window of its own length; one of fewer than
+    `min_words` can't be told from ordinary language and matches nothing. Clean documents give
+    no row, and neither do null texts."""
+    items = benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"])
+    size = F.least(F.size(template_words(marked_values(F.col("text")))), F.lit(WORDS))
+    items = written(items.select("item_id", "text", size.alias("_size")).where(F.col("_size") >= min_words))
+    # The corpus is searched once for each size that occurs: mostly for eight words only.
+    sizes = sorted({WORDS, *(r[0] for r in items.select("_size").distinct().collect())})
+    return reduce(DataFrame.unionByName, [_matches(documents, items.where(F.col("_size") == n), min_windows, n) for n in sizes])
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, min_windows: int, size: int) -> DataFrame:
+    """Matches with items by windows of so many words."""
+    items = written(_windows(benchmark, size, "item_id").where(F.col("literals") * 2 >= size))
     # At most as many rows as there are remainders.
     known = F.broadcast(items.select(F.pmod("hash", F.lit(REMAINDERS)).alias("_r")).distinct())
     # Rows may repeat an id with another text.
     text = ["doc_id", "_text"]
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
-    hits = (texts.select(*text, F.posexplode_outer(_hashes(F.col("text"))).alias("_at", "hash")).where("hash is not null")
+    hits = (texts.select(*text, F.posexplode_outer(_hashes(F.col("text"), size)).alias("_at", "hash")).where("hash is not null")
             .join(known, F.pmod("hash", F.lit(REMAINDERS)) == F.col("_r"), "left_semi"))
     common = written(hits.join(items.select("item_id", "position", "hash"), "hash")
                      .withColumn("_shift", F.col("_at") - F.col("position")))
@@ -104,7 +116,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_windows: i
     # The ids come first and alone: a small table that leaves few texts to join with their places.
     few = texts.join(written(found.select(*text).distinct()), text, "left_semi")
     places = found.groupBy(*text).agg(F.collect_set("_at").alias("_places"))
-    theirs = (_windows(few.join(places, text), *text, at="_places")
+    theirs = (_windows(few.join(places, text), size, *text, at="_places")
               .select(*text, F.col("position").alias("_at"), F.col("values").alias("_theirs")))
     pairs = F.transform(F.arrays_zip("values", "_theirs"), lambda p: F.struct(p["values"].alias("a"), p["_theirs"].alias("b")))
     compared = (theirs.join(found, [*text, "_at"]).join(items.drop("literals"), ["item_id", "position", "hash"])

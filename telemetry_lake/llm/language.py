@@ -65,20 +65,20 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
 def fit_language_model(texts: DataFrame, per_language: int = 1000, clusters: int = 3,
                        min_similarity: float = 0.1) -> LanguageModel:
     """Learn from `texts` (doc_id, text, lang), of which at most about `per_language`
-    rows a language are used. Only their counts reach the driver, in a fixed size each.
+    rows a language are used. Only logarithms of their counts reach the driver, in a fixed size each.
     Without any labelled row every text will be undetermined."""
     @F.arrow_udf(T.BinaryType())
     def counts(text: pa.Array) -> pa.Array:
         flat, offsets = flat_bytes(text)
         return pa.array([row.tobytes() for a, b in blocks(offsets, 4 << 20, 512)
-                         for row in np.minimum(trigram_counts(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]),
-                                               60_000).astype(np.uint16)], pa.binary())
+                         for row in np.log1p(trigram_counts(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+                         .astype(np.float16)], pa.binary())
 
     sample = sample_by_class(texts, "doc_id", "lang", per_language).select("doc_id", "lang", counts("text").alias("counts"))
     rows = sorted(sample.collect(), key=lambda r: (r.lang, r.doc_id))
     if not rows:
         return LanguageModel([], np.zeros((0, CELLS), np.float32), np.ones(CELLS, np.float32), min_similarity)
-    tf = np.log1p(np.stack([np.frombuffer(r.counts, np.uint16) for r in rows]).astype(np.float32))
+    tf = np.stack([np.frombuffer(r.counts, np.float16) for r in rows]).astype(np.float32)
     idf = np.log((1 + len(tf)) / (1 + (tf > 0).sum(0))).astype(np.float32) + 0.1
     x, lang = unit_rows(tf * idf), np.array([r.lang for r in rows])
     languages, centroids = [], []

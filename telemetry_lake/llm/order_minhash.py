@@ -16,7 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLASSES = 32
-POSITION_BITS = 24
+#: An array has fewer than 2**31 elements, so any position fits.
+POSITION_BITS = 31
+#: Scripts written without spaces between words: each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _upper(x: Column) -> Column:
@@ -31,7 +34,9 @@ def _packed(value: Column, position: Column) -> Column:
 def order_minhash(text: Column) -> Column:
     """Array of at most 32 entries, a class each. Null counts as an empty text, which has
     none; a text of a single word has one for the word."""
-    words = F.filter(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "), " "), lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    words = F.filter(F.split(F.regexp_replace(spaced, r"\s+", " "), " "), lambda w: w != "")
     position = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     # Lambdas bind each step once: a column used twice would be computed twice.
     let = lambda value, then: F.transform(F.array(value), then)[0]

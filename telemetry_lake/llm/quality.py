@@ -68,6 +68,12 @@ def passage_vectors(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return out, first[:-1]
 
 
+def joined_passages(x: np.ndarray, most: int) -> np.ndarray:
+    """At most so many vectors: means of runs of neighbouring passages of like length."""
+    first = np.unique(np.arange(min(most, len(x))) * len(x) // min(most, len(x)))
+    return np.add.reduceat(x, first) / np.diff(np.append(first, len(x)))[:, None]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -148,17 +154,16 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, per_label: int =
                       passages_per_text: int = 64) -> AttentionModel:
     """Learn from `documents` (doc_id, text) and `labels` (doc_id, quality 0 or 1).
 
-    At most about `per_label` documents of each label are used, and of a longer document
-    `passages_per_text` passages spread evenly over all of it, which bounds what reaches
-    the driver. Of several labels for one document the lowest counts."""
+    At most about `per_label` documents of each label are used. All of a text is learnt from:
+    where it has more than `passages_per_text` passages, neighbours are averaged, which bounds
+    what reaches the driver. Of several labels for one document the lowest counts."""
     @F.arrow_udf(T.BinaryType())
     def vectors(text: pa.Array) -> pa.Array:
         flat, offsets = flat_bytes(text)
         out = []
         for i in range(len(text)):
             x, _ = passage_vectors(flat[offsets[i]:offsets[i + 1]], offsets[i:i + 2] - offsets[i])
-            spread = np.unique(np.linspace(0, len(x) - 1, passages_per_text).astype(int))
-            out.append(x[spread].astype(np.float16).tobytes())
+            out.append(joined_passages(x, passages_per_text).astype(np.float16).tobytes())
         return pa.array(out, pa.binary())
 
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -147,6 +147,15 @@ def test_benchmark_values_stay_in_place_and_may_become_equal(spark):
     assert found == {1: False, 2: True}
 
 
+def test_short_benchmark_items(spark):
+    """Items of fewer than eight words match as a whole; too short ones match nothing."""
+    items = spark.createDataFrame([("five", "Which planet has 2 moons?"), ("one", "river"), ("none", None), ("empty", "")], "item_id string, text string")
+    texts = ["They asked: which planet has 9 moons? Nobody knew.", "Which planet has moons, and which river has none?", "river", None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_matches(documents, items).collect()
+    assert [(r.doc_id, r.item_id, r.windows, r.item_windows, r.changed) for r in found] == [(0, "five", 1, 1, True)]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

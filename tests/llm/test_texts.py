@@ -127,3 +127,39 @@ def test_main_elements_with_attributes_are_learnt_from(spark):
     assert model is not None
     texts = [r.text for r in pages.select(html_text.main_text(F.col("html"), model).alias("text")).collect()]
     assert all("Made-up sentence" in t and "Home" not in t and "rights" not in t for t in texts)
+
+
+def test_texts_without_spaces_are_compared_by_characters(spark):
+    text = "".join(chr(0x4E00 + i * i % 4001) for i in range(400))  # made up: Han characters in no sensible order
+    rows = spark.createDataFrame([(text, text[:390]), (text, text[::-1])], "a string, b string")
+    near = [r[0] for r in rows.select(likeness(order_minhash(F.col("a")), order_minhash(F.col("b")))).collect()]
+    assert near[0] > 0.7 and near[1] < 0.2
+
+
+def test_order_minhash_is_that_of_its_definition(spark):
+    """Each class keeps its two least numbered pairs of words, in the order of the text."""
+    words = [f"w{i * i % 37}" for i in range(300)]
+    pairs = [(a, b) for a, b in zip(words, [*words[1:], None])]
+    hashed = [r.h for r in spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+              .repartition(1).sortWithinPartitions("i").select(F.xxhash64("a", "b").alias("h")).collect()]
+    seen, numbered = {}, []
+    for i, h in enumerate(hashed):
+        upper = h >> 31
+        numbered.append((i, upper, seen.get(upper, 0)))
+        seen[upper] = seen.get(upper, 0) + 1
+    again = spark.createDataFrame(numbered, "i int, upper long, n int").select("i", F.shiftright(F.xxhash64("upper", "n"), 31).alias("h")).collect()
+    classes = {}
+    for r in sorted(again, key=lambda r: (r.h, r.i)):
+        classes.setdefault(r.h >> 28, []).append((r.i, r.h))
+    least = [[h for _, h in sorted(c[:2])] for _, c in sorted(classes.items())]
+    want = [r[0] for r in spark.createDataFrame([(i, *(c if len(c) == 2 else [c[0], None])) for i, c in enumerate(least)], "i int, a long, b long")
+            .orderBy("i").select(F.xxhash64("a", "b")).collect()]
+    text = spark.createDataFrame([(" ".join(words),)], "text string")
+    assert text.select(order_minhash(F.col("text"))).first()[0] == want
+
+
+def test_joined_passages_hold_every_passage():
+    x = np.arange(130, dtype=np.float32)[:, None] * np.ones((1, 3), np.float32)
+    joined = quality.joined_passages(x, 64)
+    assert len(joined) == 64 and np.allclose(joined[:, 0], [x[i * 130 // 64:(i + 1) * 130 // 64, 0].mean() for i in range(64)])
+    assert np.array_equal(quality.joined_passages(x[:5], 64), x[:5])
