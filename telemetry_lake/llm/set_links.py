@@ -7,8 +7,9 @@ against each other without writing out the pairs of a group:
   most groups whole, in no more comparisons than there are documents.
 * **Bitmaps.** A bit tells whether an odd number of shingles fall on it, so each bit that
   differs stands for a shingle that only one set has. That bounds the overlap of two sets from
-  above. Where documents of a group are still in different components, all of them are held
-  against each other by their bitmaps, block by block.
+  above. Where documents of a group are still in different components, each is first linked
+  with the nearest one of its block, which joins most of a large group with few pairs. What is
+  apart even then is held against each other by the bitmaps, block by block.
 * **Exact sets.** Only pairs within the bound are compared shingle by shingle.
 """
 
@@ -101,22 +102,31 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").where(similar("_x", "_y")).select("a", "b")
 
 
-def _bounded_pairs(groups: DataFrame, percent: int) -> DataFrame:
+def _nearest(pairs: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Of the pairs those that are the nearest for one of their ends."""
+    ends, at = pairs.T.ravel(), np.tile(np.arange(len(pairs)), 2)
+    order = np.lexsort((differ[at], ends))
+    return pairs[np.unique(at[order[np.unique(ends[order], return_index=True)[1]]])]
+
+
+def _bounded_pairs(groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of different components in a block of a group whose bitmaps allow them to
-    be alike. `groups`: group, one, two (block numbers), node, component, size, bitmap; a
-    block pair holds two blocks at most and is compared as a whole."""
+    be alike, or only the `nearest` ones. `groups`: group, one, two (block numbers), node,
+    component, size, bitmap; a block pair holds two blocks at most and is compared as a whole."""
     def compare(part: dict[str, np.ndarray]) -> np.ndarray:
         order = np.argsort(part["size"], kind="stable")
         node, component, size, bits = (part[k][order] for k in ("node", "component", "size", "bitmap"))
         # A set can only be like another one of at most so many shingles.
         ends = np.searchsorted(size, size * 100 // percent, "right")
-        found = []
+        found, distance = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
         for i in range(len(node) - 1):
             j = i + 1 + np.flatnonzero(component[i + 1:ends[i]] != component[i])
             differ = np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=np.int64)
-            near = j[_within(size[i], size[j], differ, percent)]
-            found.append(np.stack([np.full(len(near), node[i]), node[near]], 1))
-        return np.concatenate([np.zeros((0, 2), np.int64), *found])
+            near = _within(size[i], size[j], differ, percent)
+            found.append(np.stack([np.full(near.sum(), node[i]), node[j[near]]], 1))
+            distance.append(differ[near])
+        pairs = np.concatenate(found)
+        return _nearest(pairs, np.concatenate(distance)) if nearest else pairs
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried: dict[str, np.ndarray] | None = None
@@ -157,15 +167,18 @@ def link_sets(signed: DataFrame, members: DataFrame, texts: DataFrame, words: in
     found = connected_components(copies.unionByName(_similar(_possible(stars, sketches, percent), texts, words, percent))).checkpoint()
     remove_tables(signed.sparkSession, mark)
 
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = written(placed.select("group", "members", "node", "component"))
-    apart = placed.groupBy("group").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
     block_count = F.ceil(F.col("members") / BLOCK).cast("int")
-    blocked = (placed.join(apart.select("group"), "group").withColumn("_own", F.pmod(F.xxhash64("node"), block_count).cast("int"))
-               .withColumn("_other", F.explode(F.sequence(F.lit(0), block_count - 1)))
-               .select("group", F.least("_own", "_other").alias("one"), F.greatest("_own", "_other").alias("two"), "node", "component"))
-    more = _similar(_bounded_pairs(blocked.join(sketches, "node"), percent), texts, words, percent)
-    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    remove_tables(signed.sparkSession, mark)
+    for nearest in (True, False):
+        placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = written(placed.select("group", "members", "node", "component"))
+        apart = placed.groupBy("group").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+        # The nearest one is looked for in a document's own block only, which takes no more blocks than there are.
+        own = F.pmod(F.xxhash64("node"), block_count).cast("int")
+        blocked = (placed.join(apart.select("group"), "group").withColumn("_own", own)
+                   .withColumn("_other", F.col("_own") if nearest else F.explode(F.sequence(F.lit(0), block_count - 1)))
+                   .select("group", F.least("_own", "_other").alias("one"), F.greatest("_own", "_other").alias("two"), "node", "component"))
+        more = _similar(_bounded_pairs(blocked.join(sketches, "node"), percent, nearest), texts, words, percent)
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)).checkpoint()
+        remove_tables(signed.sparkSession, mark)
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
