@@ -12,6 +12,7 @@ from telemetry_lake.feeds import FEEDS, TOPICS
 from telemetry_lake.functions.timeparts import utc_date
 from telemetry_lake.operators import summaries
 from telemetry_lake.operators.mart import COLUMNS, build_mart
+from telemetry_lake.operators.repair import repair_records
 from telemetry_lake.operators.snapshots import extract_images
 from telemetry_lake.session import new_work_dir
 from telemetry_lake.sources.history import merge_messages
@@ -78,3 +79,10 @@ def hourly_fleet_mart(spark: SparkSession, tables_dir: str, table: str | None =
 def extract_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Move camera images out of the traffic table into a table of their own; report per image."""
     return extract_images(spark, TableFolder(spark, tables_dir).traffic(), root or new_work_dir(spark, "snapshots"))
+
+
+def repair_landed_records(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite the feeds that carry a position with missing devices, times and positions filled
+    in from each other; report every record that lacked one."""
+    t = TableFolder(spark, tables_dir)
+    return repair_records(spark, {f.topic: t.read(f.topic) for f in FEEDS if f.label != "gps"}, root or new_work_dir(spark, "repaired"))
