@@ -140,9 +140,11 @@ def _bounded_pairs(groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 continue
             change = np.any([carried[k][1:] != carried[k][:-1] for k in ("group", "one", "two")], axis=0)
             cuts = [0, *(np.flatnonzero(change) + 1), *([len(carried["group"])] if batch is None else [])]
-            pairs = [compare({k: v[a:b] for k, v in carried.items()}) for a, b in zip(cuts, cuts[1:])]
-            pairs = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            # A block pair at a time, as each can give many pairs.
+            for a, b in zip(cuts, cuts[1:]):
+                pairs = np.sort(compare({k: v[a:b] for k, v in carried.items()}), axis=1)
+                if len(pairs):
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
             carried = {k: v[cuts[-1]:] for k, v in carried.items()}
 
     return (groups.repartition("group", "one", "two").sortWithinPartitions("group", "one", "two")
