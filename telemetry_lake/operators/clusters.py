@@ -6,12 +6,13 @@ least ``min_incidents`` distinct incidents. A cluster is a connected group of de
 cells, cells touching at an edge or a corner. This is density clustering on a grid:
 its cost grows with the number of dense cells, not with pairs of reports.
 
-Connected components are found by label propagation with pointer jumping: every
-dense cell starts with its own id as label, and in each round takes the smallest
-label among itself and its dense neighbours, then the label of the cell that label
-names. Each round is a few joins and one aggregate over the dense cells only; the
-labels are checkpointed every round to cut the lineage. The loop runs until no label
-changes, never to a fixed cap.
+Connected components are found by label propagation: every dense cell starts with its
+own id as label. In each round it takes the smallest label among itself and its dense
+neighbours, hands it on to the cell that its former label names, and moves on to the
+label of the cell that the new one names. So labels cross a cluster in few rounds, however
+long it is. Each round's labels are written as a table: the planner then knows their size.
+A checkpoint would keep an estimate made from the rounds before, a number with twice as many
+digits after every round. The loop runs until no label changes, never to a fixed cap.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from telemetry_lake.functions.geo import grid_cell
 from telemetry_lake.functions.positions import with_position
 from telemetry_lake.operators.dedupe import dedupe_by_id
+from telemetry_lake.session import new_work_dir
 
-# Offsets of a cell's eight neighbours.
-NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)]
+# Distances of cell ids between a cell and its eight neighbours, and itself.
+OFFSETS = [dy * (1 << 32) + dx for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
 
 def _cell_id(lat: Column, lon: Column) -> Column:
@@ -41,33 +43,39 @@ def incident_reports(emergency: DataFrame, cells_per_degree: int = 10, dedupe: b
                     grid_cell(F.col("longitude"), cells_per_degree).alias("cell_lon"))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, stored as a table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def next_labels(labels: DataFrame) -> DataFrame:
+    """One round over (node, label): the new labels, and whether each one `changed`."""
+    around = F.array(*[F.struct((F.col("node") + d).alias("node"), F.lit(d == 0).alias("own")) for d in OFFSETS])
+    near = (labels.select(F.explode(around).alias("to"), "label").groupBy("to.node")
+                  .agg(F.min("label").alias("step"), F.max(F.when(F.col("to.own"), F.col("label"))).alias("label"))
+                  .where(F.col("label").isNotNull()))
+    # The cell named by a label is offered what its followers found.
+    named = F.struct(F.col("label").alias("node"), F.lit(None).cast("long").alias("label"))
+    steps = (near.select(F.explode(F.array(F.struct("node", "label"), named)).alias("to"), "step").groupBy("to.node")
+                 .agg(F.min("step").alias("step"), F.max("to.label").alias("label")))
+    # Labels only ever fall and stay inside the component, so they end at its smallest cell.
+    far = labels.select(F.col("node").alias("step"), F.col("label").alias("far"))
+    return steps.join(far, "step").select("node", F.col("far").alias("label"),
+                                          (F.col("far") < F.col("label")).alias("changed"))
+
+
 def connected_cells(cells: DataFrame) -> DataFrame:
     """(cell_lat, cell_lon, cluster_id) for the given cells, cluster_id being the
     smallest cell id of the cell's 8-connected component."""
-    nodes = cells.select("cell_lat", "cell_lon", _cell_id(F.col("cell_lat"), F.col("cell_lon")).alias("node"))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOUR_OFFSETS])
-    edges = (nodes.select("*", F.explode(offsets).alias("o")).select("*", "o.dy", "o.dx")
-                  .select("node", (F.col("cell_lat") + F.col("dy")).alias("cell_lat"),
-                          (F.col("cell_lon") + F.col("dx")).alias("cell_lon"))
-                  .join(nodes.withColumnRenamed("node", "nbr"), ["cell_lat", "cell_lon"])
-                  .select("node", "nbr")).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offered = (edges.join(labels.withColumnRenamed("node", "nbr").withColumnRenamed("label", "offer"), "nbr")
-                        .groupBy("node").agg(F.min("offer").alias("offer")))
-        hopped = (labels.join(offered, "node", "left")
-                        .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("step")))
-        # Pointer jumping: take the label of the node named by the new label. Labels
-        # only ever fall and stay inside the component, so this converges to the
-        # component minimum in about log(width) rounds instead of width rounds.
-        jumped = (hopped.join(labels.select(F.col("node").alias("step"), F.col("label").alias("far")), "step", "left")
-                        .select("node", F.least("step", F.coalesce("far", "step")).alias("new"), "label"))
-        updated = jumped.select("node", F.col("new").alias("label"),
-                                (F.col("new") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    folder = new_work_dir(cells.sparkSession, "clusters")
+    nodes = _written(cells.select("cell_lat", "cell_lon", _cell_id(F.col("cell_lat"), F.col("cell_lon")).alias("node")),
+                     f"{folder}/cells")
+    labels, rounds, changed = nodes.select("node", F.col("node").alias("label")), 0, True
+    while changed:
+        rounds += 1
+        updated = _written(next_labels(labels), f"{folder}/labels-{rounds}")
+        labels, changed = updated.drop("changed"), not updated.where("changed").isEmpty()
     return nodes.join(labels, "node").select("cell_lat", "cell_lon", F.col("label").alias("cluster_id"))
 
 

@@ -4,6 +4,9 @@ and over the test tables."""
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from telemetry_lake.feeds import feed
 from telemetry_lake.operators import clusters
@@ -76,3 +79,14 @@ def test_points_make_expected_clusters(spark):
     pts = [(34.01, -118.01)] * 3 + [(34.11, -118.01)] * 3 + [(35.55, -117.55)] * 3 + [(30.05, -110.05)] * 2
     out = sorted(clusters.incident_clusters(_emergency(spark, pts)).collect(), key=lambda r: -r.n_cells)
     assert [(r.n_cells, r.n_incidents, r.n_reports) for r in out] == [(2, 6, 6), (1, 3, 3)]
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    # A made-up diagonal chain of cells takes several rounds. Estimates that multiply from
+    # round to round end up with so many digits that they fill the memory.
+    cells = spark.range(400).selectExpr("cast(id as int) as cell_lat", "cast(id as int) as cell_lon")
+    found = clusters.connected_cells(cells)
+    assert [(r.cluster_id, r.n) for r in found.groupBy("cluster_id").agg(F.count("*").alias("n")).collect()] == [(1 << 31, 400)]
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([\d.]+) (\w+)|sizeInBytes", capsys.readouterr().out)
+    assert sizes and all(unit in ("B", "KiB", "MiB", "GiB") for _, unit in sizes)
